@@ -14,8 +14,7 @@ def as_col(value) -> Column:
 
 def iso_date(text: Column | str) -> Column:
     """``yyyy-MM-dd`` text as a date; null when it is not a valid calendar date."""
-    return F.try_to_date(F.col(text) if isinstance(text, str) else text,
-                         F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.col(text) if isinstance(text, str) else text, "yyyy-MM-dd")
 
 
 def local_date(text: Column | str) -> Column:
