@@ -230,8 +230,11 @@ def recent_transactions(spark: SparkSession, base: str, window: ReviewWindow = W
     """
     from pyspark.sql.window import Window
     led = ledger(spark, base, window)
+    # Name, account and merchant only settle rows that tie on every listed key.
     order = [F.col("date").desc(), F.col("id").asc_nulls_first(),
-             F.col("amount").asc_nulls_first(), F.col("category").asc_nulls_first()]
+             F.col("amount").asc_nulls_first(), F.col("category").asc_nulls_first(),
+             F.col("name").asc_nulls_first(), F.col("account").asc_nulls_first(),
+             F.col("merchant_name").asc_nulls_first()]
     w = Window.partitionBy("owner_id").orderBy(*order)
     return (led.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= n)

@@ -128,7 +128,8 @@ SELECT *, CAST(week_amount AS DOUBLE) - CAST(quarter_amount AS DOUBLE) / 12 AS d
 RECENT_TRANSACTIONS_SQL = _with() + """,
 r AS (
   SELECT *, row_number() OVER (PARTITION BY owner_id ORDER BY date DESC,
-         id ASC NULLS FIRST, amount ASC NULLS FIRST, category ASC NULLS FIRST) AS rank
+         id ASC NULLS FIRST, amount ASC NULLS FIRST, category ASC NULLS FIRST,
+         name ASC NULLS FIRST, account ASC NULLS FIRST, merchant_name ASC NULLS FIRST) AS rank
   FROM led
 )
 SELECT owner_id, CAST(rank AS INTEGER) AS rank, date, name, account, category,
