@@ -130,6 +130,24 @@ def net_inflows(rows: DataFrame, shared: DataFrame,
     return others.unionByName(expand_copies(best))
 
 
+def inflow_changes(rows: DataFrame, shared: DataFrame,
+                   p: ReconcileParams = RECONCILE) -> DataFrame:
+    """Per owner, the total change :func:`net_inflows` makes to the amounts of
+    ``rows`` (it never changes the row count): matched inflows lose their
+    repayment's net balance.  Works on the inflow rows alone."""
+    inflow = _flag(_peer(p) & (F.col("amount") < 0))
+    cands = collapse_copies(rows.select(*BANK_COLS).where(inflow))
+    pairs = band_join(cands, _repayments_received(shared),
+                      on=[("owner_id", "s_owner")], bands=_inflow_band(p))
+    rank = F.struct(F.abs(F.col("s_net") - F.col("amount")).alias("gap"),
+                    F.datediff("date", "s_date").alias("lag"),
+                    F.col("s_id").alias("sid"), F.col("s_net").alias("net"))
+    best = pairs.groupBy(*BANK_COLS, "_copies").agg(F.min(rank).alias("_b"))
+    return (best.groupBy("owner_id")
+            .agg(F.sum(-F.col("_b.net") * F.col("_copies")).cast("decimal(18,2)")
+                 .alias("change")))
+
+
 def net_wallet_inflows(bank: DataFrame, shared: DataFrame,
                        p: ReconcileParams = RECONCILE) -> DataFrame:
     """Bank rows without settled peer payments, peer inflows netted."""

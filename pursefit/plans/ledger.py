@@ -42,11 +42,20 @@ def shares_paid_by_others(shared: DataFrame, start: dt.date, end: dt.date,
                     F.col("owed_share").cast("decimal(18,2)").alias("amount")))
 
 
+def _excluded(p: ReconcileParams) -> Column:
+    drop = F.col("name").isin(*p.excluded_names) | F.col("name").startswith(p.excluded_prefix)
+    return F.coalesce(drop, F.lit(False))
+
+
 def exclude_names(rows: DataFrame, p: ReconcileParams = RECONCILE) -> DataFrame:
     """Drop excluded payees: exact names and a case-sensitive prefix.
     Rows with a null name stay."""
-    drop = F.col("name").isin(*p.excluded_names) | F.col("name").startswith(p.excluded_prefix)
-    return rows.where(~F.coalesce(drop, F.lit(False)))
+    return rows.where(~_excluded(p))
+
+
+def exclude_flag(rows: DataFrame, p: ReconcileParams = RECONCILE) -> DataFrame:
+    """Add ``_keep``: false for rows :func:`exclude_names` would drop."""
+    return rows.withColumn("_keep", ~_excluded(p))
 
 
 def is_variable(p: ReconcileParams = RECONCILE) -> Column:
@@ -158,23 +167,74 @@ def settle_one_to_one(spark: SparkSession, base: str,
                                cut_lineage=lambda df: df.checkpoint(eager=True))
 
 
+def audit_parts(bank: DataFrame, shared: DataFrame, start: dt.date, end: dt.date,
+                p: ReconcileParams = RECONCILE) -> DataFrame:
+    """Per owner and stage, the row count and amount total of the untrimmed
+    ledger stages, computed with one pass of the matching chain.
+
+    Stage figures are sums of contributions: the whole bank table (stages
+    1 to 3), minus rows with settled ids (2 and 3), plus the amount changes of
+    netted inflows (3), and the group-share output and appended shares split
+    by whether a row is excluded by name or dated outside the window (4 to 7).
+    """
+    def contrib(df: DataFrame, stages: Column, n: Column, total: Column) -> DataFrame:
+        return df.select("owner_id", F.explode(stages).alias("stage"),
+                         n.cast("long").alias("rows"), total.cast("decimal(20,2)").alias("total"))
+
+    def tag(*names: str) -> Column:
+        return F.array(*[F.lit(x) for x in names])
+
+    whole = bank.groupBy("owner_id").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("t"))
+    settled = R.match_settlements(bank, shared, p).select("owner_id", F.col("bank_id").alias("id"))
+    kept = R.drop_ids(bank, settled)
+    dropped = bank.join(settled.distinct(), ["owner_id", "id"], "left_semi")
+    gone = dropped.groupBy("owner_id").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("t"))
+    netted = R.net_inflows(kept, shared, p).drop("matched_shared_id")
+    changes = R.inflow_changes(kept, shared, p)
+    grouped = R.apply_group_shares(netted, shared, p)
+    appended = shares_paid_by_others(shared, start, end, p)
+
+    def flagged(df: DataFrame) -> DataFrame:
+        excluded = ~F.col("_keep")
+        return (exclude_flag(df, p).withColumn("_in", _in_window(start, end))
+                .groupBy("owner_id", "_keep", "_in")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("t"))
+                .withColumn("_stages", F.when(excluded, tag("all"))
+                            .when(~F.col("_in"), tag("all", "kept"))
+                            .otherwise(tag("all", "kept", "windowed"))))
+
+    g, a = flagged(grouped), flagged(appended)
+    parts = [
+        contrib(whole, tag("input", "settlements_dropped", "inflows_netted"),
+                F.col("n"), F.col("t")),
+        contrib(gone, tag("settlements_dropped", "inflows_netted"), -F.col("n"), -F.col("t")),
+        contrib(changes, tag("inflows_netted"), F.lit(0), F.col("change")),
+        contrib(g, F.transform("_stages", lambda x: F.when(x == "all", "group_shares")
+                               .when(x == "kept", "names_excluded").otherwise("windowed")),
+                F.col("n"), F.col("t")),
+        contrib(g.where(F.array_contains("_stages", "all")), tag("shares_appended"),
+                F.col("n"), F.col("t")),
+        contrib(a, F.transform("_stages", lambda x: F.when(x == "all", "shares_appended")
+                               .when(x == "kept", "names_excluded").otherwise("windowed")),
+                F.col("n"), F.col("t")),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.groupBy("owner_id", "stage").agg(F.sum("rows").alias("rows"),
+                                                F.sum("total").alias("total"))
+
+
 def reconciliation_audit(spark: SparkSession, base: str, window: ReviewWindow = WINDOW,
                          p: ReconcileParams = RECONCILE) -> DataFrame:
     """Rows and amount total per owner after each ledger stage, untrimmed,
     with changes from the previous stage."""
+    from pyspark.sql.window import Window
     bank, shared = _inputs(spark, base)
-    stages = ledger_stages(bank, shared, window.start, window.as_of, p, trim=False)
-    parts = None
-    for order, name in enumerate(STAGES, start=1):
-        agg = (stages[name].groupBy("owner_id")
-               .agg(F.count(F.lit(1)).alias("rows"),
-                    F.sum("amount").alias("total"))
-               .withColumn("stage", F.lit(name)))
-        parts = agg if parts is None else parts.unionByName(agg)
+    parts = audit_parts(bank, shared, window.start, window.as_of, p)
     owners = bank.select("owner_id").distinct()
     grid = owners.select("owner_id", F.posexplode(F.array(*[F.lit(s) for s in STAGES]))
                          .alias("_pos", "stage"))
-    from pyspark.sql.window import Window
     w = Window.partitionBy("owner_id").orderBy("stage_order")
     out = (grid.join(parts, ["owner_id", "stage"], "left")
            .select("owner_id", "stage", (F.col("_pos") + 1).cast("int").alias("stage_order"),

@@ -215,3 +215,11 @@ def test_tiles_format_like_python(spark):
     assert got["Sleep Hours"] == (f"{7.25:.1f}", None)
     assert got["Weight"] == (f"{170.05:.1f}", None)
     assert got["Bmi"] == (None, None)
+
+
+def test_audit_parts_golden(spark):
+    parts = ledger.audit_parts(bank_df(spark), shared_df(spark), START, END, PARAMS).collect()
+    by_stage = {r.stage: (r.rows, str(r.total)) for r in parts}
+    assert [by_stage[s][0] for s in ledger.STAGES] == [9, 8, 8, 9, 10, 8, 7]
+    assert [by_stage[s][1] for s in ledger.STAGES] == [
+        "3222.75", "3182.75", "3242.75", "2204.75", "2228.75", "2098.75", "2078.75"]
