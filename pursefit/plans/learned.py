@@ -73,14 +73,12 @@ def learned_fill(bank: DataFrame, held_out: Column | None = None) -> DataFrame:
             .groupBy("_name_key")
             .agg(F.min(F.struct((-F.col("_score")).alias("_neg"), F.col("category")))
                  ["category"].alias("_p_words")))
-    # The overall majority is a single row: broadcast on a constant key, so
-    # the feature tuples are never shuffled for it.
+    # The overall majority is one value: a scalar subquery, not a join.
     predicted = (tuples.join(by_name, "_name_key", "left")
                  .join(by_merchant, "_merchant_key", "left")
                  .join(vote, "_name_key", "left")
                  .join(by_account, ["account", "_sign"], "left")
-                 .withColumn("_all", F.lit(1))
-                 .join(F.broadcast(overall), "_all", "left"))
+                 .withColumn("_p_all", overall.select("_p_all").scalar()))
     predicted = predicted.select(
         "_name_key", "_merchant_key", "account", "_sign",
         F.coalesce("_p_name", "_p_merchant", "_p_words", "_p_account", "_p_all",
