@@ -13,7 +13,9 @@ from pursefit.functions.units import metres_to_feet, minutes_to_hours, mps_to_mp
 from pursefit.operators.merge import last_per_key
 from pursefit.plans.ingest import heart_rows, metric_rows, sleep_rows
 from pursefit.sources.tables import read_table
-from pursefit.sources.wearables import normalize_heart_zones, normalize_metric_series
+from pursefit.sources.wearables import (
+    normalize_heart_zones, normalize_metric_series, normalize_sleep,
+)
 
 VITAL_TYPES = ["resting_heart_rate", "sleep_hours", "weight", "bmi"]
 
@@ -69,13 +71,27 @@ def vitals_from_payloads(spark: SparkSession, base: str) -> DataFrame:
                       metric_rows(read_table(spark, base, "metric_payloads")))
 
 
-def vitals(spark: SparkSession, base: str, window: ReviewWindow = WINDOW) -> DataFrame:
-    """Readings of the trailing window, nulls and same-day repeats kept."""
-    return (vitals_from_payloads(spark, base)
-            .where(F.col("date").between(F.lit(window.start), F.lit(window.as_of)))
+def landed_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Readings of every landed payload element, identical landings not yet
+    collapsed.  Enough wherever copies cannot change the answer (latest
+    values), and it saves the content-id shuffle."""
+    return all_vitals(normalize_heart_zones(read_table(spark, base, "heart_payloads")),
+                      normalize_sleep(read_table(spark, base, "sleep_payloads")),
+                      normalize_metric_series(read_table(spark, base, "metric_payloads")))
+
+
+def in_window(df: DataFrame, window: ReviewWindow) -> DataFrame:
+    return (df.where(F.col("date").between(F.lit(window.start), F.lit(window.as_of)))
             .select("owner_id", "date", "type", "value"))
 
 
+def vitals(spark: SparkSession, base: str, window: ReviewWindow = WINDOW) -> DataFrame:
+    """Readings of the trailing window from the stored (content-id keyed)
+    rows: an entry landed twice counts once, a changed re-fetch again.
+    Null values and same-day repeats are kept."""
+    return in_window(vitals_from_payloads(spark, base), window)
+
+
 def pivot_vitals(long: DataFrame) -> DataFrame:
     """One row per owner and date, each type's mean; all four columns."""
     return (long.where(F.col("value").isNotNull())
@@ -97,7 +113,8 @@ def latest_readings(long: DataFrame) -> DataFrame:
 
 
 def latest_vitals(spark: SparkSession, base: str, window: ReviewWindow = WINDOW) -> DataFrame:
-    return latest_readings(vitals(spark, base, window))
+    """Latest non-null reading of each type in the window, per owner."""
+    return latest_readings(in_window(landed_readings(spark, base), window))
 
 
 # -------------------------------------------------------------- training

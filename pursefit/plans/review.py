@@ -77,7 +77,8 @@ def review_summary(spark: SparkSession, base: str, window: ReviewWindow = WINDOW
     led = build_ledger(read_table(spark, base, "bank_txns"),
                        read_table(spark, base, "shared_expenses"),
                        window.start, window.as_of, p)
-    vit = fitness.vitals(spark, base, window)
+    # Only latest readings are used, which copies of a landing cannot change.
+    vit = fitness.in_window(fitness.landed_readings(spark, base), window)
     return summarize(ski, led, vit, window.as_of)
 
 
