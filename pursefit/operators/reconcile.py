@@ -380,9 +380,8 @@ def greedy_matching(edges: DataFrame, left: str, right: str,
         best_r = remaining.groupBy("owner_id", right).agg(F.min("_key").alias("_key"))
         chosen = (best_l.join(best_r, ["owner_id", "_key"])
                   .select("owner_id", "_key"))
+        # ``chosen`` reads the cut ``remaining`` directly, so its plan stays short.
         chosen = remaining.join(chosen, ["owner_id", "_key"], "left_semi")
-        if cut_lineage is not None:
-            chosen = cut_lineage(chosen)
         accepted.append(chosen.drop("_key"))
         remaining = (remaining
                      .join(chosen.select("owner_id", left), ["owner_id", left], "left_anti")
