@@ -23,7 +23,7 @@ from pursefit.operators.merge import first_per_key, new_keys_only
 from pursefit.sources import bank as B
 from pursefit.sources import shared as S
 from pursefit.sources.activities import normalize_activities
-from pursefit.sources.tables import read_table
+from pursefit.sources.tables import conform_columns, read_table
 from pursefit.sources.wearables import (
     normalize_heart_zones, normalize_metric_series, normalize_sleep,
 )
@@ -40,20 +40,23 @@ def bank_increment(pages: DataFrame, rules: DataFrame, stored: DataFrame) -> Dat
     (owner, id), keys not yet stored."""
     rows, _ = B.split_valid(B.normalize_bank_transactions(pages, rules))
     first = first_per_key(rows, ["owner_id", "id"], ["landed_seq", "position"])
-    return new_keys_only(first, stored, ["owner_id", "id"]).select(*schemas.BANK_COLUMNS)
+    new = new_keys_only(first, stored, ["owner_id", "id"])
+    return conform_columns(new, schemas.BANK_COLUMNS, schemas.BANK_TXNS)
 
 
 def shared_increment(payloads: DataFrame, groups: DataFrame, rules: DataFrame,
                      stored: DataFrame) -> DataFrame:
     rows = S.normalize_shared_expenses(payloads, groups, rules)
     first = first_per_key(rows, ["owner_id", "id"], ["landed_seq"])
-    return new_keys_only(first, stored, ["owner_id", "id"]).select(*schemas.SHARED_COLUMNS)
+    new = new_keys_only(first, stored, ["owner_id", "id"])
+    return conform_columns(new, schemas.SHARED_COLUMNS, schemas.SHARED_EXPENSES)
 
 
 def activity_increment(payloads: DataFrame, stored: DataFrame) -> DataFrame:
     rows = normalize_activities(payloads)
     first = first_per_key(rows, ["owner_id", "id"], ["landed_seq"])
-    return new_keys_only(first, stored, ["owner_id", "id"]).select(*schemas.ACTIVITY_COLUMNS)
+    new = new_keys_only(first, stored, ["owner_id", "id"])
+    return conform_columns(new, schemas.ACTIVITY_COLUMNS, schemas.ACTIVITIES)
 
 
 # ------------------------------------------------------- content-id loads

@@ -19,6 +19,19 @@ from pyspark.sql.types import (
 from pursefit import schemas
 
 
+# CSV settings for exact round trips: text keeps its leading and trailing
+# spaces and line breaks, and an empty text stays distinct from null.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "",
+    "emptyValue": '""',
+}
+
+
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` below ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -48,8 +61,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
         if isinstance(f.dataType, (ArrayType, StructType, MapType)) else f
         for f in schema.fields
     ])
-    df = (spark.read.schema(text_schema).option("header", True)
-          .option("escape", '"').option("multiLine", True).csv(path))
+    df = spark.read.schema(text_schema).options(**CSV_OPTIONS).csv(path)
     cols = []
     for f in schema.fields:
         if isinstance(f.dataType, (ArrayType, StructType, MapType)):
@@ -89,8 +101,7 @@ def json_text_columns(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a headed CSV table with arrays as JSON text."""
-    (json_text_columns(df).write.mode(mode).option("header", True)
-     .option("escape", '"').csv(path))
+    json_text_columns(df).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
