@@ -87,5 +87,18 @@ def calendar_days(start: Column, end: Column) -> Column:
         F.array().cast("array<date>"))
 
 
+def calendar_dimension(ranges, start: str = "start", end: str = "end"):
+    """One row per day of each inclusive range in ``ranges`` (a DataFrame
+    with ``start`` and ``end`` date columns, plus any keys), with the week
+    (Monday), month and quarter it falls in.  A range whose start is after
+    its end gives no rows."""
+    days = calendar_days(F.col(start), F.col(end))
+    keep = [c for c in ranges.columns if c not in (start, end)]
+    return ranges.select(*keep, F.explode(days).alias("date")).select(
+        *keep, "date", period_start("date", "week").alias("week"),
+        period_start("date", "month").alias("month"),
+        period_start("date", "quarter").alias("quarter"))
+
+
 def date_literal(value: dt.date | str) -> Column:
     return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(value))

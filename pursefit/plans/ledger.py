@@ -313,3 +313,24 @@ def monthly_category_spend(spark: SparkSession, base: str,
             .agg(F.sum("amount").cast("decimal(18,2)").alias("amount"),
                  F.count(F.lit(1)).alias("rows"),
                  F.max("is_variable").alias("variable")))
+
+
+def daily_spend_calendar(spark: SparkSession, base: str, window: ReviewWindow = WINDOW,
+                         p: ReconcileParams = RECONCILE) -> DataFrame:
+    """Every day of the review window for every ledger owner, with that day's
+    ledger spend and variable spend (0 on days without rows), for charts
+    that need a dense daily axis."""
+    from pursefit.functions.dates import calendar_dimension
+    bank, shared = _inputs(spark, base)
+    led = build_ledger(bank, shared, window.start, window.as_of, p)
+    daily = led.groupBy("owner_id", "date").agg(
+        F.sum("amount").alias("spend"),
+        F.sum(F.when(F.col("is_variable"), F.col("amount"))).alias("variable_spend"))
+    owners = led.select("owner_id").distinct().select(
+        "owner_id", F.lit(window.start).alias("start"), F.lit(window.as_of).alias("end"))
+    days = calendar_dimension(owners)
+    return (days.join(daily, ["owner_id", "date"], "left")
+            .select("owner_id", "date", "week", "month", "quarter",
+                    F.coalesce("spend", F.lit(0)).cast("decimal(18,2)").alias("spend"),
+                    F.coalesce("variable_spend", F.lit(0)).cast("decimal(18,2)")
+                    .alias("variable_spend")))

@@ -190,3 +190,21 @@ SELECT owner_id, stage, CAST(stage_order AS INTEGER) AS stage_order, rows, total
 FROM agg"""
 
 RECONCILIATION_AUDIT_SQL = _with() + _AUDIT_STAGES
+
+DAILY_SPEND_CALENDAR_SQL = _with() + """,
+days AS (
+  SELECT o.owner_id, CAST(d.date AS DATE) AS date
+  FROM (SELECT DISTINCT owner_id FROM led) o,
+       generate_series(DATE '2023-04-12', DATE '2023-07-05', INTERVAL 1 DAY) d(date)
+),
+daily AS (
+  SELECT owner_id, date, sum(amount) AS spend,
+         sum(amount) FILTER (WHERE is_variable) AS variable_spend
+  FROM led GROUP BY ALL
+)
+SELECT d.owner_id, d.date, CAST(date_trunc('week', d.date) AS DATE) AS week,
+       CAST(date_trunc('month', d.date) AS DATE) AS month,
+       CAST(date_trunc('quarter', d.date) AS DATE) AS quarter,
+       CAST(coalesce(s.spend, 0) AS DECIMAL(18,2)) AS spend,
+       CAST(coalesce(s.variable_spend, 0) AS DECIMAL(18,2)) AS variable_spend
+FROM days d LEFT JOIN daily s ON s.owner_id = d.owner_id AND s.date = d.date"""

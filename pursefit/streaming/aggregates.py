@@ -109,10 +109,10 @@ def stream_daily_spend(spark: SparkSession, base: str, work: str | None = None,
         new = new_keys_only(first, seen, ["owner_id", "id"])
         write_batch(new.select("owner_id", "id"), counted_path, batch_id)
         delta = daily_totals(new.where(F.col("date").isNotNull()))
-        previous = current_rows(read_batches(spark, changes, DAILY, before=batch_id),
-                                ["owner_id", "account", "date"])
         keys = ["owner_id", "account", "date"]
-        touched = previous.join(delta.select(*keys), keys, "left_semi")
+        # Only the days this batch touches are read back from the change log.
+        earlier = read_batches(spark, changes, DAILY, before=batch_id)
+        touched = current_rows(earlier.join(delta.select(*keys), keys, "left_semi"), keys)
         updated = (touched.unionByName(delta).groupBy(*keys)
                    .agg(F.sum("outflow").cast("decimal(18,2)").alias("outflow"),
                         F.sum("inflow").cast("decimal(18,2)").alias("inflow"),

@@ -28,6 +28,7 @@ CASES = {
     "recent_transactions": (ledger.recent_transactions, ledger_sql.RECENT_TRANSACTIONS_SQL),
     "monthly_category_spend": (ledger.monthly_category_spend,
                                ledger_sql.MONTHLY_CATEGORY_SPEND_SQL),
+    "daily_spend_calendar": (ledger.daily_spend_calendar, ledger_sql.DAILY_SPEND_CALENDAR_SQL),
     "category_rule_table": (rules.category_rule_table_job, payloads_sql.CATEGORY_RULE_TABLE_SQL),
     "categorize_transactions": (bank.categorize_transactions_job,
                                 payloads_sql.CATEGORIZE_TRANSACTIONS_SQL),
