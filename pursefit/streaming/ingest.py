@@ -25,7 +25,7 @@ def landed_stream(spark: SparkSession, location: str, schema: StructType,
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(stream_location(spark, location))
+    return reader.parquet(stream_location(location))
 
 
 class AppendNew:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -13,27 +14,22 @@ from pursefit.operators.merge import last_per_key
 BATCH = "batch_id"
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+def read_parquet_or_none(spark: SparkSession, path: str,
+                        schema: StructType) -> DataFrame | None:
+    """Scan ``path`` with ``schema``; None when nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
-def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
-
-
-def stream_location(spark: SparkSession, path: str) -> str:
-    """A file-stream location for ``path``: a landing folder as it is, a
-    single landed file as a glob matching exactly that file."""
-    if is_directory(spark, path):
-        return path
+def stream_location(path: str) -> str:
+    """A file-stream location for a landed table: a glob matching exactly
+    ``path``, which works whether the table is one file or a landing folder
+    of files."""
+    path = path.rstrip("/")
     return f"{path[:-1]}[{path[-1]}]"
 
 
@@ -46,9 +42,9 @@ def read_batches(spark: SparkSession, path: str, schema: StructType,
     """Rows written by earlier batches (all when ``before`` is None); an
     empty table with ``schema`` when nothing has been written yet."""
     full = with_batch(schema)
-    if not path_exists(spark, path):
+    df = read_parquet_or_none(spark, path, full)
+    if df is None:
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).parquet(path)
     if before is not None:
         df = df.where(F.col(BATCH) < F.lit(before))
     return df

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -15,7 +17,10 @@ FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("job", [ledger.ledger, ledger.ledger_best_match,
@@ -30,5 +35,5 @@ def test_no_nested_loops(spark, job):
 def test_scan_prunes_columns_and_pushes_filters(spark):
     df = ledger.ledger(spark, os.path.join(data_root(), "sf0.01"))
     plan = _plan(df)
-    assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date,2023-04-12)" in plan \
-        or "GreaterThanOrEqual(date,2023-04-12)" in plan
+    assert "GreaterThanOrEqual(date,2023-04-12)" in plan
+    assert "ReadSchema: struct<id:string,name:string,date:date" in plan
