@@ -14,6 +14,8 @@ Three matching steps, all per owner and all band joins on date and amount:
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -354,9 +356,13 @@ def inflow_candidate_pairs(bank: DataFrame, shared: DataFrame,
         F.datediff("date", "s_date").alias("lag_days")).distinct()
 
 
+# Rounds between lineage cuts of the remaining edges in greedy matching.
+CUT_EVERY = 4
+
+
 def greedy_matching(edges: DataFrame, left: str, right: str,
-                    order: list[str], cut_lineage=None,
-                    max_rounds: int = 10_000) -> DataFrame:
+                    order: list[str], cut_lineage=None, tiers: list | None = None,
+                    max_rounds: int = 100_000) -> DataFrame:
     """Greedy one-to-one matching of weighted edges, computed in parallel.
 
     The sequential rule visits edges by ``order`` (which must identify an
@@ -365,29 +371,51 @@ def greedy_matching(edges: DataFrame, left: str, right: str,
     both its endpoints ("locally dominant"); with a strict total order this
     accepts exactly the edges the sequential rule accepts, and every round
     accepts at least the globally least edge.  Taken endpoints then drop
-    their other edges.  Rounds run as Spark jobs; ``cut_lineage`` (for
-    example ``DataFrame.checkpoint``) keeps the plan short between rounds.
+    their other edges.
+
+    ``tiers`` are ascending upper bounds on the first order column.  Edges
+    are matched tier by tier, each tier after dropping edges whose endpoints
+    earlier tiers took; since the tiers are prefixes of the visiting order
+    the result is unchanged, but the many weak edges of a dense owner are
+    mostly discarded before any round has to shuffle them.  Rounds run as
+    Spark jobs; ``cut_lineage`` (for example ``DataFrame.checkpoint``) keeps
+    every plan short.
     """
+    cut = cut_lineage or (lambda df: df)
     key = F.struct(*[F.col(c) for c in order])
-    remaining = edges.withColumn("_key", key)
-    accepted = []
-    for _ in range(max_rounds):
-        if cut_lineage is not None:
-            remaining = cut_lineage(remaining)
-        if remaining.isEmpty():
-            break
-        best_l = remaining.groupBy("owner_id", left).agg(F.min("_key").alias("_key"))
-        best_r = remaining.groupBy("owner_id", right).agg(F.min("_key").alias("_key"))
-        chosen = (best_l.join(best_r, ["owner_id", "_key"])
-                  .select("owner_id", "_key"))
-        # ``chosen`` reads the cut ``remaining`` directly, so its plan stays short.
-        chosen = remaining.join(chosen, ["owner_id", "_key"], "left_semi")
-        accepted.append(chosen.drop("_key"))
-        remaining = (remaining
-                     .join(chosen.select("owner_id", left), ["owner_id", left], "left_anti")
-                     .join(chosen.select("owner_id", right), ["owner_id", right], "left_anti"))
-    else:
-        raise RuntimeError("matching did not converge")
+    first = F.col(order[0])
+    accepted: list[DataFrame] = []
+    bounds = list(tiers or []) + [None]
+    low = None
+    rounds = 0
+    for high in bounds:
+        tier = edges
+        if low is not None:
+            tier = tier.where(first > F.lit(low))
+        if high is not None:
+            tier = tier.where(first <= F.lit(high))
+        for taken in accepted:
+            tier = (tier.join(taken.select("owner_id", left), ["owner_id", left], "left_anti")
+                    .join(taken.select("owner_id", right), ["owner_id", right], "left_anti"))
+        remaining = cut(tier.withColumn("_key", key))
+        while True:
+            rounds += 1
+            if rounds > max_rounds:
+                raise RuntimeError("matching did not converge")
+            best_l = remaining.groupBy("owner_id", left).agg(F.min("_key").alias("_key"))
+            best_r = remaining.groupBy("owner_id", right).agg(F.min("_key").alias("_key"))
+            mutual = best_l.join(best_r, ["owner_id", "_key"]).select("owner_id", "_key")
+            chosen = cut(remaining.join(mutual, ["owner_id", "_key"], "left_semi").drop("_key"))
+            # A non-empty remainder always yields a locally dominant edge.
+            if chosen.isEmpty():
+                break
+            accepted.append(chosen)
+            remaining = (remaining
+                         .join(chosen.select("owner_id", left), ["owner_id", left], "left_anti")
+                         .join(chosen.select("owner_id", right), ["owner_id", right], "left_anti"))
+            if rounds % CUT_EVERY == 0:
+                remaining = cut(remaining)
+        low = high
     if not accepted:
         return edges.limit(0)
     out = accepted[0]
@@ -401,6 +429,9 @@ def settle_one_to_one(bank: DataFrame, shared: DataFrame,
     """One-to-one assignment of peer inflows to friend repayments, visiting
     candidate pairs by gap, lag, shared id and bank id."""
     edges = inflow_candidate_pairs(bank, shared, p)
+    # A gap tier in dollars: most accepted pairs have small gaps, so the many
+    # wide-gap candidates of a busy owner rarely reach a round.
+    tiers = [Decimal("10")]
     out = greedy_matching(edges, "bank_id", "shared_id",
-                          ["gap", "lag_days", "shared_id", "bank_id"], cut_lineage)
+                          ["gap", "lag_days", "shared_id", "bank_id"], cut_lineage, tiers)
     return out.select("owner_id", "bank_id", "shared_id", "gap", "lag_days")

@@ -26,7 +26,8 @@ def spark():
     session = build_session(
         "pursefit-tests", master="local[*]",
         conf={"spark.sql.shuffle.partitions": "8",
-              "spark.default.parallelism": "8"})
+              "spark.default.parallelism": "8",
+              "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pursefit-ckpt-"))

@@ -89,11 +89,13 @@ def test_parallel_greedy_equals_sequential(spark):
         edges = list(uniq.values())
         df = spark.createDataFrame(edges, "owner_id long, bank_id string, shared_id long, "
                                           "gap decimal(18,2), lag_days int")
-        got = greedy_matching(df, "bank_id", "shared_id", ["gap", "lag_days", "shared_id", "bank_id"],
-                              cut_lineage=lambda x: x.checkpoint(eager=True))
-        got = sorted(tuple(r) for r in got.select("owner_id", "bank_id", "shared_id", "gap",
-                                                  "lag_days").collect())
-        assert got == _sequential_greedy(edges)
+        for tiers in (None, [D("3"), D("12")]):
+            got = greedy_matching(df, "bank_id", "shared_id",
+                                  ["gap", "lag_days", "shared_id", "bank_id"],
+                                  cut_lineage=lambda x: x.checkpoint(eager=True), tiers=tiers)
+            got = sorted(tuple(r) for r in got.select("owner_id", "bank_id", "shared_id", "gap",
+                                                      "lag_days").collect())
+            assert got == _sequential_greedy(edges)
 
 
 def _py_text(v):
