@@ -18,21 +18,21 @@ d = dt.date.fromisoformat
 
 # Payee and account names of this invented household.
 PARAMS = ReconcileParams(
-    wallet_account="aspiration", peer_name="Venmo", marketplace_prefix="amazon",
-    rent_name="Convenience Check Adjustment", excluded_names=("GEICO",),
-    excluded_prefix="Amazon Tips")
+    wallet_account="wallet", peer_name="FriendPay", marketplace_prefix="market",
+    rent_name="Rent Check Adjustment", excluded_names=("INSURECO",),
+    excluded_prefix="Market Tips")
 START, END = d("2023-04-07"), d("2023-06-30")
 
 BANK = [
-    ("b1", "Venmo", "2023-06-06", "transfer", "aspiration", "40.00"),
-    ("b2", "Venmo", "2023-06-20", "transfer", "aspiration", "-100.00"),
-    ("b3", "Amazon Fresh", "2023-06-12", "general", "chase", "90.00"),
-    ("b4", "Convenience Check Adjustment", "2023-06-14", "housing", "aspiration", "3000.00"),
-    ("b5", "Corner Cafe", "2023-06-24", "restaurants", "chase", "30.00"),
-    ("b6", "GEICO", "2023-06-02", "transportation", "chase", "120.00"),
-    ("b7", "Amazon Tips*1", "2023-06-12", "general", "chase", "10.00"),
-    ("b8", "Unknown Shop", "2023-06-25", None, "chase", "12.75"),
-    ("b9", "Corner Cafe", "2023-04-06", "restaurants", "chase", "20.00"),
+    ("b1", "FriendPay", "2023-06-06", "transfer", "wallet", "40.00"),
+    ("b2", "FriendPay", "2023-06-20", "transfer", "wallet", "-100.00"),
+    ("b3", "Market Fresh", "2023-06-12", "general", "card", "90.00"),
+    ("b4", "Rent Check Adjustment", "2023-06-14", "housing", "wallet", "3000.00"),
+    ("b5", "Corner Cafe", "2023-06-24", "restaurants", "card", "30.00"),
+    ("b6", "INSURECO", "2023-06-02", "transportation", "card", "120.00"),
+    ("b7", "Market Tips*1", "2023-06-12", "general", "card", "10.00"),
+    ("b8", "Unknown Shop", "2023-06-25", None, "card", "12.75"),
+    ("b9", "Corner Cafe", "2023-04-06", "restaurants", "card", "20.00"),
 ]
 SHARED = [
     (1, "2023-06-05", "Payment", True, "general", "40.50", "0.00", "40.50"),
@@ -67,13 +67,13 @@ def ledger_rows(df):
 
 
 EXPECTED_LEDGER = sorted([
-    ("b3", "2023-06-12", "grocery", "chase", "50.00", True, "2023-06-12", "2023-06-01"),
-    ("b4", "2023-06-14", "housing", "aspiration", "2000.00", False, "2023-06-12", "2023-06-01"),
-    ("b2", "2023-06-20", "transfer", "aspiration", "-40.00", False, "2023-06-19", "2023-06-01"),
+    ("b3", "2023-06-12", "grocery", "card", "50.00", True, "2023-06-12", "2023-06-01"),
+    ("b4", "2023-06-14", "housing", "wallet", "2000.00", False, "2023-06-12", "2023-06-01"),
+    ("b2", "2023-06-20", "transfer", "wallet", "-40.00", False, "2023-06-19", "2023-06-01"),
     ("7", "2023-06-23", "restaurants", "splitwise", "24.00", True, "2023-06-19", "2023-06-01"),
-    ("b5", "2023-06-24", "restaurants", "chase", "15.00", True, "2023-06-19", "2023-06-01"),
-    ("b5", "2023-06-24", "restaurants", "chase", "17.00", True, "2023-06-19", "2023-06-01"),
-    ("b8", "2023-06-25", None, "chase", "12.75", True, "2023-06-19", "2023-06-01"),
+    ("b5", "2023-06-24", "restaurants", "card", "15.00", True, "2023-06-19", "2023-06-01"),
+    ("b5", "2023-06-24", "restaurants", "card", "17.00", True, "2023-06-19", "2023-06-01"),
+    ("b8", "2023-06-25", None, "card", "12.75", True, "2023-06-19", "2023-06-01"),
 ], key=str)
 
 
