@@ -62,3 +62,40 @@ def current_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The current state of an updatable table kept as a change log: the
     row of the latest batch per key."""
     return last_per_key(changes, list(keys), [BATCH]).drop(BATCH)
+
+
+SNAPSHOT = "upto"
+
+
+def compact(spark: SparkSession, changes: str, schema: StructType,
+            keys: Sequence[str], snapshots: str) -> int | None:
+    """Write the current rows of a change log, up to its newest batch, as a
+    snapshot below ``snapshots``; returns that batch id (None when the log is
+    empty).  Readers then need only the snapshot and later batches."""
+    log = read_batches(spark, changes, schema)
+    last = log.agg(F.max(BATCH).alias("last")).first()["last"]
+    if last is None:
+        return None
+    base = read_current(spark, changes, schema, keys, snapshots, upto=last)
+    (base.withColumn(SNAPSHOT, F.lit(last).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(SNAPSHOT).parquet(snapshots))
+    return last
+
+
+def read_current(spark: SparkSession, changes: str, schema: StructType,
+                 keys: Sequence[str], snapshots: str, upto: int | None = None) -> DataFrame:
+    """The current table: the newest snapshot plus the batches after it,
+    newest row per key (batches up to ``upto`` only, when given)."""
+    snaps = read_parquet_or_none(
+        spark, snapshots, StructType(list(schema.fields) + [StructField(SNAPSHOT, LongType())]))
+    log = read_batches(spark, changes, schema)
+    if upto is not None:
+        log = log.where(F.col(BATCH) <= F.lit(upto))
+    if snaps is not None:
+        newest = snaps.agg(F.max(SNAPSHOT).alias("n")).first()["n"]
+        if newest is not None and (upto is None or newest <= upto):
+            snap = (snaps.where(F.col(SNAPSHOT) == F.lit(newest)).drop(SNAPSHOT)
+                    .withColumn(BATCH, F.lit(newest).cast("long")))
+            log = snap.unionByName(log.where(F.col(BATCH) > F.lit(newest)))
+    return current_rows(log, keys)

@@ -98,3 +98,23 @@ def test_latest_vitals_stream_equals_batch(spark, scratch):
     from pursefit.plans.fitness import latest_readings
     want = latest_readings(readings)
     assert spark_rows(got, want.columns) == spark_rows(want)
+
+
+def test_change_log_compaction_keeps_the_current_table(spark, scratch):
+    from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
+    from pursefit.streaming.storage import compact, read_current, write_batch
+    schema = StructType([StructField("k", StringType()), StructField("v", DoubleType()),
+                         StructField("n", LongType())])
+    changes, snaps = os.path.join(scratch, "changes"), os.path.join(scratch, "snaps")
+    batches = [[("a", 1.0, 1), ("b", 2.0, 1)], [("a", 3.0, 2)], [("c", None, 1)],
+               [("b", 5.0, 2), ("a", 6.0, 3)]]
+    for i, rows in enumerate(batches[:3]):
+        write_batch(spark.createDataFrame(rows, schema), changes, i)
+    assert compact(spark, changes, schema, ["k"], snaps) == 2
+    write_batch(spark.createDataFrame(batches[3], schema), changes, 3)
+    got = {r.k: (r.v, r.n) for r in read_current(spark, changes, schema, ["k"], snaps).collect()}
+    assert got == {"a": (6.0, 3), "b": (5.0, 2), "c": (None, 1)}
+    assert compact(spark, changes, schema, ["k"], snaps) == 3
+    again = {r.k: (r.v, r.n) for r in read_current(spark, changes, schema, ["k"], snaps).collect()}
+    assert again == got
