@@ -19,9 +19,12 @@ from pursefit.sources.wearables import (
 )
 from pursefit.streaming.ingest import landed_stream
 from pursefit.streaming.storage import (
-    BATCH, current_rows, read_batches, write_batch,
+    BATCH, compact, read_batches, read_current, write_batch,
 )
 
+# Batches between snapshots of a change log.
+COMPACT_EVERY = 8
+
 LATEST = StructType([
     StructField("owner_id", LongType()), StructField("type", StringType()),
     StructField("date", DateType()), StructField("value", DoubleType()),
@@ -67,15 +70,18 @@ def stream_latest_vitals(spark: SparkSession, base: str, work: str | None = None
               .groupBy("owner_id", "type").agg(F.max(F.struct("date", "value")).alias("_b"))
               .select("owner_id", "type", F.col("_b.date").alias("date"),
                       F.col("_b.value").alias("value")))
-    changes = f"{work}/changes"
+    changes, snaps = f"{work}/changes", f"{work}/snapshots"
+    keys = ["owner_id", "type"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, changes, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact(spark, changes, LATEST, keys, snaps)
     query = (latest.writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", f"{work}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return current_rows(read_batches(spark, changes, LATEST), ["owner_id", "type"])
+    return read_current(spark, changes, LATEST, keys, snaps)
 
 
 def daily_totals(elements: DataFrame) -> DataFrame:
@@ -98,6 +104,8 @@ def stream_daily_spend(spark: SparkSession, base: str, work: str | None = None,
     """
     work = work or run_folder(spark, "stream-daily-spend")
     counted_path, changes = f"{work}/counted", f"{work}/changes"
+    snaps = f"{work}/snapshots"
+    keys = ["owner_id", "account", "date"]
 
     def step(batch: DataFrame, batch_id: int) -> None:
         el = explode_elements(batch).select(
@@ -109,15 +117,16 @@ def stream_daily_spend(spark: SparkSession, base: str, work: str | None = None,
         new = new_keys_only(first, seen, ["owner_id", "id"])
         write_batch(new.select("owner_id", "id"), counted_path, batch_id)
         delta = daily_totals(new.where(F.col("date").isNotNull()))
-        keys = ["owner_id", "account", "date"]
-        # Only the days this batch touches are read back from the change log.
-        earlier = read_batches(spark, changes, DAILY, before=batch_id)
-        touched = current_rows(earlier.join(delta.select(*keys), keys, "left_semi"), keys)
+        # Totals as of the previous batch, for the days this batch touches.
+        earlier = read_current(spark, changes, DAILY, keys, snaps, upto=batch_id - 1)
+        touched = earlier.join(delta.select(*keys), keys, "left_semi")
         updated = (touched.unionByName(delta).groupBy(*keys)
                    .agg(F.sum("outflow").cast("decimal(18,2)").alias("outflow"),
                         F.sum("inflow").cast("decimal(18,2)").alias("inflow"),
                         F.sum("transactions").cast("long").alias("transactions")))
         write_batch(updated, changes, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact(spark, changes, DAILY, keys, snaps)
 
     stream = landed_stream(spark, table_path(base, "bank_pages"), schemas.BANK_PAGES,
                            files_per_batch)
@@ -125,4 +134,4 @@ def stream_daily_spend(spark: SparkSession, base: str, work: str | None = None,
              .option("checkpointLocation", f"{work}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return current_rows(read_batches(spark, changes, DAILY), ["owner_id", "account", "date"])
+    return read_current(spark, changes, DAILY, keys, snaps)

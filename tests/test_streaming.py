@@ -74,11 +74,11 @@ def test_wearable_stream_equals_batch(spark, scratch):
 
 
 def test_daily_spend_stream_restart_counts_each_id_once(spark, scratch):
-    src, base, land = _stage(spark, scratch, "bank_pages", [])
+    src, base, land = _stage(spark, scratch, "bank_pages", [], parts=12)
     work = os.path.join(scratch, "work")
     land(0)
     aggregates.stream_daily_spend(spark, base, work=work).count()
-    for k in (1, 2, 3):
+    for k in range(1, 12):
         land(k)
     got = aggregates.stream_daily_spend(spark, base, work=work)
     el = explode_elements(read_table(spark, src, "bank_pages")).select(
