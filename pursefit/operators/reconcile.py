@@ -425,13 +425,20 @@ def greedy_matching(edges: DataFrame, left: str, right: str,
 
 
 def settle_one_to_one(bank: DataFrame, shared: DataFrame,
-                      p: ReconcileParams = RECONCILE, cut_lineage=None) -> DataFrame:
+                      p: ReconcileParams = RECONCILE, cut_lineage=None,
+                      tier_from: int = 200_000) -> DataFrame:
     """One-to-one assignment of peer inflows to friend repayments, visiting
-    candidate pairs by gap, lag, shared id and bank id."""
+    candidate pairs by gap, lag, shared id and bank id.
+
+    The candidate pairs are materialised once (when ``cut_lineage`` is
+    given) and counted; above ``tier_from`` pairs they are matched in gap
+    tiers, since most accepted pairs have small gaps and the many wide-gap
+    candidates of a busy owner then rarely reach a round.
+    """
     edges = inflow_candidate_pairs(bank, shared, p)
-    # A gap tier in dollars: most accepted pairs have small gaps, so the many
-    # wide-gap candidates of a busy owner rarely reach a round.
-    tiers = [Decimal("10")]
+    if cut_lineage is not None:
+        edges = cut_lineage(edges)
+    tiers = [Decimal("10")] if edges.count() > tier_from else None
     out = greedy_matching(edges, "bank_id", "shared_id",
                           ["gap", "lag_days", "shared_id", "bank_id"], cut_lineage, tiers)
     return out.select("owner_id", "bank_id", "shared_id", "gap", "lag_days")

@@ -162,3 +162,16 @@ def test_learned_fill_held_out_accuracy(spark):
         scored = out.where(F.col("held_out") & F.col("category").isNotNull())
         accuracy = scored.where(F.col("predicted") == F.col("category")).count() / scored.count()
         assert accuracy >= 0.85, (folder, accuracy)
+
+
+def test_settle_one_to_one_equals_sequential_on_tables(spark):
+    from pursefit.operators import reconcile
+    base = os.path.join(data_root(), "odd")
+    bank, shared = read_table(spark, base, "bank_txns"), read_table(spark, base, "shared_expenses")
+    edges = [tuple(r) for r in reconcile.inflow_candidate_pairs(bank, shared).collect()]
+    want = _sequential_greedy(edges)
+    for tier_from in (0, 10 ** 9):
+        got = reconcile.settle_one_to_one(bank, shared,
+                                          cut_lineage=lambda df: df.checkpoint(eager=True),
+                                          tier_from=tier_from)
+        assert sorted(tuple(r) for r in got.collect()) == want
