@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``checkpoint()`` usable: the shared folder the cluster names, if any.
+
+    Only a local master, whose executors share the machine, gets a temporary
+    folder when none is named; a cluster without the setting is an error.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="pursefit-ckpt-")
+    if not root:
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at a shared folder")
+    sc.setCheckpointDir(root)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/pursefit-runs/{job}-{uuid.uuid4().hex[:12]}"
