@@ -12,12 +12,11 @@ from __future__ import annotations
 import functools
 import hashlib
 import json
-from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pursefit.llm.tables import corpus_table
@@ -155,42 +154,36 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
-def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``doc_id``, the token ids of ``text`` and the text decoded from them.
+def encoded(text: Column, vocabulary: str) -> Column:
+    """A struct of the token ``ids`` of a text and the text ``decoded`` from them.
 
     A null text is an empty one and has no ids.
     """
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = codec(vocabulary)
-        for batch in batches:
-            both = [known.both(t or "") for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"),
-                                "ids": [np.frombuffer(i, "<u4").astype("i4") for i, _ in both],
-                                "decoded": [t for _, t in both]})
-
-    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
-        encode, "doc_id long, ids array<int>, decoded string")
-
-
-def encoded_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Like :func:`encode_texts`, but only counts and digests leave the tasks."""
-    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = codec(vocabulary)
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                ids, decoded = known.both(text or "")
-                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(),
-                             hashlib.sha256(decoded.encode()).hexdigest()))
-            out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-            out.insert(0, "doc_id", batch["doc_id"].astype("Int64").array)
-            yield out
-
-    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
-        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    @F.pandas_udf("ids array<int>, decoded string")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        both = [codec(vocabulary).both(t or "") for t in texts]
+        return pd.DataFrame({"ids": [np.frombuffer(i, "<u4").astype("i4") for i, _ in both],
+                             "decoded": [t for _, t in both]})
+
+    return encode(text)
+
+
+def encoded_digests(text: Column, vocabulary: str) -> Column:
+    """Like :func:`encoded`, but only the token count and digests leave the task."""
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            ids, decoded = codec(vocabulary).both(text or "")
+            rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(),
+                         hashlib.sha256(decoded.encode()).hexdigest()))
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digest(text)
 
 
 def token_digests(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:
     """Token count and digests of ids and decoded text for every document."""
     docs = corpus_table(spark, base, "documents", "doc_id", "text")
-    return encoded_digests(docs, vocabulary_path(vocabulary))
+    digests = encoded_digests(F.col("text"), vocabulary_path(vocabulary))
+    return docs.select("doc_id", digests.alias("d")).select("doc_id", "d.*")

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -104,19 +104,17 @@ def spanning_links(values: list[int], radius: int) -> list[tuple[int, int]]:
     return links
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and the signed 64-bit ``fingerprint`` of each ``text``."""
-    def prints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            values = np.array([fingerprint(t, shingle_words) for t in batch["text"]], "u8")
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"),
-                                "fingerprint": values.astype("i8")})
+def fingerprints(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """The fingerprint of each text as a signed 64-bit number."""
+    @F.pandas_udf("long")
+    def prints(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts],
+                                  "u8").astype("i8"))
 
-    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
-        prints, "doc_id long, fingerprint long")
+    return prints(text)
 
 
-def _shards(bits: int, slices: int) -> F.Column:
+def _shards(bits: int, slices: int) -> Column:
     """The shard names of a fingerprint: its bits in all but ``bits`` of the slices."""
     edges = [round(64 * i / slices) for i in range(slices + 1)]
     masks = [sum(((1 << (hi - lo)) - 1) << lo for lo, hi in itertools.pairwise(edges)
@@ -157,7 +155,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     texts without a word have fingerprint 0 and are linked like any other.
     Null ids are passed over when the least id is taken.
     """
-    prints = settled(fingerprints(docs, shingle_words))
+    prints = settled(docs.select("doc_id", fingerprints(F.col("text"), shingle_words)
+                                 .alias("fingerprint")))
     roots = connected_components(near_links(prints, max_bits)).withColumnRenamed(
         "node", "fingerprint")
     known = (prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
