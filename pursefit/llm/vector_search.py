@@ -134,7 +134,13 @@ def fit_index(sample: np.ndarray, norm: float, rows: int, neighbours: int) -> Li
     near = np.argsort(gaps, axis=1, kind="stable")[:, :GRAPH_LINKS + 1]
     # Links to the next centres in order of the halving keep the graph in one piece.
     ring = (np.arange(len(near))[:, None] + [1, len(near) // 2]) % len(near)
-    index.links = np.hstack([near, ring])
+    links = np.hstack([near, ring])
+    for own, row in enumerate(links):
+        # A repeated link would put a centre in a walk twice; a centre's own is skipped.
+        repeated = np.ones(len(row), bool)
+        repeated[np.unique(row, return_index=True)[1]] = False
+        row[repeated] = own
+    index.links = links
 
     queries = sample[:SAMPLE_QUERIES]
     products = queries @ sample.T

@@ -20,9 +20,10 @@ def brute(ids, x, k):
     return found
 
 
-@pytest.mark.parametrize("kind", ["spread", "clustered", "scaled"])
-def test_recall(spark, monkeypatch, kind):
-    monkeypatch.setattr(vector_search, "LIST_ROWS", 100)
+@pytest.mark.parametrize(("kind", "list_rows"), [
+    ("spread", 100), ("spread", 1500), ("clustered", 100), ("scaled", 100)])
+def test_recall(spark, monkeypatch, kind, list_rows):
+    monkeypatch.setattr(vector_search, "LIST_ROWS", list_rows)
     monkeypatch.setattr(vector_search, "CELL_VECTORS", 150)
     monkeypatch.setattr(vector_search, "CELL_QUERIES", 40)
     rng = np.random.default_rng(7)
@@ -67,3 +68,4 @@ def test_lists_are_balanced_and_the_walk_finds_the_nearest_centres():
     best, far = index.nearest(points, 8)
     true = np.linalg.norm(points[:, None] - index.centres[None], axis=2).argmin(axis=1)
     assert (best[:, 0] == true).mean() > 0.95 and (np.diff(far, axis=1) >= 0).all()
+    assert all(len({*row}) == 8 for row in best)
