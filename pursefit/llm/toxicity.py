@@ -31,7 +31,7 @@ CHAIN = (*CATEGORY_WORDS, OVERALL)
 # The models are fitted on at most this many labelled documents of each class.
 SAMPLE_PER_CLASS = 6000
 FEATURES = 400
-HASHED = 1 << 22
+HASHED = 1 << 20
 START_LETTERS = (4, 5, 6)
 MIN_DOCUMENTS = 3
 FOLDS = 5
@@ -84,8 +84,8 @@ def probability(x: np.ndarray, w: np.ndarray) -> np.ndarray:
 def telling_features(documents: Sequence[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """The features most over-represented in toxic documents, by a two-sample z score."""
     n = np.array([max(1, (~toxic).sum()), max(1, toxic.sum())])
-    of = np.repeat(toxic, [len(d) for d in documents])
-    features = np.concatenate([*documents, np.empty(0, "i4")])
+    of = np.repeat(toxic, np.array([len(d) for d in documents], int))
+    features = np.concatenate([np.empty(0, "i4"), *documents]).astype("i4")
     clean, bad = (np.bincount(features[of == c], minlength=HASHED) for c in (False, True))
     share = (clean + bad) / n.sum()
     spread = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / n).sum())
@@ -189,16 +189,16 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
     chosen = [judged.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id")
               .limit(per_class) for c in (0, 1)]
 
-    @F.pandas_udf("features array<int>, labels array<double>")
+    @F.pandas_udf("features binary, labels array<double>")
     def described(texts: pd.Series, toxic: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame({"features": [text_features(t) for t in texts],
+        return pd.DataFrame({"features": [text_features(t).tobytes() for t in texts],
                              "labels": list(category_labels(texts, toxic))})
 
     sample = (docs.select("doc_id", "text").join(chosen[0].union(chosen[1]), "doc_id")
               .select("doc_id", described("text", "toxic").alias("d"))
               .select("doc_id", "d.*").toPandas()
               .sort_values("doc_id", key=lambda ids: ids * 2654435761 % (1 << 32)))
-    return fit_chain(list(sample["features"]),
+    return fit_chain([np.frombuffer(f, "i4") for f in sample["features"]],
                      np.array(sample["labels"].tolist(), float).reshape(-1, len(CHAIN)))
 
 
