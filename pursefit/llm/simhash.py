@@ -150,13 +150,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     max_bits: int = MAX_BITS) -> DataFrame:
     """Each document's fingerprint, its group's root fingerprint and least document id.
 
+    ``text_hash`` tells texts that share an id apart.
+
     Documents are linked when their fingerprints differ in at most
     ``max_bits`` bits, and groups follow links of links.  Null texts and
     texts without a word have fingerprint 0 and are linked like any other.
     Null ids are passed over when the least id is taken.
     """
-    prints = settled(docs.select("doc_id", fingerprints(F.col("text"), shingle_words)
-                                 .alias("fingerprint")))
+    prints = settled(docs.select(
+        "doc_id", F.xxhash64("text").alias("text_hash"),
+        fingerprints(F.col("text"), shingle_words).alias("fingerprint")))
     roots = connected_components(near_links(prints, max_bits)).withColumnRenamed(
         "node", "fingerprint")
     known = (prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
@@ -167,6 +170,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                        "fingerprint")
 
 
+def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                      max_bits: int = MAX_BITS) -> DataFrame:
+    """The row with the least id of each near-duplicate group, with its own columns.
+
+    Null ids come last.  Of rows that repeat an id and its text one stays.
+    """
+    spot = F.struct(F.col("doc_id").isNull().alias("_last"), F.col("doc_id").alias("_id"),
+                    F.col("text_hash").alias("_text"))
+    chosen = (near_duplicates(docs, shingle_words, max_bits)
+              .groupBy("root").agg(F.min(spot).alias("spot"))
+              .select("spot._last", F.coalesce("spot._id", F.lit(0)).alias("_id"), "spot._text"))
+    own = F.struct(*[F.col(c) for c in docs.columns]).alias("own")
+    keys = ["_last", "_id", "_text"]
+    return (docs.select(F.col("doc_id").isNull().alias("_last"),
+                        F.coalesce("doc_id", F.lit(0)).alias("_id"),
+                        F.xxhash64("text").alias("_text"), own)
+            .join(chosen, keys, "left_semi").dropDuplicates(keys).select("own.*"))
+
+
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal and the id of its near-duplicate group."""
     groups = near_duplicates(corpus_table(spark, base, "documents", "doc_id", "text"))
