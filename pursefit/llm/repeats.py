@@ -131,8 +131,9 @@ def _find_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             tag = text_tag(text) << TAG_SHIFT
             for start, part in parts(text):
                 first, count, anchor, whole = stretches(part)
+                # Anchors that agree in 48 bits by chance only cause strings to be compared.
                 found.append((np.full(len(first), doc), (first + start << START_SHIFT) + tag + count,
-                              anchor.view("i8"), whole.astype("u4").view("i4")))
+                              (anchor >> _u8(16)).view("i8"), whole.astype("u4").view("i4")))
         doc, place, anchor, whole = map(np.concatenate, zip(*found))
         # Only the first of a batch's equal stretches competes with other batches, so a
         # passage in very many documents sends few rows to the task that compares it.
@@ -212,19 +213,22 @@ def removed_bytes(text: bytes, whole: np.ndarray | None, single: np.ndarray | No
     return np.cumsum(change[:-1]) > 0
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``doc`` is the id that texts are ordered by."""
-    return docs.withColumn("doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)))
+def keyed(docs: DataFrame, *columns: Column) -> DataFrame:
+    """``doc``, the id that texts are ordered by, and ``text``, with ``columns`` beside them."""
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc"),
+                       "text", *columns)
 
 
-def with_repeats(docs: DataFrame) -> DataFrame:
+def with_repeats(rows: DataFrame) -> DataFrame:
     """Add ``whole`` and ``single``, the places of repeated strings in each ``text``.
 
+    Takes the result of :func:`keyed`.  With ``doc`` and ``text`` alone the
+    texts are shuffled once and serve both joins.
+
     Texts are ordered by ``doc_id``, nulls last.  Rows that share an id are
     judged against other ids and against earlier starts in any of them, so a
     row given twice does not lose its text.  Null texts are empty ones.
     """
-    rows = keyed(docs)
     texts = rows.select("doc", "text")
     stretched = repeated_stretches(texts)
     return (rows.join(stretched.select("doc", "whole"), "doc", "left")
@@ -252,7 +256,7 @@ def _kept_text(texts: pd.Series, whole: pd.Series, single: pd.Series) -> pd.Seri
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``; all rows and columns stay."""
     own = F.struct(*[F.col(c) for c in docs.columns]).alias("own")
-    cut = with_repeats(docs.select("doc_id", "text", own)).withColumn(
+    cut = with_repeats(keyed(docs, own)).withColumn(
         "kept", F.pandas_udf(_kept_text, "string")("text", "whole", "single"))
     return cut.select(*[F.col("kept").alias(c) if c == "text" else F.col(f"own.{c}").alias(c)
                         for c in docs.columns])
@@ -263,6 +267,7 @@ def repeat_removals(spark: SparkSession, base: str) -> DataFrame:
     docs = corpus_table(spark, base, "documents", "doc_id", "text")
     summary = F.pandas_udf(
         _removal_summary, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    return (with_repeats(docs)
-            .select("doc_id", summary("text", "whole", "single").alias("r"))
+    return (with_repeats(keyed(docs))
+            .select(F.when(F.col("doc") != LAST_ID, F.col("doc")).alias("doc_id"),
+                    summary("text", "whole", "single").alias("r"))
             .select("doc_id", "r.*"))
