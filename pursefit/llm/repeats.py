@@ -123,6 +123,11 @@ def known_repeats(place: np.ndarray, *keys: np.ndarray) -> np.ndarray:
     return lost
 
 
+def spread(doc: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """A key of its own for each row that is decided already, so these go to any task."""
+    return _mixed(doc.view("u8") * _u8(BASE) + place.view("u8")).view("i8")
+
+
 def _find_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         found = []
@@ -137,7 +142,9 @@ def _find_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         doc, place, anchor, whole = map(np.concatenate, zip(*found))
         # Only the first of a batch's equal stretches competes with other batches, so a
         # passage in very many documents sends few rows to the task that compares it.
-        place[known_repeats(place, anchor, whole, doc)] += LOST
+        lost = known_repeats(place, anchor, whole, doc)
+        place[lost] += LOST
+        anchor[lost] = spread(doc[lost], place[lost])
         yield pd.DataFrame({"doc": doc, "place": place, "anchor": anchor, "whole": whole})
 
 
@@ -184,7 +191,9 @@ def _open_strings(docs: pd.Series, texts: pd.Series, places: pd.Series) -> pd.Se
     if not sum(sizes):
         return pd.Series([[] for _ in sizes], dtype=object)
     string, place = np.concatenate(hashed), np.concatenate(at)
-    lost = known_repeats(place, string, np.repeat(docs.to_numpy(), sizes))
+    doc = np.repeat(docs.to_numpy(), sizes)
+    lost = known_repeats(place, string, doc)
+    string[lost] = spread(doc[lost], place[lost])
     rows = pd.DataFrame({"string": string, "place": place, "lost": lost}).to_dict("records")
     ends = np.cumsum(sizes)
     return pd.Series([rows[end - n:end] for end, n in zip(ends, sizes)], dtype=object)
@@ -255,7 +264,7 @@ def _kept_text(texts: pd.Series, whole: pd.Series, single: pd.Series) -> pd.Seri
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``; all rows and columns stay."""
-    own = F.struct(*[F.col(c) for c in docs.columns]).alias("own")
+    own = F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("own")
     cut = with_repeats(keyed(docs, own)).withColumn(
         "kept", F.pandas_udf(_kept_text, "string")("text", "whole", "single"))
     return cut.select(*[F.col("kept").alias(c) if c == "text" else F.col(f"own.{c}").alias(c)
