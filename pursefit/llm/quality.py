@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pursefit.llm.tables import corpus_table, settled
+from pursefit.llm.tables import corpus_table, free_names, settled
 
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 8
@@ -114,8 +114,12 @@ def certified_cutoff(cutoffs: tuple[float, ...], good: np.ndarray, bad: np.ndarr
 
 
 def language() -> Column:
-    """The group that cutoffs are set for; a null language counts as an empty one."""
-    return F.coalesce(F.col("lang"), F.lit("")).alias("language")
+    """The group that cutoffs are set for: a code of two or three letters.
+
+    Anything else counts as an empty one, so there are 18,279 groups at most.
+    """
+    return F.when(F.col("lang").rlike("^[a-z]{2,3}$"), F.col("lang")).otherwise("").alias(
+        "language")
 
 
 def certified_cutoffs(counts: DataFrame, labels: DataFrame,
@@ -153,37 +157,46 @@ def certified_cutoffs(counts: DataFrame, labels: DataFrame,
         certify, "language string, " + ", ".join(f"{r} double" for r in RULES)))
 
 
-def judged_by_rules(counts: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Add ``base_failed`` and ``kept`` to rows with ``language`` and ``COUNTS``.
+def verdicts(counts: Column, cutoffs: Column) -> tuple[Column, Column]:
+    """Whether the fixed rules fail a document, and whether all rules keep it.
 
-    The fixed rules reject very short and very repetitive documents; the
-    certified ones reject a document that reaches any cutoff of its language.
+    ``counts`` is a struct of ``COUNTS`` and ``cutoffs`` one of ``RULES``.  The
+    fixed rules reject very short and very repetitive documents; the certified
+    ones a document that reaches any cutoff of its language.
     """
-    base = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    rejected = F.lit(False)
+    words = counts["n_words"]
+    failed = (words < MIN_WORDS) | (
+        100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * words)
+    kept = ~failed
     for rule, (count, of, _) in RULES.items():
-        rejected |= F.coalesce(
-            F.col(count) >= F.col(f"cut.{rule}") * F.greatest(F.col(of), F.lit(1)), F.lit(False))
-    return (counts.alias("c").join(cutoffs.alias("cut"), "language", "left")
-            .withColumn("base_failed", base).withColumn("kept", ~base & ~rejected)
-            .select("c.*", "base_failed", "kept"))
+        reached = counts[count] >= cutoffs[rule] * F.greatest(counts[of], F.lit(1))
+        kept &= ~F.coalesce(reached, F.lit(False))
+    return failed, kept
+
+
+def with_cutoffs(docs: DataFrame, cutoffs: DataFrame, name: str, key: str) -> DataFrame:
+    """Add the struct ``name`` of each row's cutoffs, looked up by language; ``key`` is scratch."""
+    table = cutoffs.select(F.col("language").alias(key), F.struct(*RULES).alias(name))
+    # A row for each language at most; texts must not move for it.
+    return docs.join(F.broadcast(table), language() == F.col(key), "left").drop(key)
 
 
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Every document's text counts and whether the quality rules keep it."""
     docs = corpus_table(spark, base, "documents", "doc_id", "lang", "text")
-    counts = settled(docs.select("doc_id", language(), counted(F.col("text")).alias("n"))
-                     .select("doc_id", "language", "n.*"))
+    counts = settled(docs.select("doc_id", "lang", counted(F.col("text")).alias("n")))
     labels = corpus_table(spark, base, "labels", "doc_id", "quality")
-    return judged_by_rules(counts, certified_cutoffs(counts, labels))
+    cutoffs = certified_cutoffs(counts.select("doc_id", language(), "n.*"), labels)
+    failed, kept = verdicts(F.col("n"), F.col("cut"))
+    return with_cutoffs(counts, cutoffs, "cut", "key").select(
+        "doc_id", "n.*", failed.alias("base_failed"), kept.alias("kept"))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the quality rules keep, with their own columns."""
-    own = F.struct(*[F.col(c) for c in docs.columns]).alias("own")
-    rows = docs.select(own, language(), counted(F.col("text")).alias("n"))
-    counts = settled(rows.select("own.doc_id", "language", "n.*"))
-    verdicts = judged_by_rules(rows.select("own", "language", "n.*"),
-                               certified_cutoffs(counts, labels))
-    return verdicts.where("kept").select("own.*")
+    counts = settled(docs.select("doc_id", language(), counted(F.col("text")).alias("n"))
+                     .select("doc_id", "language", "n.*"))
+    n, cut, key = free_names(docs, 3)
+    judged = with_cutoffs(docs.withColumn(n, counted(F.col("text"))),
+                          certified_cutoffs(counts, labels), cut, key)
+    return judged.where(verdicts(F.col(n), F.col(cut))[1]).select(*docs.columns)

@@ -15,6 +15,12 @@ def corpus_table(spark: SparkSession, base: str, name: str, *columns: str) -> Da
     return df.select(*columns) if columns else df
 
 
+def free_names(df: DataFrame, count: int) -> list[str]:
+    """Column names that ``df`` does not have."""
+    longest = max(map(len, df.columns))
+    return [f"{'_' * longest}{i}" for i in range(count)]
+
+
 def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder.
 

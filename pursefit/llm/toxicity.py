@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pursefit.llm.tables import corpus_table
+from pursefit.llm.tables import corpus_table, free_names
 
 # Words that tell the kinds of abuse apart.  They only label training
 # documents; the models also learn every other word and word start.
@@ -40,7 +40,7 @@ RIDGE = 1.0
 # and never lower than MIN_PROBABILITY.
 CLEAN_REJECTED = 0.001
 MIN_PROBABILITY = 0.3
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -229,6 +229,6 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
 
 def clean_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that do not count as toxic, with their own columns."""
-    own = F.struct(*[F.col(c) for c in docs.columns]).alias("own")
-    scored = docs.select(own, toxicity(F.col("text"), train(docs, labels)).alias("t"))
-    return scored.where("not t.is_toxic").select("own.*")
+    found, = free_names(docs, 1)
+    scored = docs.withColumn(found, toxicity(F.col("text"), train(docs, labels)))
+    return scored.where(~F.col(found)["is_toxic"]).select(*docs.columns)
