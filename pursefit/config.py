@@ -78,15 +78,7 @@ class HistoryStart:
     shared: dt.date = dt.date(2022, 11, 1)
 
 
-@dataclass(frozen=True)
-class Limits:
-    """Size bounds that decide between a broadcast and a shuffle join."""
-
-    broadcast_rules: int = 200_000
-
-
 RECONCILE = ReconcileParams()
 WINDOW = ReviewWindow()
 SEASON = SkiSeason()
 STARTS = HistoryStart()
-LIMITS = Limits()

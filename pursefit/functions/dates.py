@@ -2,16 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def as_col(value) -> Column:
-    return value if isinstance(value, Column) else F.lit(value)
-
-
 def iso_date(text: Column | str) -> Column:
     """``yyyy-MM-dd`` text as a date; null when it is not a valid calendar date."""
     return F.try_to_date(F.col(text) if isinstance(text, str) else text, "yyyy-MM-dd")
@@ -46,23 +40,6 @@ def period_start(date: Column | str, period: str) -> Column:
     return F.trunc(c, unit)
 
 
-def shift_days(date: Column | str, days: int) -> Column:
-    c = F.col(date) if isinstance(date, str) else date
-    return F.date_add(c, days)
-
-
-def days_between(later: Column | str, earlier: Column | str) -> Column:
-    """``later - earlier`` in whole days."""
-    a = F.col(later) if isinstance(later, str) else later
-    b = F.col(earlier) if isinstance(earlier, str) else earlier
-    return F.datediff(a, b)
-
-
-def trailing_start(as_of, days: int) -> Column:
-    """First day of a trailing window of ``days`` days before ``as_of``."""
-    return F.date_sub(as_col(as_of), days)
-
-
 def resolve_bound(text: Column, as_of: Column) -> Column:
     """Resolve a window bound written as ``yyyy-MM-dd``, ``today``,
     ``N days ago`` or ``N weeks ago`` against the run date ``as_of``.
@@ -98,7 +75,3 @@ def calendar_dimension(ranges, start: str = "start", end: str = "end"):
         *keep, "date", period_start("date", "week").alias("week"),
         period_start("date", "month").alias("month"),
         period_start("date", "quarter").alias("quarter"))
-
-
-def date_literal(value: dt.date | str) -> Column:
-    return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(value))

@@ -19,8 +19,3 @@ def dollars(c: Column) -> Column:
 def one_decimal(c: Column) -> Column:
     """One decimal place, rounded half to even, without separators."""
     return F.regexp_replace(F.format_number(c, 1), ",", "")
-
-
-def whole_dollars(c: Column) -> Column:
-    """Amount truncated toward zero to a whole number."""
-    return c.cast("long")

@@ -41,21 +41,15 @@ def last_per_key(df: DataFrame, keys: Sequence[str],
 
 
 def new_keys_only(candidates: DataFrame, stored: DataFrame,
-                  keys: Sequence[str], broadcast_limit: int = 2_000_000) -> DataFrame:
+                  keys: Sequence[str]) -> DataFrame:
     """Rows of ``candidates`` whose key the stored table does not hold.
 
-    An increment is usually far smaller than the stored table.  When its
-    distinct keys number at most ``broadcast_limit`` (counted, not guessed),
-    they are broadcast into a semi join over the stored keys, so the stored
-    table is scanned but never shuffled, and the anti join meets only the
-    keys that collide.  Larger increments fall back to a shuffled anti join.
+    Keys compare null-safely, so a null id is a key like any other.  Adaptive
+    execution chooses the join from the sizes it finds.
     """
-    keys = list(keys)
-    cand_keys = candidates.select(*keys).distinct()
-    if cand_keys.count() <= broadcast_limit:
-        hits = stored.select(*keys).join(F.broadcast(cand_keys), keys, "left_semi")
-        return candidates.join(hits, keys, "left_anti")
-    return candidates.join(stored.select(*keys), keys, "left_anti")
+    held = stored.select(*[F.col(k).alias(f"_held_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_held_{k}")) for k in keys]
+    return candidates.join(held, same, "left_anti")
 
 
 def collapse_copies(df: DataFrame, copies: str = "_copies") -> DataFrame:

@@ -5,18 +5,20 @@ Three matching steps, all per owner and all band joins on date and amount:
 * settlements: outgoing wallet peer payments that settled a friend repayment
   the owner made; their bank ids are removed from the ledger;
 * inflow netting: incoming wallet peer payments are reduced by the friend
-  repayment they carried, choosing one repayment per bank row;
+  repayment they carried, the nearest in amount of the days before;
 * group shares: a bank row that paid for a group expense is replaced by the
   owner's share of it, matched by marketplace name, rent name or category.
 
-``lag`` is always the bank date minus the shared date in days.
+``lag`` is always the bank date minus the shared date in days.  Every step
+is a join that leaves rows it does not concern as they are, so each bank row
+takes one way through all of them.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pursefit.config import RECONCILE, ReconcileParams
@@ -63,16 +65,9 @@ def match_settlements(bank: DataFrame, shared: DataFrame,
         F.datediff("bank_date", "shared_date").alias("lag_days"))
 
 
-def drop_ids(bank: DataFrame, ids: DataFrame, limit: int = 2_000_000) -> DataFrame:
-    """Bank rows whose (owner_id, id) is not in ``ids``.
-
-    The id set is counted first; under ``limit`` it is broadcast so the bank
-    table is filtered in place without a shuffle.
-    """
-    ids = ids.select("owner_id", "id").distinct()
-    if ids.count() <= limit:
-        ids = F.broadcast(ids)
-    return bank.join(ids, ["owner_id", "id"], "left_anti")
+def drop_ids(bank: DataFrame, ids: DataFrame) -> DataFrame:
+    """Bank rows whose (owner_id, id) is not in ``ids``."""
+    return bank.join(ids.select("owner_id", "id"), ["owner_id", "id"], "left_anti")
 
 
 def drop_settlements(bank: DataFrame, shared: DataFrame,
@@ -101,59 +96,86 @@ def _inflow_band(p: ReconcileParams) -> list[Band]:
             Band("amount", "s_net", -p.inflow_tolerance, p.inflow_tolerance, "money")]
 
 
-def net_inflows(rows: DataFrame, shared: DataFrame,
-                p: ReconcileParams = RECONCILE) -> DataFrame:
+def nearest_in_days(wanted: DataFrame, offered: DataFrame, days: tuple[int, int],
+                    tolerance) -> DataFrame:
+    """Per row of ``wanted`` the nearest value that ``offered`` has around its date.
+
+    ``wanted`` has distinct (owner_id, date, amount); ``offered`` has owner_id,
+    date, value and id, and a row of it counts if it is dated ``days[0]`` to
+    ``days[1]`` days before the wanted date.  Adds ``best``, a struct of gap,
+    days, id and value: the least gap, then the fewest days, then the least id.
+    Rows without an offer within ``tolerance`` are left out.
+
+    Of one owner, day and value only the least id can win.  Each wanted amount
+    then looks at one neighbour below and one above it per day, which a running
+    window finds in sorted order, so no pairs are built.
+    """
+    offers = (offered.groupBy("owner_id", F.col("date").alias("day"), "value")
+              .agg(F.min("id").alias("id"))
+              .select("owner_id", "day", "value", F.struct("id", "value").alias("offer"),
+                      F.lit(None).cast("int").alias("lag")))
+    asks = (wanted.select("owner_id", "date", F.col("amount").alias("value"),
+                          F.explode(F.sequence(*map(F.lit, days))).alias("lag"))
+            .select("owner_id", F.date_sub("date", F.col("lag")).alias("day"), "value",
+                    F.lit(None).cast(offers.schema["offer"].dataType).alias("offer"), "lag"))
+    day = Window.partitionBy("owner_id", "day")
+    to_here = (Window.unboundedPreceding, Window.currentRow)
+    near = F.array(F.last("offer", True).over(day.orderBy("value").rangeBetween(*to_here)),
+                   F.last("offer", True).over(day.orderBy(F.desc("value")).rangeBetween(*to_here)))
+    gaps = F.transform(near, lambda o: F.when(
+        F.abs(o["value"] - F.col("value")) <= F.lit(tolerance),
+        F.struct(F.abs(o["value"] - F.col("value")).alias("gap"), F.col("lag").alias("days"),
+                 o["id"].alias("id"), o["value"].alias("value"))))
+    return (offers.unionByName(asks).withColumn("near", gaps).where("lag is not null")
+            .select("owner_id", F.date_add("day", F.col("lag")).alias("date"),
+                    F.col("value").alias("amount"), F.array_min("near").alias("best"))
+            .where("best is not null")
+            .groupBy("owner_id", "date", "amount").agg(F.min("best").alias("best")))
+
+
+def _is_inflow(p: ReconcileParams) -> Column:
+    return _flag(_peer(p) & (F.col("amount") < 0))
+
+
+def carried_repayments(bank: DataFrame, shared: DataFrame,
+                       p: ReconcileParams = RECONCILE) -> DataFrame:
+    """For each (owner, date, amount) of an incoming peer payment the repayment it carried."""
+    inflows = bank.where(_is_inflow(p)).select("owner_id", "date", "amount").distinct()
+    repaid = _repayments_received(shared).select(
+        F.col("s_owner").alias("owner_id"), F.col("s_date").alias("date"),
+        F.col("s_net").alias("value"), F.col("s_id").alias("id"))
+    return nearest_in_days(inflows, repaid, p.inflow_lag, p.inflow_tolerance)
+
+
+def net_inflows(rows: DataFrame, shared: DataFrame, p: ReconcileParams = RECONCILE,
+                inflows_of: DataFrame | None = None) -> DataFrame:
     """Reduce incoming wallet peer payments by the repayment they carried.
 
-    For each such row the candidate repayment with the least amount gap, then
-    least lag, then least shared id is chosen; the amount becomes amount minus
-    its net balance.  Other rows keep their amount; a null amount becomes 0.
-    Adds ``matched_shared_id``.  Identical rows get identical choices, so the
-    choice is made once per distinct row and copied back.
+    Each such row takes the repayment with the least amount gap, then least
+    lag, then least shared id; the amount becomes amount minus its net balance.
+    Other rows keep their amount; a null amount becomes 0.  Adds
+    ``matched_shared_id``.  The choice depends on owner, date and amount only;
+    ``inflows_of``, a table that holds all of ``rows``, saves working out
+    ``rows`` twice.
     """
-    rows = rows.select(*BANK_COLS)
-    inflow = _flag(_peer(p) & (F.col("amount") < 0))
-    others = (rows.where(~inflow)
-              .withColumn("amount", F.coalesce("amount", F.lit(0)).cast("decimal(18,2)"))
-              .withColumn("matched_shared_id", F.lit(None).cast("long")))
-    cands = collapse_copies(rows.where(inflow))
-    pairs = band_join(cands, _repayments_received(shared),
-                      on=[("owner_id", "s_owner")], bands=_inflow_band(p), how="left")
-    rank = F.when(F.col("s_id").isNotNull(), F.struct(
-        F.abs(F.col("s_net") - F.col("amount")).alias("gap"),
-        F.datediff("date", "s_date").alias("lag"),
-        F.col("s_id").alias("sid"), F.col("s_net").alias("net")))
-    best = (pairs.groupBy(*BANK_COLS, "_copies").agg(F.min(rank).alias("_b"))
-            .withColumn("amount", F.coalesce(F.col("amount") - F.col("_b.net"),
-                                             F.col("amount"), F.lit(0))
-                        .cast("decimal(18,2)"))
-            .withColumn("matched_shared_id", F.col("_b.sid"))
-            .drop("_b"))
-    return others.unionByName(expand_copies(best))
-
-
-def inflow_changes(rows: DataFrame, shared: DataFrame,
-                   p: ReconcileParams = RECONCILE) -> DataFrame:
-    """Per owner, the total change :func:`net_inflows` makes to the amounts of
-    ``rows`` (it never changes the row count): matched inflows lose their
-    repayment's net balance.  Works on the inflow rows alone."""
-    inflow = _flag(_peer(p) & (F.col("amount") < 0))
-    cands = collapse_copies(rows.select(*BANK_COLS).where(inflow))
-    pairs = band_join(cands, _repayments_received(shared),
-                      on=[("owner_id", "s_owner")], bands=_inflow_band(p))
-    rank = F.struct(F.abs(F.col("s_net") - F.col("amount")).alias("gap"),
-                    F.datediff("date", "s_date").alias("lag"),
-                    F.col("s_id").alias("sid"), F.col("s_net").alias("net"))
-    best = pairs.groupBy(*BANK_COLS, "_copies").agg(F.min(rank).alias("_b"))
-    return (best.groupBy("owner_id")
-            .agg(F.sum(-F.col("_b.net") * F.col("_copies")).cast("decimal(18,2)")
-                 .alias("change")))
+    source = rows if inflows_of is None else inflows_of
+    carried = carried_repayments(source, shared, p).select(
+        F.col("owner_id").alias("c_owner"), F.col("date").alias("c_date"),
+        F.col("amount").alias("c_amount"), "best")
+    same = ((F.col("owner_id") == F.col("c_owner")) & (F.col("date") == F.col("c_date"))
+            & (F.col("amount") == F.col("c_amount")) & _is_inflow(p))
+    net = F.coalesce(F.col("amount") - F.col("best.value"), F.col("amount"), F.lit(0))
+    return (rows.join(carried, same, "left")
+            .withColumn("amount", net.cast("decimal(18,2)"))
+            .withColumn("matched_shared_id", F.col("best.id"))
+            .drop("c_owner", "c_date", "c_amount", "best"))
 
 
 def net_wallet_inflows(bank: DataFrame, shared: DataFrame,
                        p: ReconcileParams = RECONCILE) -> DataFrame:
     """Bank rows without settled peer payments, peer inflows netted."""
-    return net_inflows(drop_settlements(bank, shared, p), shared, p)
+    kept = drop_settlements(bank, shared, p).select(*BANK_COLS)
+    return net_inflows(kept, shared, p, inflows_of=bank)
 
 
 # ------------------------------------------------------------ group shares
@@ -181,10 +203,11 @@ def _classes(p: ReconcileParams) -> list[dict]:
     return out
 
 
-def _case(by_cls: dict[int, Column], cls: Column) -> Column:
-    expr = None
-    for k, v in by_cls.items():
-        expr = F.when(cls == k, v) if expr is None else expr.when(cls == k, v)
+def _by_class(classes: list[dict], key: str) -> Column:
+    """The value of ``key`` for the row's class; class 0's for rows without one."""
+    expr = F.lit(classes[0][key])
+    for c in classes[1:]:
+        expr = F.when(F.col("_cls") == c["cls"], c[key]).otherwise(expr)
     return expr
 
 
@@ -199,17 +222,22 @@ def _group_expenses(shared: DataFrame, p: ReconcileParams) -> DataFrame:
 
 
 def _share_pairs(rows: DataFrame, shared: DataFrame, p: ReconcileParams) -> DataFrame:
-    """Left band join of eligible bank rows with group expenses."""
+    """Left band join of bank rows with group expenses.
+
+    Rows with a null name or the peer name have no class and match nothing,
+    but keep bucket keys of their own, so they spread like the others.
+    """
     classes = _classes(p)
     name = F.col("name")
-    cls = (F.when(name == p.rent_name, 1).otherwise(0)
-           + F.when(starts_with_folded(name, p.marketplace_prefix), 2).otherwise(0))
+    cls = F.when(name.isNull() | (name == p.peer_name), -1).otherwise(
+        F.when(name == p.rent_name, 1).otherwise(0)
+        + F.when(starts_with_folded(name, p.marketplace_prefix), 2).otherwise(0))
     rows = rows.withColumn("_cls", cls)
     day = F.unix_date("date").cast("long")
     cents = (F.col("amount") * 100).cast("long")
     rows = (rows
-            .withColumn("_dk", bucket_of(day, _case({c["cls"]: F.lit(c["dw"]) for c in classes}, F.col("_cls"))))
-            .withColumn("_ak", bucket_of(cents, _case({c["cls"]: F.lit(c["aw"]) for c in classes}, F.col("_cls"))))
+            .withColumn("_dk", bucket_of(day, _by_class(classes, "dw")))
+            .withColumn("_ak", bucket_of(cents, _by_class(classes, "aw")))
             .withColumn("_ck", F.when(F.col("_cls") == 0, F.col("category")).otherwise(F.lit(""))))
     exp = _group_expenses(shared, p)
     spec = F.array(*[F.struct(F.lit(c["cls"]).alias("cls"), F.lit(c["lo"]).alias("lo"),
@@ -254,42 +282,31 @@ def apply_group_shares(rows: DataFrame, shared: DataFrame,
     ``group_shared_id``.
     """
     rows = rows.select(*BANK_COLS)
-    eligible = _flag(F.col("name").isNotNull() & (F.col("name") != p.peer_name))
-    passthrough = rows.where(~eligible).withColumn(
-        "group_shared_id", F.lit(None).cast("long"))
-    cands = rows.where(eligible)
     if p.group_matches == "all":
-        pairs = _share_pairs(cands, shared, p)
-        out = pairs.select(
-            "owner_id", "id", "name", "date",
-            F.when(F.col("e_id").isNotNull(),
-                   F.coalesce(F.col("e_cat"), F.col("category")))
-            .otherwise(F.col("category")).alias("category"),
-            "merchant_name", "account",
-            F.when(F.col("e_id").isNotNull(), F.col("e_share"))
-            .otherwise(F.col("amount")).cast("decimal(18,2)").alias("amount"),
-            F.col("e_id").alias("group_shared_id"))
+        found = _share_pairs(rows, shared, p).withColumn(
+            "_b", F.when(F.col("e_id").isNotNull(), F.struct("e_id", "e_share", "e_cat")))
     elif p.group_matches == "best":
-        collapsed = collapse_copies(cands)
-        pairs = _share_pairs(collapsed, shared, p)
+        pairs = _share_pairs(collapse_copies(rows), shared, p)
         rank = F.when(F.col("e_id").isNotNull(), F.struct(
             F.abs(F.col("e_paid") - F.col("amount")).alias("gap"),
-            F.abs(F.datediff("date", "e_date")).alias("lag"),
-            F.col("e_id").alias("e_id"), F.col("e_share").alias("e_share"),
-            F.col("e_cat").alias("e_cat")))
-        best = pairs.groupBy(*BANK_COLS, "_copies").agg(F.min(rank).alias("_b"))
-        out = expand_copies(best.select(
-            "owner_id", "id", "name", "date",
-            F.when(F.col("_b").isNotNull(),
-                   F.coalesce(F.col("_b.e_cat"), F.col("category")))
-            .otherwise(F.col("category")).alias("category"),
-            "merchant_name", "account",
-            F.when(F.col("_b").isNotNull(), F.col("_b.e_share"))
-            .otherwise(F.col("amount")).cast("decimal(18,2)").alias("amount"),
-            F.col("_b.e_id").alias("group_shared_id"), "_copies"))
+            F.abs(F.datediff("date", "e_date")).alias("lag"), "e_id", "e_share", "e_cat"))
+        found = expand_copies(pairs.groupBy(*BANK_COLS, "_copies").agg(F.min(rank).alias("_b")))
     else:
         raise ValueError(f"group_matches must be 'all' or 'best', not {p.group_matches!r}")
-    return passthrough.unionByName(out)
+    share = F.when(F.col("_b").isNotNull(), F.col("_b.e_share")).otherwise(F.col("amount"))
+    return found.select(
+        "owner_id", "id", "name", "date",
+        F.coalesce("_b.e_cat", "category").alias("category"), "merchant_name", "account",
+        share.cast("decimal(18,2)").alias("amount"), F.col("_b.e_id").alias("group_shared_id"))
+
+
+def group_share_totals(rows: DataFrame, shared: DataFrame,
+                       p: ReconcileParams = RECONCILE) -> DataFrame:
+    """Each distinct row with ``_matches``, its number of group expenses, and ``_shares``,
+    the sum of the owner's shares of them."""
+    pairs = _share_pairs(rows, shared, p)
+    return pairs.groupBy(*rows.columns).agg(F.count("e_id").alias("_matches"),
+                                            F.sum("e_share").alias("_shares"))
 
 
 # ----------------------------------------------------- follow-up reports
@@ -319,22 +336,15 @@ def unmatched_repayments(bank: DataFrame, shared: DataFrame,
     ).select(F.col("r_owner").alias("owner_id"), F.col("r_id").alias("id"),
              F.col("r_date").alias("date"), F.col("r_net").alias("net_balance")).distinct()
     kept = drop_settlements(bank, shared, p)
-    in_peer = (kept.where(_peer(p) & (F.col("amount") < 0))
-               .select(F.col("owner_id").alias("b_owner"), F.col("date").alias("b_date"),
-                       F.col("amount").alias("b_amount")))
-    ilo, ihi = p.inflow_lag
-    got_hit = band_join(
-        in_peer, got.select(F.col("owner_id").alias("r_owner"), F.col("id").alias("r_id"),
-                            F.col("date").alias("r_date"), F.col("net_balance").alias("r_net")),
-        on=[("b_owner", "r_owner")],
-        bands=[Band("b_date", "r_date", ilo, ihi, "date"),
-               Band("b_amount", "r_net", -p.inflow_tolerance, p.inflow_tolerance, "money")]
-    ).select(F.col("r_owner").alias("owner_id"), F.col("r_id").alias("id"),
-             F.col("r_date").alias("date"), F.col("r_net").alias("net_balance")).distinct()
-    hit = made_hit.unionByName(got_hit)
-    keys = ["owner_id", "id", "date", "net_balance"]
-    open_made = made.join(hit, keys, "left_anti")
-    open_got = got.join(hit, keys, "left_anti")
+    arrived = kept.where(_is_inflow(p)).select(
+        "owner_id", "date", F.col("amount").alias("value"), "id")
+    wanted = got.select("owner_id", "date", F.col("net_balance").alias("amount")).distinct()
+    lo, hi = p.inflow_lag
+    # Here the bank row is the later one, so the days count the other way.
+    got_hit = nearest_in_days(wanted, arrived, (-hi, -lo), p.inflow_tolerance)
+    open_made = made.join(made_hit, ["owner_id", "id", "date", "net_balance"], "left_anti")
+    open_got = got.join(got_hit.withColumnRenamed("amount", "net_balance"),
+                        ["owner_id", "date", "net_balance"], "left_anti")
     return expand_copies(open_made.unionByName(open_got)).select(
         "owner_id", "id", "date", "net_balance", "description")
 

@@ -7,10 +7,9 @@ which beats the provider's finance codes, which beat the provider's category
 path.  Specificity inside a field does not break ties, and values compare as
 exact text.
 
-The rule set is configuration, not data: it is reduced to one row per
-(source, field, value) and, when its size is under a checked bound, broadcast
-to every task, so categorising a fact table is a chain of hash lookups with
-no shuffle.  Beyond the bound the same lookups run as shuffle joins.
+The rule set is reduced to one row per (source, field, value).  While it is
+small, adaptive execution sends it to every task, and categorising a fact
+table is a chain of hash lookups without a shuffle.
 """
 
 from __future__ import annotations
@@ -18,8 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pursefit.config import LIMITS
-
 # Field ranks of bank rules (lower wins) and the family each field reports in.
 BANK_FIELD_RANKS = {
     "transaction_id": 1,
@@ -72,21 +69,11 @@ def category_rule_table(rules: DataFrame) -> DataFrame:
                     "listed_in"))
 
 
-def _lookup(table: DataFrame, broadcast_ok: bool) -> DataFrame:
-    return F.broadcast(table) if broadcast_ok else table
-
-
-def _fits(table: DataFrame) -> bool:
-    """Whether a reduced rule table is small enough to broadcast."""
-    return table.count() <= LIMITS.broadcast_rules
-
-
-def bank_rule_lookups(rules: DataFrame) -> tuple[DataFrame, bool]:
-    """Reduced bank rules and whether they may be broadcast."""
-    table = (category_rule_table(rules)
-             .where((F.col("source") == "bank") & F.col("field_rank").isNotNull())
-             .select("field", "value", "category", "category_rank", "field_rank"))
-    return table, _fits(table)
+def bank_rule_lookups(rules: DataFrame) -> DataFrame:
+    """Reduced bank rules."""
+    return (category_rule_table(rules)
+            .where((F.col("source") == "bank") & F.col("field_rank").isNotNull())
+            .select("field", "value", "category", "category_rank", "field_rank"))
 
 
 def _probe_columns(element: str) -> dict[str, Column]:
@@ -114,7 +101,7 @@ def categorize_elements(df: DataFrame, element: str, rules: DataFrame,
     non-null struct wins.  Rows are never multiplied, since the reduced
     table holds one row per (field, value).
     """
-    table, small = bank_rule_lookups(rules)
+    table = bank_rule_lookups(rules)
     probes = _probe_columns(element)
     hits = []
     for i, (field, probe) in enumerate(probes.items()):
@@ -125,7 +112,7 @@ def categorize_elements(df: DataFrame, element: str, rules: DataFrame,
                                    F.lit(FIELD_GROUPS[field]).alias("field_group"))
                           .alias(hit)))
         df = (df.withColumn(f"_rp{i}", probe)
-              .join(_lookup(lookup, small), F.col(f"_rp{i}") == F.col(key), "left")
+              .join(lookup, F.col(f"_rp{i}") == F.col(key), "left")
               .drop(key, f"_rp{i}"))
         hits.append(F.col(hit))
     win = F.least(*hits)
@@ -150,7 +137,6 @@ def categorize_labels(df: DataFrame, label: Column, rules: DataFrame,
     label is null or unmapped; never the text ``None``)."""
     lookup = shared_label_lookup(rules).select(
         F.col("label").alias("_lbl"), F.col("category").alias("_lcat"))
-    small = _fits(lookup)
     df = df.withColumn("_lprobe", label)
-    joined = df.join(_lookup(lookup, small), F.col("_lprobe") == F.col("_lbl"), "left")
+    joined = df.join(lookup, F.col("_lprobe") == F.col("_lbl"), "left")
     return joined.drop("_lprobe", "_lbl").withColumnRenamed("_lcat", out)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -65,12 +65,6 @@ def all_vitals(heart: DataFrame, sleep: DataFrame, metrics: DataFrame) -> DataFr
     return hr.unionByName(sl).unionByName(body)
 
 
-def vitals_from_payloads(spark: SparkSession, base: str) -> DataFrame:
-    return all_vitals(heart_rows(read_table(spark, base, "heart_payloads")),
-                      sleep_rows(read_table(spark, base, "sleep_payloads")),
-                      metric_rows(read_table(spark, base, "metric_payloads")))
-
-
 def landed_readings(spark: SparkSession, base: str) -> DataFrame:
     """Readings of every landed payload element, identical landings not yet
     collapsed.  Enough wherever copies cannot change the answer (latest
@@ -80,16 +74,23 @@ def landed_readings(spark: SparkSession, base: str) -> DataFrame:
                       normalize_metric_series(read_table(spark, base, "metric_payloads")))
 
 
+def window_dates(window: ReviewWindow) -> Column:
+    return F.col("date").between(F.lit(window.start), F.lit(window.as_of))
+
+
 def in_window(df: DataFrame, window: ReviewWindow) -> DataFrame:
-    return (df.where(F.col("date").between(F.lit(window.start), F.lit(window.as_of)))
-            .select("owner_id", "date", "type", "value"))
+    return df.where(window_dates(window)).select("owner_id", "date", "type", "value")
 
 
 def vitals(spark: SparkSession, base: str, window: ReviewWindow = WINDOW) -> DataFrame:
     """Readings of the trailing window from the stored (content-id keyed)
     rows: an entry landed twice counts once, a changed re-fetch again.
-    Null values and same-day repeats are kept."""
-    return in_window(vitals_from_payloads(spark, base), window)
+    Null values and same-day repeats are kept.  Only rows of the window are
+    keyed and compared."""
+    dates = window_dates(window)
+    return all_vitals(heart_rows(read_table(spark, base, "heart_payloads"), dates),
+                      sleep_rows(read_table(spark, base, "sleep_payloads"), dates),
+                      metric_rows(read_table(spark, base, "metric_payloads"), dates))
 
 
 def pivot_vitals(long: DataFrame) -> DataFrame:

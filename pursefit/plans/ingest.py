@@ -11,8 +11,10 @@ a changed one becomes a new row.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pursefit import schemas
@@ -35,52 +37,97 @@ METRIC_CONTENT = ["owner_id", "date", "value"]
 
 
 # --------------------------------------------------------- keyed sources
-def bank_increment(pages: DataFrame, rules: DataFrame, stored: DataFrame) -> DataFrame:
-    """Bank rows to append: valid landed elements, first landing per
-    (owner, id), keys not yet stored."""
-    rows, _ = B.split_valid(B.normalize_bank_transactions(pages, rules))
-    first = first_per_key(rows, ["owner_id", "id"], ["landed_seq", "position"])
-    new = new_keys_only(first, stored, ["owner_id", "id"])
-    return conform_columns(new, schemas.BANK_COLUMNS, schemas.BANK_TXNS)
+@dataclass(frozen=True)
+class Source:
+    """How landed payloads of one source become rows of its stored table.
 
+    ``first`` gives the first landing per key, ``finish`` the stored columns.
+    Work that only stored rows need, such as categorising, is in ``finish``,
+    which runs after known keys are dropped.
+    """
 
-def shared_increment(payloads: DataFrame, groups: DataFrame, rules: DataFrame,
-                     stored: DataFrame) -> DataFrame:
-    rows = S.normalize_shared_expenses(payloads, groups, rules)
-    first = first_per_key(rows, ["owner_id", "id"], ["landed_seq"])
-    new = new_keys_only(first, stored, ["owner_id", "id"])
-    return conform_columns(new, schemas.SHARED_COLUMNS, schemas.SHARED_EXPENSES)
+    keys: list[str]
+    first: Callable[[DataFrame], DataFrame]
+    finish: Callable[[DataFrame], DataFrame] = field(default=lambda rows: rows)
 
+    def increment(self, landed: DataFrame, stored: DataFrame) -> DataFrame:
+        """Rows to append: first landings whose key is not stored yet."""
+        return self.finish(new_keys_only(self.first(landed), stored, self.keys))
 
-def activity_increment(payloads: DataFrame, stored: DataFrame) -> DataFrame:
-    rows = normalize_activities(payloads)
-    first = first_per_key(rows, ["owner_id", "id"], ["landed_seq"])
-    new = new_keys_only(first, stored, ["owner_id", "id"])
-    return conform_columns(new, schemas.ACTIVITY_COLUMNS, schemas.ACTIVITIES)
+
+def bank_source(rules: DataFrame, storable_only: bool = False) -> Source:
+    """Landed bank elements, keyed by owner and transaction id.
+
+    With ``storable_only`` elements that fail a check are passed over, so a
+    later sound copy of the same transaction is taken instead.
+    """
+    def first(pages: DataFrame) -> DataFrame:
+        elements = B.explode_elements(pages)
+        if storable_only:
+            elements = elements.where(B.is_storable())
+        return first_per_key(elements.withColumn("id", F.col("t.transaction_id")),
+                             ["owner_id", "id"], ["landed_seq", "position"])
+
+    return Source(["owner_id", "id"], first, lambda rows: conform_columns(
+        B.typed_elements(rows.drop("id"), rules), schemas.BANK_COLUMNS, schemas.BANK_TXNS))
+
+
+def shared_source(groups: DataFrame, rules: DataFrame) -> Source:
+    """Live landed expenses, keyed by owner and expense id."""
+    return Source(
+        ["owner_id", "id"],
+        lambda payloads: first_per_key(S.live_expenses(payloads), ["owner_id", "id"],
+                                       ["landed_seq"]),
+        lambda rows: conform_columns(S.normalize_shared_expenses(rows, groups, rules),
+                                     schemas.SHARED_COLUMNS, schemas.SHARED_EXPENSES))
+
+
+def activity_source() -> Source:
+    return Source(
+        ["owner_id", "id"],
+        lambda payloads: first_per_key(payloads, ["owner_id", "id"], ["landed_seq"]),
+        lambda rows: conform_columns(normalize_activities(rows), schemas.ACTIVITY_COLUMNS,
+                                     schemas.ACTIVITIES))
 
 
 # ------------------------------------------------------- content-id loads
-def heart_rows(payloads: DataFrame) -> DataFrame:
-    """Daily heart rows keyed by content id, identical landings collapsed."""
-    rows = normalize_heart_zones(payloads)
+def _dated(rows: DataFrame, dates: Column | None) -> DataFrame:
+    return rows if dates is None else rows.where(dates)
+
+
+def heart_rows(payloads: DataFrame, dates: Column | None = None) -> DataFrame:
+    """Daily heart rows keyed by content id, identical landings collapsed.
+
+    ``dates`` limits the rows before they are keyed; the date is part of the
+    content, so the rest get the same ids and collapse alike.
+    """
+    rows = _dated(normalize_heart_zones(payloads), dates)
     rows = rows.withColumn("id", content_id_of(rows, HEART_CONTENT))
     return rows.select(*[f.name for f in schemas.HEARTS.fields]).dropDuplicates(["owner_id", "id"])
 
 
-def sleep_rows(payloads: DataFrame) -> DataFrame:
-    rows = normalize_sleep(payloads)
+def sleep_rows(payloads: DataFrame, dates: Column | None = None) -> DataFrame:
+    rows = _dated(normalize_sleep(payloads), dates)
     rows = rows.withColumn("id", content_id_of(rows, SLEEP_CONTENT))
     return rows.select(*[f.name for f in schemas.SLEEPS.fields]).dropDuplicates(["owner_id", "id"])
 
 
-def metric_rows(payloads: DataFrame) -> DataFrame:
+def metric_rows(payloads: DataFrame, dates: Column | None = None) -> DataFrame:
     """Body-metric rows keyed by content id, separately per metric."""
-    rows = normalize_metric_series(payloads).where(F.col("metric").isNotNull())
+    rows = _dated(normalize_metric_series(payloads), dates).where(F.col("metric").isNotNull())
     rows = rows.withColumn("id", content_id_of(rows, METRIC_CONTENT))
     return (rows.select(*[f.name for f in schemas.BODY_METRICS.fields])
             .dropDuplicates(["owner_id", "metric", "id"]))
 
 
+# Landed wearable tables, their stored schema, and how rows get there.
+WEARABLES = {
+    "heart_payloads": (schemas.HEARTS, Source(["owner_id", "id"], heart_rows)),
+    "sleep_payloads": (schemas.SLEEPS, Source(["owner_id", "id"], sleep_rows)),
+    "metric_payloads": (schemas.BODY_METRICS, Source(["owner_id", "metric", "id"], metric_rows)),
+}
+
+
 def sleep_content_ids(payloads: DataFrame) -> DataFrame:
     """Content id of every landed sleep log."""
     rows = normalize_sleep(payloads)
@@ -169,21 +216,20 @@ def backfill_windows(heart: DataFrame, sleep: DataFrame, metrics: DataFrame,
 # ------------------------------------------------------------------ jobs
 def ingest_bank_pages(spark: SparkSession, base: str) -> DataFrame:
     """New bank rows to append from the landed pages."""
-    return bank_increment(read_table(spark, base, "bank_pages"),
-                          read_table(spark, base, "category_rules"),
-                          read_table(spark, base, "bank_txns"))
+    return bank_source(read_table(spark, base, "category_rules")).increment(
+        read_table(spark, base, "bank_pages"), read_table(spark, base, "bank_txns"))
 
 
 def ingest_shared_expenses(spark: SparkSession, base: str) -> DataFrame:
-    return shared_increment(read_table(spark, base, "expense_payloads"),
-                            read_table(spark, base, "expense_groups"),
-                            read_table(spark, base, "category_rules"),
+    source = shared_source(read_table(spark, base, "expense_groups"),
+                           read_table(spark, base, "category_rules"))
+    return source.increment(read_table(spark, base, "expense_payloads"),
                             read_table(spark, base, "shared_expenses"))
 
 
 def ingest_activities(spark: SparkSession, base: str) -> DataFrame:
-    return activity_increment(read_table(spark, base, "activity_payloads"),
-                              read_table(spark, base, "activities"))
+    return activity_source().increment(read_table(spark, base, "activity_payloads"),
+                                       read_table(spark, base, "activities"))
 
 
 def ingest_heart_rates(spark: SparkSession, base: str) -> DataFrame:

@@ -49,16 +49,14 @@ SELECT DISTINCT owner_id, metric, {METRIC_ID} AS id, date, value
 FROM ms WHERE metric IS NOT NULL"""
 
 _BANK_NEW = "WITH " + BANK_ELEMENTS + "," + BANK_RULES + """,
-valid AS (
+landed AS (
   SELECT owner_id, t.transaction_id AS id, t.name AS name,
          CAST(try_strptime(t.date, '%Y-%m-%d') AS DATE) AS date, category,
          t.merchant_name AS merchant_name, account, t.amount AS amount, landed_seq, position
   FROM cat
-  WHERE t.transaction_id IS NOT NULL AND t.transaction_id <> ''
-    AND try_strptime(t.date, '%Y-%m-%d') IS NOT NULL AND t.amount IS NOT NULL
 ),
 firsts AS (
-  SELECT * FROM valid
+  SELECT * FROM landed
   QUALIFY row_number() OVER (PARTITION BY owner_id, id ORDER BY landed_seq, position) = 1
 ),
 new_rows AS (

@@ -14,11 +14,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pursefit.config import RECONCILE, WINDOW, ReconcileParams, ReviewWindow
-from pursefit.functions.dates import period_start
+from pursefit.functions.dates import calendar_dimension, period_start
 from pursefit.operators import reconcile as R
 from pursefit.sources.tables import read_table
 
@@ -53,11 +53,6 @@ def exclude_names(rows: DataFrame, p: ReconcileParams = RECONCILE) -> DataFrame:
     return rows.where(~_excluded(p))
 
 
-def exclude_flag(rows: DataFrame, p: ReconcileParams = RECONCILE) -> DataFrame:
-    """Add ``_keep``: false for rows :func:`exclude_names` would drop."""
-    return rows.withColumn("_keep", ~_excluded(p))
-
-
 def is_variable(p: ReconcileParams = RECONCILE) -> Column:
     """False for fixed categories, true for any other, null included."""
     return ~F.coalesce(F.col("category").isin(*p.fixed_categories), F.lit(False))
@@ -98,7 +93,7 @@ def ledger_stages(bank: DataFrame, shared: DataFrame, start: dt.date, end: dt.da
     stages["input"] = rows.select(*R.BANK_COLS)
     dropped = R.drop_settlements(rows, shared, p, settle_bank=bank).select(*R.BANK_COLS)
     stages["settlements_dropped"] = dropped
-    netted = R.net_inflows(dropped, near, p).drop("matched_shared_id")
+    netted = R.net_inflows(dropped, near, p, inflows_of=rows).drop("matched_shared_id")
     stages["inflows_netted"] = netted
     grouped = R.apply_group_shares(netted, near, p).drop("group_shared_id")
     stages["group_shares"] = grouped
@@ -169,81 +164,72 @@ def settle_one_to_one(spark: SparkSession, base: str,
 
 def audit_parts(bank: DataFrame, shared: DataFrame, start: dt.date, end: dt.date,
                 p: ReconcileParams = RECONCILE) -> DataFrame:
-    """Per owner and stage, the row count and amount total of the untrimmed
-    ledger stages, computed with one pass of the matching chain.
+    """Per bank owner and stage, the row count and amount total of the untrimmed
+    ledger stages, from one pass of the matching chain.
 
-    Stage figures are sums of contributions: the whole bank table (stages
-    1 to 3), minus rows with settled ids (2 and 3), plus the amount changes of
-    netted inflows (3), and the group-share output and appended shares split
-    by whether a row is excluded by name or dated outside the window (4 to 7).
+    Every distinct bank row keeps what each step makes of it side by side:
+    whether its id is settled, its netted amount, and how many group expenses
+    it matches and their shares.  One sum per owner then gives all stages.
     """
-    def contrib(df: DataFrame, stages: Column, n: Column, total: Column) -> DataFrame:
-        return df.select("owner_id", F.explode(stages).alias("stage"),
-                         n.cast("long").alias("rows"), total.cast("decimal(20,2)").alias("total"))
-
-    def tag(*names: str) -> Column:
-        return F.array(*[F.lit(x) for x in names])
-
-    whole = bank.groupBy("owner_id").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("t"))
-    settled = R.match_settlements(bank, shared, p).select("owner_id", F.col("bank_id").alias("id"))
-    kept = R.drop_ids(bank, settled)
-    dropped = bank.join(settled.distinct(), ["owner_id", "id"], "left_semi")
-    gone = dropped.groupBy("owner_id").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("t"))
-    netted = R.net_inflows(kept, shared, p).drop("matched_shared_id")
-    changes = R.inflow_changes(kept, shared, p)
-    grouped = R.apply_group_shares(netted, shared, p)
-    appended = shares_paid_by_others(shared, start, end, p)
-
-    def flagged(df: DataFrame) -> DataFrame:
-        excluded = ~F.col("_keep")
-        return (exclude_flag(df, p).withColumn("_in", _in_window(start, end))
-                .groupBy("owner_id", "_keep", "_in")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("t"))
-                .withColumn("_stages", F.when(excluded, tag("all"))
-                            .when(~F.col("_in"), tag("all", "kept"))
-                            .otherwise(tag("all", "kept", "windowed"))))
-
-    g, a = flagged(grouped), flagged(appended)
-    parts = [
-        contrib(whole, tag("input", "settlements_dropped", "inflows_netted"),
-                F.col("n"), F.col("t")),
-        contrib(gone, tag("settlements_dropped", "inflows_netted"), -F.col("n"), -F.col("t")),
-        contrib(changes, tag("inflows_netted"), F.lit(0), F.col("change")),
-        contrib(g, F.transform("_stages", lambda x: F.when(x == "all", "group_shares")
-                               .when(x == "kept", "names_excluded").otherwise("windowed")),
-                F.col("n"), F.col("t")),
-        contrib(g.where(F.array_contains("_stages", "all")), tag("shares_appended"),
-                F.col("n"), F.col("t")),
-        contrib(a, F.transform("_stages", lambda x: F.when(x == "all", "shares_appended")
-                               .when(x == "kept", "names_excluded").otherwise("windowed")),
-                F.col("n"), F.col("t")),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.groupBy("owner_id", "stage").agg(F.sum("rows").alias("rows"),
-                                                F.sum("total").alias("total"))
+    settled = (R.match_settlements(bank, shared, p)
+               .select("owner_id", F.col("bank_id").alias("id")).distinct()
+               .withColumn("_settled", F.lit(True)))
+    rows = R.collapse_copies(bank.select(*R.BANK_COLS)).withColumn("_input", F.col("amount"))
+    netted = R.net_inflows(rows.join(settled, ["owner_id", "id"], "left"), shared, p,
+                           inflows_of=bank)
+    shares = R.group_share_totals(netted, shared, p)
+    kept, here = ~_excluded(p), _in_window(start, end)
+    alive = F.col("_settled").isNull()
+    n = F.col("_copies")
+    after = F.greatest(F.col("_matches"), F.lit(1)) * n
+    total = F.when(F.col("_matches") > 0, F.col("_shares")).otherwise(F.col("amount")) * n
+
+    def sums(df: DataFrame, figures: dict[str, tuple[Column, Column, Column]],
+             prefix: str) -> DataFrame:
+        return df.groupBy("owner_id").agg(*[
+            F.struct(F.coalesce(F.sum(F.when(which, count)), F.lit(0)).alias("rows"),
+                     F.coalesce(F.sum(F.when(which, value)), F.lit(0))
+                     .cast("decimal(20,2)").alias("total")).alias(f"{prefix}{stage}")
+            for stage, (which, count, value) in figures.items()])
+
+    of_bank = sums(shares, {
+        "input": (F.lit(True), n, F.col("_input") * n),
+        "settlements_dropped": (alive, n, F.col("_input") * n),
+        "inflows_netted": (alive, n, F.col("amount") * n),
+        "group_shares": (alive, after, total),
+        "shares_appended": (alive, after, total),
+        "names_excluded": (alive & kept, after, total),
+        "windowed": (alive & kept & here, after, total)}, "")
+    one = F.lit(1)
+    appended = sums(shares_paid_by_others(shared, start, end, p), {
+        "shares_appended": (F.lit(True), one, F.col("amount")),
+        "names_excluded": (kept, one, F.col("amount")),
+        "windowed": (kept & here, one, F.col("amount"))}, "more_")
+
+    def figure(stage: str, field: str) -> Column:
+        own = F.col(f"{stage}.{field}")
+        more = f"more_{stage}"
+        return own + F.coalesce(F.col(f"{more}.{field}"), F.lit(0)) \
+            if more in appended.columns else own
+
+    return of_bank.join(appended, "owner_id", "left").select("owner_id", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("stage_order"), F.lit(stage).alias("stage"),
+                 figure(stage, "rows").cast("long").alias("rows"),
+                 figure(stage, "total").cast("decimal(20,2)").alias("total"))
+        for i, stage in enumerate(STAGES, 1)])))
 
 
 def reconciliation_audit(spark: SparkSession, base: str, window: ReviewWindow = WINDOW,
                          p: ReconcileParams = RECONCILE) -> DataFrame:
     """Rows and amount total per owner after each ledger stage, untrimmed,
     with changes from the previous stage."""
-    from pyspark.sql.window import Window
     bank, shared = _inputs(spark, base)
-    parts = audit_parts(bank, shared, window.start, window.as_of, p)
-    owners = bank.select("owner_id").distinct()
-    grid = owners.select("owner_id", F.posexplode(F.array(*[F.lit(s) for s in STAGES]))
-                         .alias("_pos", "stage"))
     w = Window.partitionBy("owner_id").orderBy("stage_order")
-    out = (grid.join(parts, ["owner_id", "stage"], "left")
-           .select("owner_id", "stage", (F.col("_pos") + 1).cast("int").alias("stage_order"),
-                   F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-                   F.coalesce("total", F.lit(0)).cast("decimal(18,2)").alias("total")))
-    return out.select(
-        "*",
+    total = F.col("total").cast("decimal(18,2)")
+    return audit_parts(bank, shared, window.start, window.as_of, p).select(
+        "owner_id", "stage", "stage_order", "rows", total.alias("total"),
         (F.col("rows") - F.lag("rows").over(w)).alias("rows_delta"),
-        (F.col("total") - F.lag("total").over(w)).cast("decimal(18,2)").alias("total_delta"))
+        (total - F.lag(total).over(w)).cast("decimal(18,2)").alias("total_delta"))
 
 
 # ------------------------------------------------- reports over the ledger
@@ -288,7 +274,6 @@ def recent_transactions(spark: SparkSession, base: str, window: ReviewWindow = W
     A per-owner top-k: Spark plans it as a window group limit, which keeps at
     most ``n`` rows per owner on each task before the shuffle.
     """
-    from pyspark.sql.window import Window
     led = ledger(spark, base, window)
     # Name, account and merchant only settle rows that tie on every listed key.
     order = [F.col("date").desc(), F.col("id").asc_nulls_first(),
@@ -320,17 +305,18 @@ def daily_spend_calendar(spark: SparkSession, base: str, window: ReviewWindow =
     """Every day of the review window for every ledger owner, with that day's
     ledger spend and variable spend (0 on days without rows), for charts
     that need a dense daily axis."""
-    from pursefit.functions.dates import calendar_dimension
     bank, shared = _inputs(spark, base)
     led = build_ledger(bank, shared, window.start, window.as_of, p)
     daily = led.groupBy("owner_id", "date").agg(
         F.sum("amount").alias("spend"),
         F.sum(F.when(F.col("is_variable"), F.col("amount"))).alias("variable_spend"))
-    owners = led.select("owner_id").distinct().select(
-        "owner_id", F.lit(window.start).alias("start"), F.lit(window.as_of).alias("end"))
-    days = calendar_dimension(owners)
-    return (days.join(daily, ["owner_id", "date"], "left")
-            .select("owner_id", "date", "week", "month", "quarter",
-                    F.coalesce("spend", F.lit(0)).cast("decimal(18,2)").alias("spend"),
-                    F.coalesce("variable_spend", F.lit(0)).cast("decimal(18,2)")
-                    .alias("variable_spend")))
+    # An owner has a row for each day of the window at most, so the days fit a map.
+    by_owner = daily.groupBy("owner_id").agg(F.map_from_entries(F.collect_list(
+        F.struct("date", F.struct("spend", "variable_spend")))).alias("sums"))
+    days = calendar_dimension(by_owner.withColumns(
+        {"start": F.lit(window.start), "end": F.lit(window.as_of)}))
+    day = F.try_element_at("sums", F.col("date"))
+    return days.select(
+        "owner_id", "date", "week", "month", "quarter",
+        *[F.coalesce(day[c], F.lit(0)).cast("decimal(18,2)").alias(c)
+          for c in ("spend", "variable_spend")])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pursefit.functions.dates import iso_date
+from pursefit.operators.merge import first_per_key
 from pursefit.operators.rules import categorize_elements
 from pursefit.sources.tables import read_table
 
@@ -36,14 +37,14 @@ def categorize_transactions(pages: DataFrame, rules: DataFrame) -> DataFrame:
                       "category")
 
 
-def normalize_bank_transactions(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """Typed, categorised rows of every landed element, without dedup.
+def typed_elements(elements: DataFrame, rules: DataFrame) -> DataFrame:
+    """Typed, categorised rows of exploded elements.
 
     ``date`` is the ``yyyy-MM-dd`` text as a date (null when it does not
     parse); the provider's own category path and codes are replaced by the
     rule category.
     """
-    el = categorize_elements(explode_elements(pages), ELEMENT, rules)
+    el = categorize_elements(elements, ELEMENT, rules)
     t = F.col(ELEMENT)
     return el.select(
         "landed_seq", "position", "owner_id",
@@ -53,6 +54,11 @@ def normalize_bank_transactions(pages: DataFrame, rules: DataFrame) -> DataFrame
         t["amount"].cast("decimal(18,2)").alias("amount"))
 
 
+def normalize_bank_transactions(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Typed, categorised rows of every landed element, without dedup."""
+    return typed_elements(explode_elements(pages), rules)
+
+
 def violation_reasons() -> F.Column:
     """Array of the checks an element ``t`` fails."""
     t = F.col(ELEMENT)
@@ -72,11 +78,9 @@ def bank_page_violations(pages: DataFrame) -> DataFrame:
                      F.explode(violation_reasons()).alias("reason"))
 
 
-def split_valid(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Normalised rows that can be stored, and those to quarantine."""
-    bad = (F.col("id").isNull() | (F.col("id") == "") | F.col("date").isNull()
-           | F.col("amount").isNull())
-    return rows.where(~bad), rows.where(bad)
+def is_storable() -> F.Column:
+    """Whether an element ``t`` passes every check."""
+    return F.size(violation_reasons()) == 0
 
 
 def page_completeness(pages: DataFrame) -> DataFrame:
@@ -135,7 +139,6 @@ def recategorized_transactions(spark: SparkSession, base: str) -> DataFrame:
     The rule category of a stored (owner, id) comes from its first landed
     element (least landed_seq, then position).
     """
-    from pursefit.operators.merge import first_per_key
     cats = categorize_elements(explode_elements(_pages(spark, base)), ELEMENT,
                                _rules(spark, base))
     first = first_per_key(

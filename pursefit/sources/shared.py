@@ -22,6 +22,11 @@ def latest_groups(groups: DataFrame) -> DataFrame:
                         ["owner_id", "id"], ["landed_seq"]).drop("landed_seq")
 
 
+def live_expenses(payloads: DataFrame) -> DataFrame:
+    """Landed expenses that are not soft-deleted."""
+    return payloads.where(F.col("deleted_at").isNull())
+
+
 def normalize_shared_expenses(payloads: DataFrame, groups: DataFrame,
                               rules: DataFrame) -> DataFrame:
     """One typed row per live (not soft-deleted) landed expense.
@@ -32,7 +37,7 @@ def normalize_shared_expenses(payloads: DataFrame, groups: DataFrame,
     the group's latest landing, and both group columns are null when the
     expense has no group or the group is unknown.
     """
-    live = payloads.where(F.col("deleted_at").isNull())
+    live = live_expenses(payloads)
     own = F.get(F.filter("users", lambda u: u["id"] == F.col("owner_id")), 0)
     rows = live.select(
         "landed_seq", "owner_id", "id", local_date("date").alias("date"),
@@ -61,7 +66,7 @@ def categorize_shared_labels(payloads: DataFrame, rules: DataFrame) -> DataFrame
     labels = (payloads.select(F.col("category.name").alias("label"))
               .where(F.col("label").isNotNull()).distinct())
     lookup = shared_label_lookup(rules).withColumnRenamed("label", "_l")
-    return (labels.join(F.broadcast(lookup), labels["label"] == lookup["_l"], "left")
+    return (labels.join(lookup, labels["label"] == lookup["_l"], "left")
             .select("label", "category"))
 
 

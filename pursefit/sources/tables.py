@@ -45,12 +45,6 @@ def read_table(spark: SparkSession, base: str, name: str,
     return reader.parquet(table_path(base, name))
 
 
-def read_paths(spark: SparkSession, paths: Sequence[str],
-               schema: StructType) -> DataFrame:
-    """One scan over several Parquet locations (a stored table and its appends)."""
-    return spark.read.schema(schema).parquet(*paths)
-
-
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Scan a headed CSV written by :func:`write_csv`, typed by ``schema``.
 
@@ -99,9 +93,10 @@ def json_text_columns(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a headed CSV table with arrays as JSON text."""
-    json_text_columns(df).write.mode(mode).options(**CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, file_rows: int = 0) -> None:
+    """Write a headed CSV table with arrays as JSON text, ``file_rows`` a file (0: no limit)."""
+    (json_text_columns(df).write.mode("overwrite").options(**CSV_OPTIONS)
+     .option("maxRecordsPerFile", file_rows).csv(path))
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",

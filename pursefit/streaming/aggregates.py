@@ -56,7 +56,7 @@ def readings(heart: DataFrame, sleep: DataFrame, metrics: DataFrame) -> DataFram
 
 
 def stream_latest_vitals(spark: SparkSession, base: str, work: str | None = None,
-                         files_per_batch: int | None = 1) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Latest reading per owner and vital type, kept by a streaming
     aggregation whose state lives in the checkpoint.  Each micro-batch
     writes the keys it updated to a change log; the current table is the
@@ -93,7 +93,7 @@ def daily_totals(elements: DataFrame) -> DataFrame:
 
 
 def stream_daily_spend(spark: SparkSession, base: str, work: str | None = None,
-                       files_per_batch: int | None = 1) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Daily money in and out per owner and account from landed bank pages.
 
     Each (owner, id) counts once, by its first landing: a batch keeps the
@@ -114,7 +114,7 @@ def stream_daily_spend(spark: SparkSession, base: str, work: str | None = None,
             F.col("t.amount").alias("amount"))
         first = first_per_key(el, ["owner_id", "id"], ["landed_seq", "position"])
         seen = read_batches(spark, counted_path, COUNTED, before=batch_id).drop(BATCH)
-        new = new_keys_only(first, seen, ["owner_id", "id"])
+        new = new_keys_only(first, seen, ["owner_id", "id"]).persist()
         write_batch(new.select("owner_id", "id"), counted_path, batch_id)
         delta = daily_totals(new.where(F.col("date").isNotNull()))
         # Totals as of the previous batch, for the days this batch touches.
@@ -125,6 +125,7 @@ def stream_daily_spend(spark: SparkSession, base: str, work: str | None = None,
                         F.sum("inflow").cast("decimal(18,2)").alias("inflow"),
                         F.sum("transactions").cast("long").alias("transactions")))
         write_batch(updated, changes, batch_id)
+        new.unpersist()
         if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
             compact(spark, changes, DAILY, keys, snaps)
 

@@ -3,19 +3,22 @@ wearable payloads into their stored tables."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import functools
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from pursefit import schemas
 from pursefit.operators.merge import new_keys_only
-from pursefit.plans import ingest as I
+from pursefit.plans.ingest import (
+    WEARABLES, Source, activity_source, bank_source, shared_source,
+)
 from pursefit.session import run_folder
-from pursefit.sources.tables import read_table, table_path
+from pursefit.sources.tables import read_table, table_path, write_parquet
 from pursefit.streaming.storage import (
-    BATCH, read_batches, stream_location, write_batch,
+    BATCH, read_batches, read_parquet_or_none, stream_location, write_batch,
 )
 
 
@@ -28,27 +31,52 @@ def landed_stream(spark: SparkSession, location: str, schema: StructType,
     return reader.parquet(stream_location(location))
 
 
+BUCKET = "key_bucket"
+BUCKETS = 64
+
+
 class AppendNew:
-    """Micro-batch function: append the rows of a batch whose key is not yet
-    in the stored table (the base table plus earlier batches' appends)."""
-
-    def __init__(self, spark: SparkSession, stored: DataFrame | None, out: str,
-                 schema: StructType, keys: Sequence[str],
-                 build: Callable[[DataFrame, DataFrame], DataFrame]):
-        self.spark, self.stored, self.out = spark, stored, out
-        self.schema, self.keys, self.build = schema, list(keys), build
-
-    def stored_as_of(self, batch_id: int) -> DataFrame:
-        earlier = read_batches(self.spark, self.out, self.schema, before=batch_id)
-        cols = [f.name for f in self.schema.fields]
-        earlier = earlier.select(*cols)
-        if self.stored is None:
-            return earlier
-        return self.stored.select(*cols).unionByName(earlier)
+    """Micro-batch function: append the rows of a batch whose key is not stored yet.
+
+    The keys of the stored table are written once, when the stream starts, in
+    folders by a hash of the key, and appended rows are kept in the same way.
+    A batch reads only the folders that its own keys fall in.
+    """
+
+    def __init__(self, spark: SparkSession, stored: DataFrame | None, work: str,
+                 schema: StructType, source: Source):
+        self.spark, self.source, self.schema = spark, source, schema
+        self.out, self.known = f"{work}/appended", f"{work}/stored-keys"
+        self.key_schema = StructType([schema[k] for k in source.keys])
+        if stored is not None and read_parquet_or_none(
+                spark, self.known, self.key_schema) is None:
+            write_parquet(self.bucketed(stored.select(*source.keys).distinct()),
+                          self.known, partition_by=[BUCKET])
+
+    def bucketed(self, rows: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(*self.source.keys), F.lit(BUCKETS)).cast("int")
+        return rows.withColumn(BUCKET, bucket)
+
+    def stored_keys(self, batch_id: int, buckets: list[int]) -> DataFrame:
+        """Keys in ``buckets`` of the table as it stood before this batch."""
+        here = F.col(BUCKET).isin(buckets)
+        keyed = StructType([*self.key_schema, StructField(BUCKET, IntegerType())])
+        rows = read_batches(self.spark, self.out, keyed, before=batch_id)
+        known = read_parquet_or_none(self.spark, self.known, keyed)
+        rows = rows.where(here).select(*self.source.keys)
+        return rows if known is None else rows.unionByName(
+            known.where(here).select(*self.source.keys))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.build(batch, self.stored_as_of(batch_id))
-        write_batch(rows.select(*[f.name for f in self.schema.fields]), self.out, batch_id)
+        first = self.bucketed(self.source.first(batch)).persist()
+        try:
+            buckets = [r[0] for r in first.select(BUCKET).distinct().collect()]
+            new = new_keys_only(first.drop(BUCKET), self.stored_keys(batch_id, buckets),
+                                self.source.keys)
+            rows = self.source.finish(new).select(*self.schema.names)
+            write_batch(self.bucketed(rows), self.out, batch_id, also_by=[BUCKET])
+        finally:
+            first.unpersist()
 
 
 def run_available(stream: DataFrame, fn, checkpoint: str) -> None:
@@ -60,16 +88,14 @@ def run_available(stream: DataFrame, fn, checkpoint: str) -> None:
 
 
 def _append_job(spark: SparkSession, base: str, landed: str, stored_name: str | None,
-                schema: StructType, keys, build, work: str | None,
+                schema: StructType, source: Source, work: str,
                 files_per_batch: int | None) -> DataFrame:
-    work = work or run_folder(spark, f"stream-{landed}")
     stored = read_table(spark, base, stored_name) if stored_name else None
-    out = f"{work}/appended"
-    fn = AppendNew(spark, stored, out, schema, keys, build)
+    fn = AppendNew(spark, stored, work, schema, source)
     stream = landed_stream(spark, table_path(base, landed), schemas.ALL_TABLES[landed],
                            files_per_batch)
     run_available(stream, fn, f"{work}/checkpoint")
-    return read_batches(spark, out, schema).drop(BATCH)
+    return read_batches(spark, fn.out, schema).drop(BATCH)
 
 
 def _schema_of(columns: Sequence[str], table: StructType) -> StructType:
@@ -83,66 +109,39 @@ ACTIVITY_OUT = _schema_of(schemas.ACTIVITY_COLUMNS, schemas.ACTIVITIES)
 
 
 def stream_ingest_bank(spark: SparkSession, base: str, work: str | None = None,
-                       files_per_batch: int | None = 1) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Append landed bank transactions the stored table does not hold, one
     micro-batch at a time; returns every row appended."""
-    rules = read_table(spark, base, "category_rules")
-
-    def build(batch: DataFrame, stored: DataFrame) -> DataFrame:
-        return I.bank_increment(batch, rules, stored)
     return _append_job(spark, base, "bank_pages", "bank_txns", BANK_OUT,
-                       ["owner_id", "id"], build, work, files_per_batch)
+                       bank_source(read_table(spark, base, "category_rules")),
+                       work or run_folder(spark, "stream-bank"), files_per_batch)
 
 
 def stream_ingest_shared_expenses(spark: SparkSession, base: str, work: str | None = None,
-                                  files_per_batch: int | None = 1) -> DataFrame:
-    rules = read_table(spark, base, "category_rules")
-    groups = read_table(spark, base, "expense_groups")
-
-    def build(batch: DataFrame, stored: DataFrame) -> DataFrame:
-        return I.shared_increment(batch, groups, rules, stored)
-    return _append_job(spark, base, "expense_payloads", "shared_expenses", SHARED_OUT,
-                       ["owner_id", "id"], build, work, files_per_batch)
+                                  files_per_batch: int | None = None) -> DataFrame:
+    source = shared_source(read_table(spark, base, "expense_groups"),
+                           read_table(spark, base, "category_rules"))
+    return _append_job(spark, base, "expense_payloads", "shared_expenses", SHARED_OUT, source,
+                       work or run_folder(spark, "stream-shared"), files_per_batch)
 
 
 def stream_ingest_activities(spark: SparkSession, base: str, work: str | None = None,
-                             files_per_batch: int | None = 1) -> DataFrame:
-    def build(batch: DataFrame, stored: DataFrame) -> DataFrame:
-        return I.activity_increment(batch, stored)
+                             files_per_batch: int | None = None) -> DataFrame:
     return _append_job(spark, base, "activity_payloads", "activities", ACTIVITY_OUT,
-                       ["owner_id", "id"], build, work, files_per_batch)
-
-
-WEARABLE_SOURCES = {
-    # landed table, stored table schema, keys, content-id row builder
-    "heart_payloads": (schemas.HEARTS, ["owner_id", "id"], I.heart_rows),
-    "sleep_payloads": (schemas.SLEEPS, ["owner_id", "id"], I.sleep_rows),
-    "metric_payloads": (schemas.BODY_METRICS, ["owner_id", "metric", "id"], I.metric_rows),
-}
+                       activity_source(), work or run_folder(spark, "stream-activities"),
+                       files_per_batch)
 
 
 def stream_ingest_wearables(spark: SparkSession, base: str, work: str | None = None,
-                            files_per_batch: int | None = 1) -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """Append wearable rows whose content id is not yet stored, one stored
     table per source (the stored tables start empty).  Returns one long
     table ``(owner_id, table_name, id, date)``."""
     work = work or run_folder(spark, "stream-wearables")
-    parts = []
-    for landed, (schema, keys, rows_of) in WEARABLE_SOURCES.items():
-        def build(batch: DataFrame, stored: DataFrame, rows_of=rows_of, keys=keys) -> DataFrame:
-            return new_keys_only(rows_of(batch), stored, keys)
-        out = f"{work}/{landed}/appended"
-        fn = AppendNew(spark, None, out, schema, keys, build)
-        stream = landed_stream(spark, table_path(base, landed), schemas.ALL_TABLES[landed],
-                               files_per_batch)
-        run_available(stream, fn, f"{work}/{landed}/checkpoint")
-        stored = read_batches(spark, out, schema)
-        if landed == "metric_payloads":
-            parts.append(stored.select("owner_id", F.col("metric").alias("table_name"), "id", "date"))
-        else:
-            name = "heart" if landed == "heart_payloads" else "sleep"
-            parts.append(stored.select("owner_id", F.lit(name).alias("table_name"), "id", "date"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    names = {"heart_payloads": F.lit("heart"), "sleep_payloads": F.lit("sleep"),
+             "metric_payloads": F.col("metric")}
+    parts = [_append_job(spark, base, landed, None, schema, source, f"{work}/{landed}",
+                         files_per_batch)
+             .select("owner_id", names[landed].alias("table_name"), "id", "date")
+             for landed, (schema, source) in WEARABLES.items()]
+    return functools.reduce(DataFrame.unionByName, parts)

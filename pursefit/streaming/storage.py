@@ -50,12 +50,12 @@ def read_batches(spark: SparkSession, path: str, schema: StructType,
     return df
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, also_by: Sequence[str] = ()) -> None:
     """Write one batch's rows to its own partition, replacing any earlier
-    attempt of the same batch."""
+    attempt of the same batch; ``also_by`` columns part it further."""
     (df.withColumn(BATCH, F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(path))
+     .partitionBy(BATCH, *also_by).parquet(path))
 
 
 def current_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from pursefit.plans import ledger
+from pursefit.plans import fitness, ledger
 from pursefit.sources import bank
 from tests.conftest import data_root
 
@@ -37,3 +37,34 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     plan = _plan(df)
     assert "GreaterThanOrEqual(date,2023-04-12)" in plan
     assert "ReadSchema: struct<id:string,name:string,date:date" in plan
+
+
+def _scans(df, table) -> int:
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    columns = {"bank_txns": "merchant_name", "shared_expenses": "net_balance"}[table]
+    return sum(line.count("Relation [") for line in plan.split("\n") if columns in line)
+
+
+def test_ledger_reads_each_table_a_few_times(spark):
+    df = ledger.ledger(spark, os.path.join(data_root(), "sf0.01"))
+    assert 0 < _scans(df, "bank_txns") <= 3
+    assert 0 < _scans(df, "shared_expenses") <= 4
+
+
+def test_audit_nets_inflows_once(spark):
+    df = ledger.reconciliation_audit(spark, os.path.join(data_root(), "sf0.01"))
+    assert 0 < _scans(df, "bank_txns") <= 3
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    # Looking for the nearest repayment is the only step that sorts by value in both directions.
+    assert plan.count("value#") and sum(
+        "Window [last(" in line and "DESC" in line for line in plan.split("\n")) == 1
+
+
+def test_vitals_window_is_applied_before_rows_are_keyed(spark):
+    plan = fitness.vitals(spark, os.path.join(data_root(), "sf0.01"))._jdf.queryExecution() \
+        .optimizedPlan().toString().split("\n")
+    keyed = [i for i, line in enumerate(plan) if "Aggregate" in line]
+    dated = [i for i, line in enumerate(plan) if "Filter" in line and "2023-04-12" in line]
+    # Plans are printed from the result down to the scans.
+    assert keyed and all(any(d > k for d in dated) for k in keyed)
+    assert min(dated) > min(keyed)

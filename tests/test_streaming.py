@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pursefit.operators.merge import first_per_key
 from pursefit.plans import ingest
@@ -47,22 +49,34 @@ def test_bank_stream_restart_equals_batch(spark, scratch):
     assert spark_rows(got, want.columns) == spark_rows(want)
 
 
-def test_shared_and_activity_streams_equal_batch(spark, scratch):
-    src, base, land = _stage(spark, scratch, "expense_payloads",
-                             ["shared_expenses", "expense_groups", "category_rules"], parts=3)
+@pytest.mark.parametrize(("landed", "stored", "stream", "batch"), [
+    ("expense_payloads", ["shared_expenses", "expense_groups", "category_rules"],
+     stream_ingest.stream_ingest_shared_expenses, ingest.ingest_shared_expenses),
+    ("activity_payloads", ["activities"],
+     stream_ingest.stream_ingest_activities, ingest.ingest_activities)])
+def test_shared_and_activity_streams_restart(spark, scratch, landed, stored, stream, batch):
+    src, base, land = _stage(spark, scratch, landed, stored, parts=3)
+    work = os.path.join(scratch, "work")
     for k in range(3):
         land(k)
-    got = stream_ingest.stream_ingest_shared_expenses(spark, base, work=os.path.join(scratch, "w1"))
-    want = ingest.ingest_shared_expenses(spark, src)
-    assert spark_rows(got, want.columns) == spark_rows(want)
-    got = stream_ingest.stream_ingest_activities(spark, src, work=os.path.join(scratch, "w2"))
-    want = ingest.ingest_activities(spark, src)
+        got = stream(spark, base, work=work)
+    want = batch(spark, src)
     assert spark_rows(got, want.columns) == spark_rows(want)
 
 
-def test_wearable_stream_equals_batch(spark, scratch):
-    src = os.path.join(data_root(), "sf0.01")
-    got = stream_ingest.stream_ingest_wearables(spark, src, work=os.path.join(scratch, "w"))
+def _wearable_parts(spark, scratch):
+    """A folder whose wearable tables land in two parts; returns it and the landing function."""
+    parts = [_stage(spark, scratch, name, [], parts=2) for name in (
+        "heart_payloads", "sleep_payloads", "metric_payloads")]
+    src, base, _ = parts[0]
+    return src, base, lambda k: [land(k) for _, _, land in parts]
+
+
+def test_wearable_stream_restart(spark, scratch):
+    src, base, land = _wearable_parts(spark, scratch)
+    for k in range(2):
+        land(k)
+        got = stream_ingest.stream_ingest_wearables(spark, base, work=os.path.join(scratch, "w"))
     heart = ingest.ingest_heart_rates(spark, src).select(
         "owner_id", F.lit("heart").alias("table_name"), "id", "date")
     sleep = ingest.ingest_sleeps(spark, src).select(
@@ -73,6 +87,21 @@ def test_wearable_stream_equals_batch(spark, scratch):
     assert spark_rows(got, want.columns) == spark_rows(want)
 
 
+def test_a_batch_reads_only_folders_its_keys_fall_in(spark, scratch):
+    stored = spark.range(500).select(F.lit(1).cast("long").alias("owner_id"), "id")
+    schema = StructType([StructField("owner_id", LongType()), StructField("id", LongType())])
+    job = stream_ingest.AppendNew(spark, stored, scratch, schema,
+                                  ingest.Source(["owner_id", "id"], lambda rows: rows))
+    keys = job.bucketed(stored.where("id = 7"))
+    bucket = keys.first()[stream_ingest.BUCKET]
+    files = job.stored_keys(0, [bucket]).inputFiles()
+    plan = job.stored_keys(0, [bucket])._jdf.queryExecution().executedPlan().toString()
+    assert files and "PartitionFilters: [isnotnull(key_bucket" in plan.replace("\n", "") or \
+        "PartitionFilters: [(key_bucket" in plan
+    job(stored.where("id < 3").unionByName(stored.select("owner_id", (F.col("id") + 500).alias("id"))), 0)
+    assert spark.read.parquet(job.out).count() == 500
+
+
 def test_daily_spend_stream_restart_counts_each_id_once(spark, scratch):
     src, base, land = _stage(spark, scratch, "bank_pages", [], parts=12)
     work = os.path.join(scratch, "work")
@@ -89,9 +118,11 @@ def test_daily_spend_stream_restart_counts_each_id_once(spark, scratch):
     assert spark_rows(got, want.columns) == spark_rows(want)
 
 
-def test_latest_vitals_stream_equals_batch(spark, scratch):
-    src = os.path.join(data_root(), "odd")
-    got = aggregates.stream_latest_vitals(spark, src, work=os.path.join(scratch, "w"))
+def test_latest_vitals_stream_restart(spark, scratch):
+    src, base, land = _wearable_parts(spark, scratch)
+    for k in range(2):
+        land(k)
+        got = aggregates.stream_latest_vitals(spark, base, work=os.path.join(scratch, "w"))
     readings = aggregates.readings(read_table(spark, src, "heart_payloads"),
                                    read_table(spark, src, "sleep_payloads"),
                                    read_table(spark, src, "metric_payloads"))
