@@ -21,14 +21,25 @@ def free_names(df: DataFrame, count: int) -> list[str]:
     return [f"{'_' * longest}{i}" for i in range(count)]
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder.
 
     Later steps that read it more than once neither repeat the work nor
-    depend on the executors that did it.
+    depend on the executors that did it.  The shuffle files behind it have
+    served then and go at once, not when the driver next collects garbage.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        # A frame takes the setting when it is made.
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def numbered(df: DataFrame, group: str, key: list[str], name: str,
