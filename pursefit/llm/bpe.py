@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pursefit.llm.tables import corpus_table
-from pursefit.llm.words import WordSplitter, spelled, vocabulary_path
+from pursefit.llm.words import Known, WordSplitter, spelled, vocabulary_path
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 CACHED_LETTERS = 64
 
 
@@ -113,15 +113,15 @@ class PrefixEncoder:
         return ids[::-1]
 
 
-class Codec(dict):
-    """Ids (little-endian bytes) and decoded text of each word, kept once met.
+class Codec(Known):
+    """Ids (little-endian bytes) and decoded text of each word.
 
     The vocabulary has no decoder of its own, so decoded tokens are joined by
     spaces, word-end marks included.
     """
 
     def __init__(self, path: str) -> None:
-        super().__init__()
+        super().__init__(CACHED_WORDS)
         self.splitter = WordSplitter(path)
         self.encoder = PrefixEncoder(path)
         self.special = self.splitter.special
@@ -131,11 +131,7 @@ class Codec(dict):
         ids = [self.special[word]] if word in self.special else \
             self.encoder.encode(spelled(word))
         found = np.array(ids, "<u4").tobytes(), self.decode(ids)
-        if len(word) <= CACHED_LETTERS:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = found
-        return found
+        return self.keep(word, found) if len(word) <= CACHED_LETTERS else found
 
     def decode(self, ids: list[int]) -> str:
         return " ".join([self.token[i] for i in ids])

@@ -19,22 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pursefit.llm.tables import corpus_table, numbered, settled
-from pursefit.llm.words import WordSplitter, spelled, vocabulary_path
+from pursefit.llm.words import Known, WordSplitter, spelled, vocabulary_path
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class TokenIds(dict):
-    """The ids of each word as little-endian bytes, looked up once a process.
-
-    Words past ``CACHED_WORDS`` empty the store, which then fills again.
-    """
+class TokenIds(Known):
+    """The ids of each word as little-endian bytes."""
 
     def __init__(self, path: str) -> None:
-        super().__init__()
+        super().__init__(CACHED_WORDS)
         self.splitter = WordSplitter(path)
         self.model = self.splitter.tokenizer.model
 
@@ -42,10 +39,7 @@ class TokenIds(dict):
         special = self.splitter.special.get(word)
         ids = [special] if special is not None else \
             [t.id for t in self.model.tokenize(spelled(word))]
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        found = self[word] = np.array(ids, "<u4").tobytes()
-        return found
+        return self.keep(word, np.array(ids, "<u4").tobytes())
 
     def of(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, self.splitter.words(text)))

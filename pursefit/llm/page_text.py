@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pursefit.llm.html_blocks import Block, page_blocks
 from pursefit.llm.made_pages import PageMaker
 from pursefit.llm.tables import corpus_table
+from pursefit.llm.words import Known
 
 NAME_VECTORS = 4096
 WORD_VECTORS = 1024
@@ -31,23 +32,20 @@ ROUNDS = 5
 PAGES_A_STEP = 16
 RATE = 0.02
 BLOCKS_AT_ONCE = 20_000
-CACHED = 500_000
+CACHED = 300_000
 
 _WORD = re.compile(r"\w+")
 
 
-class Hashed(dict):
-    """The vector number of each name, looked up once a process."""
+class Hashed(Known):
+    """The vector number of each name."""
 
     def __init__(self, vectors: int) -> None:
-        super().__init__()
+        super().__init__(CACHED)
         self.vectors = vectors
 
     def __missing__(self, name: str) -> int:
-        if len(self) >= CACHED:
-            self.clear()
-        found = self[name] = crc32(name.encode()) % self.vectors
-        return found
+        return self.keep(name, crc32(name.encode()) % self.vectors)
 
 
 NAMES, WORDS = Hashed(NAME_VECTORS), Hashed(WORD_VECTORS)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pursefit.llm.tables import corpus_table, free_names
+from pursefit.llm.words import Known
 
 # Words that tell the kinds of abuse apart.  They only label training
 # documents; the models also learn every other word and word start.
@@ -40,7 +41,8 @@ RIDGE = 1.0
 # and never lower than MIN_PROBABILITY.
 CLEAN_REJECTED = 0.001
 MIN_PROBABILITY = 0.3
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
+TEXTS_AT_ONCE = 1000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -101,7 +103,7 @@ class Chain:
     features: np.ndarray
     weights: list[np.ndarray]
     threshold: float
-    known: dict[str, tuple[int, ...]] = field(default_factory=dict, repr=False)
+    known: Known = field(default_factory=lambda: Known(CACHED_WORDS), repr=False)
 
     def __post_init__(self) -> None:
         self.column = {f: i for i, f in enumerate(self.features.tolist())}
@@ -119,10 +121,8 @@ class Chain:
             for word in {*_WORD.findall((text or "").lower())}:
                 at = self.known.get(word)
                 if at is None:
-                    if len(self.known) >= CACHED_WORDS:
-                        self.known.clear()
-                    at = self.known[word] = tuple(
-                        self.column[f] for f in word_features(word) if f in self.column)
+                    at = self.known.keep(word, tuple(
+                        self.column[f] for f in word_features(word) if f in self.column))
                 if at:
                     row[list(at)] = 1
         return x
@@ -214,7 +214,9 @@ def toxicity(text: Column, chain: Chain) -> Column:
     @F.pandas_udf(", ".join(f"{c} double" for c in CHAIN) + ", is_toxic boolean")
     def score(texts: pd.Series) -> pd.DataFrame:
         model = shared.value
-        out = pd.DataFrame(model.probabilities(model.text_matrix(texts)), columns=CHAIN)
+        found = [model.probabilities(model.text_matrix(texts.iloc[i:i + TEXTS_AT_ONCE]))
+                 for i in range(0, len(texts), TEXTS_AT_ONCE)]
+        out = pd.DataFrame(np.vstack([np.empty((0, len(CHAIN))), *found]), columns=CHAIN)
         return out.assign(is_toxic=out[OVERALL] > threshold)
 
     return score(text)

@@ -47,6 +47,30 @@ def spelled(word: str) -> str:
         word.encode().decode("latin-1").translate(byte_letters())
 
 
+class Known(dict):
+    """What is known about words, worked out once in a process for up to ``limit`` of them.
+
+    The first words met are mostly the frequent ones, so a full store turns
+    new ones away.  When it has turned away many times its size, the texts
+    must have changed, and it starts again.
+    """
+
+    def __init__(self, limit: int) -> None:
+        super().__init__()
+        self.limit = limit
+        self.turned_away = 0
+
+    def keep(self, word: str, value):
+        if len(self) < self.limit:
+            self[word] = value
+        else:
+            self.turned_away += 1
+            if self.turned_away > 20 * self.limit:
+                self.clear()
+                self.turned_away = 0
+        return value
+
+
 class WordSplitter:
     """Splits texts as the vocabulary in ``path`` does; special tokens stay whole."""
 
