@@ -16,14 +16,13 @@ takes one way through all of them.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pursefit.config import RECONCILE, ReconcileParams
 from pursefit.functions.text import starts_with_folded
 from pursefit.operators.band_join import Band, band_join, bucket_of, buckets_covering
+from pursefit.operators.matching import greedy_matching
 from pursefit.operators.merge import collapse_copies, expand_copies
 
 BANK_COLS = ["owner_id", "id", "name", "date", "category", "merchant_name",
@@ -271,33 +270,49 @@ def _share_pairs(rows: DataFrame, shared: DataFrame, p: ReconcileParams) -> Data
                                             "_eck", "_edk", "_eak")
 
 
-def apply_group_shares(rows: DataFrame, shared: DataFrame,
-                       p: ReconcileParams = RECONCILE) -> DataFrame:
-    """Replace bank rows that paid for a group expense by the owner's share.
+def matched_expenses(rows: DataFrame, shared: DataFrame,
+                     p: ReconcileParams = RECONCILE) -> DataFrame:
+    """Bank rows with ``expense``, the id, share and category of a group expense they paid for.
 
-    Rows with a null name or the peer name pass unchanged.  With
-    ``p.group_matches == "all"`` each matching (row, expense) pair gives one
-    row; with ``"best"`` a row keeps only the expense with the least amount
-    gap, then least absolute lag, then least expense id.  Adds
-    ``group_shared_id``.
+    Rows with a null name or the peer name match none.  With
+    ``p.group_matches == "all"`` a row is repeated for each expense it matches;
+    with ``"best"`` it keeps only the one with the least amount gap, then least
+    absolute lag, then least expense id.
     """
     rows = rows.select(*BANK_COLS)
     if p.group_matches == "all":
-        found = _share_pairs(rows, shared, p).withColumn(
-            "_b", F.when(F.col("e_id").isNotNull(), F.struct("e_id", "e_share", "e_cat")))
-    elif p.group_matches == "best":
+        return _share_pairs(rows, shared, p).select(*BANK_COLS, F.when(
+            F.col("e_id").isNotNull(), F.struct("e_id", "e_share", "e_cat")).alias("expense"))
+    if p.group_matches == "best":
         pairs = _share_pairs(collapse_copies(rows), shared, p)
         rank = F.when(F.col("e_id").isNotNull(), F.struct(
             F.abs(F.col("e_paid") - F.col("amount")).alias("gap"),
             F.abs(F.datediff("date", "e_date")).alias("lag"), "e_id", "e_share", "e_cat"))
-        found = expand_copies(pairs.groupBy(*BANK_COLS, "_copies").agg(F.min(rank).alias("_b")))
-    else:
-        raise ValueError(f"group_matches must be 'all' or 'best', not {p.group_matches!r}")
-    share = F.when(F.col("_b").isNotNull(), F.col("_b.e_share")).otherwise(F.col("amount"))
-    return found.select(
-        "owner_id", "id", "name", "date",
-        F.coalesce("_b.e_cat", "category").alias("category"), "merchant_name", "account",
-        share.cast("decimal(18,2)").alias("amount"), F.col("_b.e_id").alias("group_shared_id"))
+        return expand_copies(
+            pairs.groupBy(*BANK_COLS, "_copies").agg(F.min(rank).alias("expense")))
+    raise ValueError(f"group_matches must be 'all' or 'best', not {p.group_matches!r}")
+
+
+def reconciled_category() -> Column:
+    """The category of a row of :func:`matched_expenses` in the ledger."""
+    return F.coalesce("expense.e_cat", "category")
+
+
+def reconciled_amount() -> Column:
+    share = F.when(F.col("expense").isNotNull(), F.col("expense.e_share"))
+    return share.otherwise(F.col("amount")).cast("decimal(18,2)")
+
+
+def apply_group_shares(rows: DataFrame, shared: DataFrame,
+                       p: ReconcileParams = RECONCILE) -> DataFrame:
+    """Replace bank rows that paid for a group expense by the owner's share of it.
+
+    Adds ``group_shared_id``; see :func:`matched_expenses` for which rows match.
+    """
+    return matched_expenses(rows, shared, p).select(
+        "owner_id", "id", "name", "date", reconciled_category().alias("category"),
+        "merchant_name", "account", reconciled_amount().alias("amount"),
+        F.col("expense.e_id").alias("group_shared_id"))
 
 
 def group_share_totals(rows: DataFrame, shared: DataFrame,
@@ -350,105 +365,34 @@ def unmatched_repayments(bank: DataFrame, shared: DataFrame,
 
 
 # ------------------------------------------------- one-to-one settlement
+def _alike(unit: str, *content: str) -> Column:
+    """One number for rows of equal content; an id that occurs with several is alone."""
+    contents = F.count("*").over(Window.partitionBy("owner_id", unit))
+    return F.xxhash64(*content, F.when(contents > 1, F.col(unit)))
+
+
 def inflow_candidate_pairs(bank: DataFrame, shared: DataFrame,
                            p: ReconcileParams = RECONCILE) -> DataFrame:
     """Distinct (bank id, repayment id) candidate pairs of the netting rule,
-    with their amount gap and lag."""
-    kept = drop_settlements(bank, shared, p)
-    inflows = (kept.where(_peer(p) & (F.col("amount") < 0))
-               .select("owner_id", F.col("id").alias("bank_id"), "date", "amount")
-               .distinct())
-    pairs = band_join(inflows, _repayments_received(shared).distinct(),
-                      on=[("owner_id", "s_owner")], bands=_inflow_band(p))
+    with their amount gap and lag, and numbers that tell which inflows and
+    which repayments are alike."""
+    inflows = (drop_settlements(bank, shared, p).where(_is_inflow(p))
+               .select("owner_id", F.col("id").alias("bank_id"), "date", "amount").distinct()
+               .withColumn("bank_like", _alike("bank_id", "date", "amount")))
+    repaid = (_repayments_received(shared).distinct().withColumnRenamed("s_owner", "owner_id")
+              .withColumn("shared_like", _alike("s_id", "s_date", "s_net"))
+              .withColumnRenamed("owner_id", "s_owner"))
+    pairs = band_join(inflows, repaid, on=[("owner_id", "s_owner")], bands=_inflow_band(p))
     return pairs.select(
         "owner_id", "bank_id", F.col("s_id").alias("shared_id"),
         F.abs(F.col("s_net") - F.col("amount")).cast("decimal(18,2)").alias("gap"),
-        F.datediff("date", "s_date").alias("lag_days")).distinct()
-
-
-# Rounds between lineage cuts of the remaining edges in greedy matching.
-CUT_EVERY = 4
-
-
-def greedy_matching(edges: DataFrame, left: str, right: str,
-                    order: list[str], cut_lineage=None, tiers: list | None = None,
-                    max_rounds: int = 100_000) -> DataFrame:
-    """Greedy one-to-one matching of weighted edges, computed in parallel.
-
-    The sequential rule visits edges by ``order`` (which must identify an
-    edge within an owner) and accepts one when neither endpoint is taken.
-    Each round here accepts every edge that is the least remaining edge at
-    both its endpoints ("locally dominant"); with a strict total order this
-    accepts exactly the edges the sequential rule accepts, and every round
-    accepts at least the globally least edge.  Taken endpoints then drop
-    their other edges.
-
-    ``tiers`` are ascending upper bounds on the first order column.  Edges
-    are matched tier by tier, each tier after dropping edges whose endpoints
-    earlier tiers took; since the tiers are prefixes of the visiting order
-    the result is unchanged, but the many weak edges of a dense owner are
-    mostly discarded before any round has to shuffle them.  Rounds run as
-    Spark jobs; ``cut_lineage`` (for example ``DataFrame.checkpoint``) keeps
-    every plan short.
-    """
-    cut = cut_lineage or (lambda df: df)
-    key = F.struct(*[F.col(c) for c in order])
-    first = F.col(order[0])
-    accepted: list[DataFrame] = []
-    bounds = list(tiers or []) + [None]
-    low = None
-    rounds = 0
-    for high in bounds:
-        tier = edges
-        if low is not None:
-            tier = tier.where(first > F.lit(low))
-        if high is not None:
-            tier = tier.where(first <= F.lit(high))
-        for taken in accepted:
-            tier = (tier.join(taken.select("owner_id", left), ["owner_id", left], "left_anti")
-                    .join(taken.select("owner_id", right), ["owner_id", right], "left_anti"))
-        remaining = cut(tier.withColumn("_key", key))
-        while True:
-            rounds += 1
-            if rounds > max_rounds:
-                raise RuntimeError("matching did not converge")
-            best_l = remaining.groupBy("owner_id", left).agg(F.min("_key").alias("_key"))
-            best_r = remaining.groupBy("owner_id", right).agg(F.min("_key").alias("_key"))
-            mutual = best_l.join(best_r, ["owner_id", "_key"]).select("owner_id", "_key")
-            chosen = cut(remaining.join(mutual, ["owner_id", "_key"], "left_semi").drop("_key"))
-            # A non-empty remainder always yields a locally dominant edge.
-            if chosen.isEmpty():
-                break
-            accepted.append(chosen)
-            remaining = (remaining
-                         .join(chosen.select("owner_id", left), ["owner_id", left], "left_anti")
-                         .join(chosen.select("owner_id", right), ["owner_id", right], "left_anti"))
-            if rounds % CUT_EVERY == 0:
-                remaining = cut(remaining)
-        low = high
-    if not accepted:
-        return edges.limit(0)
-    out = accepted[0]
-    for part in accepted[1:]:
-        out = out.unionByName(part)
-    return out
+        F.datediff("date", "s_date").alias("lag_days"), "bank_like", "shared_like").distinct()
 
 
 def settle_one_to_one(bank: DataFrame, shared: DataFrame,
-                      p: ReconcileParams = RECONCILE, cut_lineage=None,
-                      tier_from: int = 200_000) -> DataFrame:
+                      p: ReconcileParams = RECONCILE) -> DataFrame:
     """One-to-one assignment of peer inflows to friend repayments, visiting
-    candidate pairs by gap, lag, shared id and bank id.
-
-    The candidate pairs are materialised once (when ``cut_lineage`` is
-    given) and counted; above ``tier_from`` pairs they are matched in gap
-    tiers, since most accepted pairs have small gaps and the many wide-gap
-    candidates of a busy owner then rarely reach a round.
-    """
-    edges = inflow_candidate_pairs(bank, shared, p)
-    if cut_lineage is not None:
-        edges = cut_lineage(edges)
-    tiers = [Decimal("10")] if edges.count() > tier_from else None
-    out = greedy_matching(edges, "bank_id", "shared_id",
-                          ["gap", "lag_days", "shared_id", "bank_id"], cut_lineage, tiers)
-    return out.select("owner_id", "bank_id", "shared_id", "gap", "lag_days")
+    candidate pairs by gap, lag, shared id and bank id."""
+    pairs = inflow_candidate_pairs(bank, shared, p)
+    return greedy_matching(pairs, "bank", "shared", ["gap", "lag_days"]).select(
+        "owner_id", "bank_id", "shared_id", "gap", "lag_days")

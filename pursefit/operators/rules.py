@@ -140,3 +140,45 @@ def categorize_labels(df: DataFrame, label: Column, rules: DataFrame,
     df = df.withColumn("_lprobe", label)
     joined = df.join(lookup, F.col("_lprobe") == F.col("_lbl"), "left")
     return joined.drop("_lprobe", "_lbl").withColumnRenamed("_lcat", out)
+
+
+def rule_coverage(rules: DataFrame, elements: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per bank rule, how many transactions it decided and how many it lost to others.
+
+    A transaction carries all rules that match it in an array, so its winner
+    is known without bringing its matches together again.  ``elements`` has the
+    element struct ``t``; stored rows know only their id and name, and their
+    counts are null for rules on other fields.
+    """
+    keys = ["category", "field", "value"]
+    ranked = (rules.where("source = 'bank' and value is not null").groupBy(*keys)
+              .agg(F.min("category_rank").alias("category_rank"))
+              .withColumn("field_rank", _rank_expr(BANK_FIELD_RANKS, F.col("field"))))
+    matches = ranked.where("field_rank is not null").groupBy("field", "value").agg(
+        F.collect_list(F.struct("field_rank", "category_rank", *keys)).alias("rules"))
+    landed = elements.select(F.lit(True).alias("landed"),
+                             *[c.alias(f) for f, c in _probe_columns("t").items()])
+    rows = landed.unionByName(stored.select(
+        F.lit(False).alias("landed"), F.col("id").alias("transaction_id"), "name"),
+        allowMissingColumns=True)
+    for i, field in enumerate(BANK_FIELD_RANKS):
+        lookup = matches.where(F.col("field") == field).select(
+            F.col("value").alias(f"_v{i}"), F.col("rules").alias(f"_r{i}"))
+        rows = rows.join(lookup, F.col(f"`{field}`") == F.col(f"_v{i}"), "left")
+    found = F.flatten(F.array_compact(F.array(*[f"_r{i}" for i in range(len(BANK_FIELD_RANKS))])))
+    best = F.array_min("found")
+    outcome = (F.when(F.col("r.field_rank") > best["field_rank"], "lost_to_field")
+               .when(F.col("r.category_rank") > best["category_rank"], "lost_to_category")
+               .otherwise("decided"))
+    outcomes = ["decided", "lost_to_field", "lost_to_category"]
+    counts = (rows.select("landed", found.alias("found"))
+              .select("landed", "found", F.explode("found").alias("r"))
+              .select("landed", *[f"r.{k}" for k in keys], outcome.alias("outcome"))
+              .groupBy(*keys).agg(*[
+                  F.count_if((F.col("landed") == side) & (F.col("outcome") == o)).alias(f"{name}_{o}")
+                  for name, side in (("landed", True), ("stored", False)) for o in outcomes]))
+    of_stored = F.col("field").isin("transaction_id", "name")
+    return ranked.join(counts, keys, "left").select(
+        *keys, *[F.coalesce(f"landed_{o}", F.lit(0)).alias(f"landed_{o}") for o in outcomes],
+        *[F.when(of_stored, F.coalesce(f"stored_{o}", F.lit(0))).alias(f"stored_{o}")
+          for o in outcomes])

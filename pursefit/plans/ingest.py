@@ -189,28 +189,40 @@ def high_watermarks(bank: DataFrame, shared: DataFrame, activities: DataFrame,
             .unionByName(marks(activities, "activities", starts.activities, None)))
 
 
-def backfill_windows(heart: DataFrame, sleep: DataFrame, metrics: DataFrame,
-                     as_of: dt.date, start: dt.date = STARTS.wearables,
-                     days: int = 101) -> DataFrame:
-    """Next wearable requests per owner and resource: adjacent inclusive
-    windows of ``days`` days from the last landed day (or the configured
-    start, if later) to ``as_of``, the last one clipped."""
+def landed_days(heart: DataFrame, sleep: DataFrame, metrics: DataFrame) -> DataFrame:
+    """The owner, resource and date of every landed wearable entry."""
     h = heart.select("owner_id", F.lit("heart").alias("resource"),
                      F.explode("activities_heart.dateTime").alias("d"))
     s = sleep.select("owner_id", F.lit("sleep").alias("resource"),
                      F.explode("sleep.dateOfSleep").alias("d"))
     m = metrics.select("owner_id", "resource", F.explode("series.dateTime").alias("d"))
-    last = (h.unionByName(s).unionByName(m)
-            .select("owner_id", "resource", iso_date(F.col("d")).alias("d"))
-            .groupBy("owner_id", "resource").agg(F.max("d").alias("last")))
-    begin = F.greatest(F.col("last"), F.lit(start))
-    n = F.floor(F.datediff(F.lit(as_of), begin) / days).cast("int")
-    plans = (last.where(F.col("last").isNotNull()).withColumn("_b", begin)
-             .where(F.col("_b") <= F.lit(as_of))
-             .withColumn("k", F.explode(F.sequence(F.lit(0), n))))
-    ws = F.date_add(F.col("_b"), F.col("k") * days)
-    return plans.select("owner_id", "resource", ws.alias("window_start"),
-                        F.least(F.date_add(ws, days - 1), F.lit(as_of)).alias("window_end"))
+    return h.unionByName(s).unionByName(m).select("owner_id", "resource", iso_date("d").alias("d")) \
+        .where("d is not null")
+
+
+def request_windows(last: Column, as_of: dt.date, start: dt.date = STARTS.wearables,
+                    days: int = 101) -> Column:
+    """The next requests after the last landed day: adjacent inclusive windows
+    of ``days`` days from that day (or ``start``, if later) to ``as_of``, the
+    last one clipped; none if that day is past ``as_of``."""
+    begin, end = F.greatest(last, F.lit(start)), F.lit(as_of)
+
+    def window(k: Column) -> Column:
+        first = F.date_add(begin, k * days)
+        return F.struct(first.alias("window_start"),
+                        F.least(F.date_add(first, days - 1), end).alias("window_end"))
+
+    count = F.floor(F.datediff(end, begin) / days).cast("int")
+    return F.when(begin <= end, F.transform(F.sequence(F.lit(0), count), window)).otherwise(
+        F.array().cast("array<struct<window_start: date, window_end: date>>"))
+
+
+def backfill_windows(heart: DataFrame, sleep: DataFrame, metrics: DataFrame,
+                     as_of: dt.date) -> DataFrame:
+    """The next wearable requests per owner and resource."""
+    last = landed_days(heart, sleep, metrics).groupBy("owner_id", "resource").agg(
+        F.max("d").alias("last"))
+    return last.select("owner_id", "resource", F.inline(request_windows(F.col("last"), as_of)))
 
 
 # ------------------------------------------------------------------ jobs

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pursefit.config import RECONCILE, WINDOW, ReconcileParams, ReviewWindow
 from pursefit.functions.dates import calendar_dimension, period_start
 from pursefit.operators import reconcile as R
+from pursefit.session import ensure_checkpoint_dir
 from pursefit.sources.tables import read_table
 
 STAGES = ["input", "settlements_dropped", "inflows_netted", "group_shares",
@@ -158,8 +159,8 @@ def unmatched_repayments(spark: SparkSession, base: str,
 def settle_one_to_one(spark: SparkSession, base: str,
                       p: ReconcileParams = RECONCILE) -> DataFrame:
     bank, shared = _inputs(spark, base)
-    return R.settle_one_to_one(bank, shared, p,
-                               cut_lineage=lambda df: df.checkpoint(eager=True))
+    ensure_checkpoint_dir(spark)
+    return R.settle_one_to_one(bank, shared, p)
 
 
 def audit_parts(bank: DataFrame, shared: DataFrame, start: dt.date, end: dt.date,
@@ -300,6 +301,25 @@ def monthly_category_spend(spark: SparkSession, base: str,
                  F.max("is_variable").alias("variable")))
 
 
+def ledger_drift(spark: SparkSession, base: str, start: dt.date = dt.date(2022, 3, 16),
+                 end: dt.date = dt.date(2023, 7, 5), p: ReconcileParams = RECONCILE) -> DataFrame:
+    """Per owner and month, how far the stored bank categories and those of the
+    reconciled ledger disagree: a high drift shows rules worth adding.  Shares
+    that the ledger appends stem from no bank row and do not count."""
+    bank, shared = _inputs(spark, base)
+    netted = ledger_stages(bank, shared, start, end, p)["inflows_netted"]
+    near = _shared_margin(shared, start, end, p)
+    rows = exclude_names(R.matched_expenses(netted, near, p), p)
+    differs = ~R.reconciled_category().eqNullSafe(F.col("category"))
+    amount = F.abs(R.reconciled_amount())
+    return (rows.groupBy("owner_id", period_start("date", "month").alias("month"))
+            .agg(F.count("*").alias("rows"), F.count_if(differs).alias("differing"),
+                 F.count_if(differs & F.col("category").isNull()).alias("filled"),
+                 F.coalesce(F.sum(F.when(differs, amount)), F.lit(0)).cast("decimal(18,2)")
+                 .alias("differing_amount"))
+            .withColumn("drift", F.col("differing") / F.col("rows")))
+
+
 def daily_spend_calendar(spark: SparkSession, base: str, window: ReviewWindow = WINDOW,
                          p: ReconcileParams = RECONCILE) -> DataFrame:
     """Every day of the review window for every ledger owner, with that day's

@@ -95,28 +95,28 @@ _BEST = """
   QUALIFY row_number() OVER (PARTITION BY rid ORDER BY gap NULLS LAST, alag, e_id) = 1"""
 
 
-def _with(start: str = "2023-04-12", end: str = "2023-07-05", best: bool = False) -> str:
+def with_ledger(start: str = "2023-04-12", end: str = "2023-07-05", best: bool = False) -> str:
     return "WITH " + _STAGES.format(start=start, end=end, best_filter=_BEST if best else "")
 
 
 MATCH_SETTLEMENTS_SQL = "WITH " + _SETTLE_PAIRS + "\nSELECT * FROM settle_pairs"
 
-NET_WALLET_INFLOWS_SQL = _with() + """
+NET_WALLET_INFLOWS_SQL = with_ledger() + """
 SELECT owner_id, id, name, date, category, merchant_name, account, amount, matched_shared_id
 FROM b1"""
 
-APPLY_GROUP_SHARES_SQL = _with() + "\nSELECT * FROM b2"
+APPLY_GROUP_SHARES_SQL = with_ledger() + "\nSELECT * FROM b2"
 
-LEDGER_SQL = _with() + "\nSELECT * FROM led"
+LEDGER_SQL = with_ledger() + "\nSELECT * FROM led"
 
-LEDGER_BEST_MATCH_SQL = _with(best=True) + "\nSELECT * FROM led"
+LEDGER_BEST_MATCH_SQL = with_ledger(best=True) + "\nSELECT * FROM led"
 
-WEEKLY_VARIABLE_SPEND_SQL = _with() + """
+WEEKLY_VARIABLE_SPEND_SQL = with_ledger() + """
 SELECT owner_id, week, category, CAST(sum(amount) AS DECIMAL(18,2)) AS amount
 FROM led WHERE is_variable AND category IS NOT NULL
 GROUP BY ALL"""
 
-TRAILING_SPEND_BY_CATEGORY_SQL = _with() + """,
+TRAILING_SPEND_BY_CATEGORY_SQL = with_ledger() + """,
 t AS (
   SELECT owner_id, category,
     CAST(coalesce(sum(amount) FILTER (WHERE date >= DATE '2023-06-28'), 0) AS DECIMAL(18,2)) AS week_amount,
@@ -125,7 +125,7 @@ t AS (
 )
 SELECT *, CAST(week_amount AS DOUBLE) - CAST(quarter_amount AS DOUBLE) / 12 AS delta FROM t"""
 
-RECENT_TRANSACTIONS_SQL = _with() + """,
+RECENT_TRANSACTIONS_SQL = with_ledger() + """,
 r AS (
   SELECT *, row_number() OVER (PARTITION BY owner_id ORDER BY date DESC,
          id ASC NULLS FIRST, amount ASC NULLS FIRST, category ASC NULLS FIRST,
@@ -136,12 +136,12 @@ SELECT owner_id, CAST(rank AS INTEGER) AS rank, date, name, account, category,
        CAST(trunc(amount) AS BIGINT) AS amount
 FROM r WHERE rank <= 50"""
 
-MONTHLY_CATEGORY_SPEND_SQL = _with(start="2022-03-16") + """
+MONTHLY_CATEGORY_SPEND_SQL = with_ledger(start="2022-03-16") + """
 SELECT owner_id, month, category, CAST(sum(amount) AS DECIMAL(18,2)) AS amount,
        count(*) AS rows, bool_or(is_variable) AS variable
 FROM led GROUP BY ALL"""
 
-UNMATCHED_REPAYMENTS_SQL = _with() + """,
+UNMATCHED_REPAYMENTS_SQL = with_ledger() + """,
 reps AS (
   SELECT * FROM shared_expenses
   WHERE is_payment AND net_balance IS NOT NULL AND net_balance <> 0
@@ -189,9 +189,27 @@ SELECT owner_id, stage, CAST(stage_order AS INTEGER) AS stage_order, rows, total
             AS DECIMAL(18,2)) AS total_delta
 FROM agg"""
 
-RECONCILIATION_AUDIT_SQL = _with() + _AUDIT_STAGES
+LEDGER_DRIFT_SQL = with_ledger(start="2022-03-16") + """,
+d AS (
+  SELECT owner_id, CAST(date_trunc('month', date) AS DATE) AS month, category AS stored,
+         CASE WHEN e_id IS NULL THEN category ELSE coalesce(e_cat, category) END AS final,
+         CASE WHEN e_id IS NULL THEN amount ELSE e_net END AS amount
+  FROM j6
+  WHERE date BETWEEN DATE '2022-03-16' AND DATE '2023-07-05'
+    AND NOT coalesce(name IN ('HOMESAFE INSURANCE', 'AUTOSURE')
+                     OR starts_with(name, 'Bazaar Tips'), false)
+)
+SELECT owner_id, month, count(*) AS rows,
+       count(*) FILTER (WHERE stored IS DISTINCT FROM final) AS differing,
+       count(*) FILTER (WHERE stored IS DISTINCT FROM final AND stored IS NULL) AS filled,
+       CAST(coalesce(sum(abs(amount)) FILTER (WHERE stored IS DISTINCT FROM final), 0)
+            AS DECIMAL(18,2)) AS differing_amount,
+       count(*) FILTER (WHERE stored IS DISTINCT FROM final) / count(*) AS drift
+FROM d GROUP BY ALL"""
+
+RECONCILIATION_AUDIT_SQL = with_ledger() + _AUDIT_STAGES
 
-DAILY_SPEND_CALENDAR_SQL = _with() + """,
+DAILY_SPEND_CALENDAR_SQL = with_ledger() + """,
 days AS (
   SELECT o.owner_id, CAST(d.date AS DATE) AS date
   FROM (SELECT DISTINCT owner_id FROM led) o,

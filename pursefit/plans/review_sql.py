@@ -1,9 +1,9 @@
 """Plain SQL statement of the review summary, for checking it (DuckDB)."""
 
 from pursefit.plans.fitness_sql import ALL_VITALS, SKI_LOG
-from pursefit.plans.ledger_sql import _with
+from pursefit.plans.ledger_sql import with_ledger
 
-REVIEW_SUMMARY_SQL = _with() + "," + SKI_LOG + "," + ALL_VITALS + """,
+REVIEW_SUMMARY_SQL = with_ledger() + "," + SKI_LOG + "," + ALL_VITALS + """,
 sq AS (SELECT * FROM ski WHERE type IN ('alpine_ski', 'backcountry_ski', 'snowboard')),
 owners AS (SELECT owner_id FROM sq UNION SELECT owner_id FROM led UNION SELECT owner_id FROM vit),
 sk AS (

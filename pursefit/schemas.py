@@ -219,4 +219,6 @@ LANDED = {
     "category_rules": CATEGORY_RULES,
 }
 
-ALL_TABLES = {**STORED, **LANDED}
+# Further landings with the layout of another table.
+LATER = {"bank_backfill_pages": BANK_PAGES, "expense_updates": LANDED["expense_payloads"]}
+ALL_TABLES = {**STORED, **LANDED, **LATER}

@@ -31,22 +31,6 @@ def build_session(app_name: str = "pursefit", master: str | None = None,
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
-
-    Jobs that cut lineage, keep streaming checkpoints or stage output write
-    below it, so every executor sees the same files.  Raises when the
-    setting is missing: a machine-local fallback would break on a cluster.
-    """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
-    return root.rstrip("/")
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``checkpoint()`` usable: the shared folder the cluster names, if any.
 
@@ -65,6 +49,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc.setCheckpointDir(root)
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The folder that all executors share, for checkpoints and staged output."""
+    ensure_checkpoint_dir(spark)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/pursefit-runs/{job}-{uuid.uuid4().hex[:12]}"

@@ -79,7 +79,8 @@ SELECT landed_seq, CAST(position AS INTEGER) AS position, owner_id,
 FROM (
   SELECT *, 'null_id' AS reason FROM el
   WHERE t.transaction_id IS NULL OR t.transaction_id = ''
-  UNION ALL SELECT *, 'bad_date' FROM el WHERE try_strptime(t.date, '%Y-%m-%d') IS NULL
+  UNION ALL SELECT *, 'bad_date' FROM el
+  WHERE try_strptime(t.date, '%Y-%m-%d') IS NULL OR length(t.date) <> 10
   UNION ALL SELECT *, 'null_amount' FROM el WHERE t.amount IS NULL
 )"""
 
@@ -212,3 +213,40 @@ ms AS (
 NORMALIZE_HEART_ZONES_SQL = "WITH " + HEART_ELEMENTS + "\nSELECT * FROM hz"
 NORMALIZE_SLEEP_SQL = "WITH " + SLEEP_ELEMENTS + "\nSELECT * FROM sl"
 NORMALIZE_METRIC_SERIES_SQL = "WITH " + METRIC_ELEMENTS + "\nSELECT * FROM ms"
+
+# Every match of a rule with a transaction, not only the winning one.
+CATEGORY_RULE_COVERAGE_SQL = "WITH " + BANK_ELEMENTS + "," + BANK_RULES + """,
+rule AS (
+  SELECT category, field, value, min(category_rank) AS category_rank,
+         CASE WHEN field = 'transaction_id' THEN 1 WHEN field = 'name' THEN 2
+              WHEN field LIKE 'personal_finance_category.%' THEN 3 ELSE 4 END AS field_rank
+  FROM category_rules WHERE source = 'bank' AND value IS NOT NULL GROUP BY ALL
+),
+st AS (SELECT row_number() OVER () AS n, id, name FROM bank_txns),
+every AS (
+  SELECT true AS landed, landed_seq AS a, position AS b, f, v FROM probe
+  UNION ALL SELECT false, n, 0, 'transaction_id', id FROM st
+  UNION ALL SELECT false, n, 0, 'name', name FROM st
+),
+hit AS (
+  SELECT every.landed, rule.*,
+         min(field_rank) OVER w AS best_field,
+         min((field_rank, category_rank)) OVER w AS best
+  FROM every JOIN rule ON field = f AND value = v WINDOW w AS (PARTITION BY every.landed, a, b)
+),
+c AS (
+  SELECT category, field, value, landed,
+         count(*) FILTER (WHERE field_rank > best_field) AS lf,
+         count(*) FILTER (WHERE field_rank = best_field
+                            AND (field_rank, category_rank) > best) AS lc,
+         count(*) FILTER (WHERE (field_rank, category_rank) = best) AS d
+  FROM hit GROUP BY ALL
+)
+SELECT r.category, r.field, r.value, coalesce(l.d, 0) AS landed_decided,
+       coalesce(l.lf, 0) AS landed_lost_to_field, coalesce(l.lc, 0) AS landed_lost_to_category,
+       CASE WHEN field_rank <= 2 THEN coalesce(s.d, 0) END AS stored_decided,
+       CASE WHEN field_rank <= 2 THEN coalesce(s.lf, 0) END AS stored_lost_to_field,
+       CASE WHEN field_rank <= 2 THEN coalesce(s.lc, 0) END AS stored_lost_to_category
+FROM rule r
+LEFT JOIN c l ON l.landed AND (l.category, l.field, l.value) = (r.category, r.field, r.value)
+LEFT JOIN c s ON NOT s.landed AND (s.category, s.field, s.value) = (r.category, r.field, r.value)"""

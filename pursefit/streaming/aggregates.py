@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    DateType, DoubleType, LongType, StringType, StructField, StructType,
+    ArrayType, DateType, DoubleType, LongType, StringType, StructField, StructType,
 )
 
 from pursefit import schemas
 from pursefit.functions.units import minutes_to_hours
 from pursefit.operators.merge import first_per_key, new_keys_only
+from pursefit.plans.ingest import landed_days, request_windows
 from pursefit.session import run_folder
 from pursefit.sources.bank import explode_elements
 from pursefit.sources.tables import table_path
@@ -136,3 +139,40 @@ def stream_daily_spend(spark: SparkSession, base: str, work: str | None = None,
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return read_current(spark, changes, DAILY, keys, snaps)
+
+
+PLAN = StructType([
+    StructField("owner_id", LongType()), StructField("resource", StringType()),
+    StructField("windows", ArrayType(StructType([
+        StructField("window_start", DateType()), StructField("window_end", DateType())]))),
+])
+
+
+def stream_backfill_plan(spark: SparkSession, base: str, work: str | None = None,
+                         files_per_batch: int | None = None,
+                         as_of: dt.date = dt.date(2024, 1, 31)) -> DataFrame:
+    """The next wearable requests per owner and resource, kept up as payloads land.
+
+    A streaming aggregation holds the last landed day.  Where it moves on, the
+    owner's whole plan for the resource is one new row of the change log and
+    so replaces the old plan.
+    """
+    work = work or run_folder(spark, "stream-backfill-plan")
+    days = landed_days(*[landed_stream(spark, table_path(base, name), schemas.ALL_TABLES[name],
+                                       files_per_batch)
+                         for name in ("heart_payloads", "sleep_payloads", "metric_payloads")])
+    last = days.groupBy("owner_id", "resource").agg(F.max("d").alias("last"))
+    changes, snaps = f"{work}/changes", f"{work}/snapshots"
+    keys = ["owner_id", "resource"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        plans = batch.select(*keys, request_windows(F.col("last"), as_of).alias("windows"))
+        write_batch(plans, changes, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact(spark, changes, PLAN, keys, snaps)
+
+    query = (last.writeStream.outputMode("update").foreachBatch(write)
+             .option("checkpointLocation", f"{work}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return read_current(spark, changes, PLAN, keys, snaps).select(*keys, F.inline("windows"))

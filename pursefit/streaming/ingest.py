@@ -18,7 +18,7 @@ from pursefit.plans.ingest import (
 from pursefit.session import run_folder
 from pursefit.sources.tables import read_table, table_path, write_parquet
 from pursefit.streaming.storage import (
-    BATCH, read_batches, read_parquet_or_none, stream_location, write_batch,
+    read_batches, read_parquet_or_none, stream_location, write_batch,
 )
 
 
@@ -95,7 +95,7 @@ def _append_job(spark: SparkSession, base: str, landed: str, stored_name: str |
     stream = landed_stream(spark, table_path(base, landed), schemas.ALL_TABLES[landed],
                            files_per_batch)
     run_available(stream, fn, f"{work}/checkpoint")
-    return read_batches(spark, fn.out, schema).drop(BATCH)
+    return read_batches(spark, fn.out, schema).select(*schema.names)
 
 
 def _schema_of(columns: Sequence[str], table: StructType) -> StructType:

@@ -12,7 +12,8 @@ import duckdb
 
 TABLES = ["bank_txns", "bank_pages", "shared_expenses", "expense_payloads",
           "expense_groups", "activities", "activity_payloads", "heart_payloads",
-          "metric_payloads", "sleep_payloads", "category_rules"]
+          "metric_payloads", "sleep_payloads", "category_rules", "bank_backfill_pages",
+          "expense_updates"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

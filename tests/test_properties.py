@@ -9,11 +9,14 @@ import os
 import random
 from decimal import Decimal as D
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pursefit.config import RECONCILE
 from pursefit.functions.ids import content_id_of
 from pursefit.operators.band_join import Band, band_join
-from pursefit.operators.reconcile import greedy_matching
+from pursefit.operators.matching import greedy_matching
+from pursefit.operators.reconcile import settle_one_to_one
 from pursefit.plans import finance, learned
 from pursefit.plans.ingest import SLEEP_CONTENT
 from pursefit.sources.tables import read_table
@@ -88,14 +91,32 @@ def test_parallel_greedy_equals_sequential(spark):
             uniq.setdefault(e[:3], e)
         edges = list(uniq.values())
         df = spark.createDataFrame(edges, "owner_id long, bank_id string, shared_id long, "
-                                          "gap decimal(18,2), lag_days int")
-        for tiers in (None, [D("3"), D("12")]):
-            got = greedy_matching(df, "bank_id", "shared_id",
-                                  ["gap", "lag_days", "shared_id", "bank_id"],
-                                  cut_lineage=lambda x: x.checkpoint(eager=True), tiers=tiers)
-            got = sorted(tuple(r) for r in got.select("owner_id", "bank_id", "shared_id", "gap",
-                                                      "lag_days").collect())
-            assert got == _sequential_greedy(edges)
+                                          "gap decimal(18,2), lag_days int") \
+            .withColumns({"bank_like": F.xxhash64("bank_id"), "shared_like": F.xxhash64("shared_id")})
+        got = greedy_matching(df, "bank", "shared", ["gap", "lag_days"])
+        got = sorted(tuple(r) for r in got.select("owner_id", "bank_id", "shared_id", "gap",
+                                                  "lag_days").collect())
+        assert got == _sequential_greedy(edges)
+
+
+def test_tied_copies_are_settled_in_few_rounds(spark, monkeypatch):
+    """Sixty equal inflows, and as many equal repayments, of one owner."""
+    day = dt.date(2023, 5, 2)
+    bank = spark.createDataFrame(
+        [(1, f"b{i:03}", RECONCILE.peer_name, day, RECONCILE.wallet_account, D("-20.00"))
+         for i in range(60)] +
+        [(1, "x", RECONCILE.peer_name, day, RECONCILE.wallet_account, D("-25.00"))],
+        "owner_id long, id string, name string, date date, account string, amount decimal(18,2)")
+    shared = spark.createDataFrame(
+        [(1, i, day, True, D("-20.00"), "") for i in range(60)],
+        "owner_id long, id long, date date, is_payment boolean, net_balance decimal(18,2), "
+        "description string")
+    rounds = []
+    empty = DataFrame.isEmpty
+    monkeypatch.setattr(DataFrame, "isEmpty", lambda df: rounds.append(1) or empty(df))
+    got = settle_one_to_one(bank, shared).collect()
+    assert sorted((r.bank_id, r.shared_id) for r in got) == [(f"b{i:03}", i) for i in range(60)]
+    assert len(rounds) <= 4
 
 
 def _py_text(v):
@@ -168,10 +189,6 @@ def test_settle_one_to_one_equals_sequential_on_tables(spark):
     from pursefit.operators import reconcile
     base = os.path.join(data_root(), "odd")
     bank, shared = read_table(spark, base, "bank_txns"), read_table(spark, base, "shared_expenses")
-    edges = [tuple(r) for r in reconcile.inflow_candidate_pairs(bank, shared).collect()]
-    want = _sequential_greedy(edges)
-    for tier_from in (0, 10 ** 9):
-        got = reconcile.settle_one_to_one(bank, shared,
-                                          cut_lineage=lambda df: df.checkpoint(eager=True),
-                                          tier_from=tier_from)
-        assert sorted(tuple(r) for r in got.collect()) == want
+    edges = [tuple(r)[:5] for r in reconcile.inflow_candidate_pairs(bank, shared).collect()]
+    got = reconcile.settle_one_to_one(bank, shared)
+    assert sorted(tuple(r) for r in got.collect()) == _sequential_greedy(edges)

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from pursefit.plans import (
-    finance, finance_sql, fitness, fitness_sql, ingest, ingest_sql, ledger, ledger_sql,
+    corrections, corrections_sql, daily_life, daily_life_sql, finance, finance_sql, fitness, fitness_sql, ingest, ingest_sql, ledger, ledger_sql,
     review, review_sql, rules,
 )
 from pursefit.sources import activities, bank, payloads_sql, shared, wearables
@@ -15,6 +15,14 @@ from tests.conftest import data_root
 from tests.helpers import assert_same, duck
 
 CASES = {
+    "category_rule_coverage": (rules.category_rule_coverage,
+                               payloads_sql.CATEGORY_RULE_COVERAGE_SQL),
+    "ledger_drift": (ledger.ledger_drift, ledger_sql.LEDGER_DRIFT_SQL),
+    "daily_life_log": (daily_life.daily_life_log, daily_life_sql.DAILY_LIFE_LOG_SQL),
+    "habit_correlations": (daily_life.habit_correlations, daily_life_sql.HABIT_CORRELATIONS_SQL),
+    "load_bank_backfill": (corrections.load_bank_backfill, corrections_sql.LOAD_BANK_BACKFILL_SQL),
+    "sync_shared_expenses": (corrections.sync_shared_expenses,
+                             corrections_sql.SYNC_SHARED_EXPENSES_SQL),
     "match_settlements": (ledger.match_settlements, ledger_sql.MATCH_SETTLEMENTS_SQL),
     "net_wallet_inflows": (ledger.net_wallet_inflows, ledger_sql.NET_WALLET_INFLOWS_SQL),
     "apply_group_shares": (ledger.apply_group_shares, ledger_sql.APPLY_GROUP_SHARES_SQL),

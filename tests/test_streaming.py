@@ -14,6 +14,7 @@ from pursefit.sources.bank import explode_elements
 from pursefit.sources.tables import read_table, table_path
 from pursefit.streaming import aggregates, ingest as stream_ingest
 from pursefit.streaming.aggregates import daily_totals
+from pursefit.streaming.ledger import stream_ledger
 from tests.conftest import data_root
 from tests.helpers import spark_rows
 
@@ -149,3 +150,29 @@ def test_change_log_compaction_keeps_the_current_table(spark, scratch):
     assert compact(spark, changes, schema, ["k"], snaps) == 3
     again = {r.k: (r.v, r.n) for r in read_current(spark, changes, schema, ["k"], snaps).collect()}
     assert again == got
+
+
+def test_backfill_plan_stream_restart(spark, scratch):
+    src, base, land = _wearable_parts(spark, scratch)
+    for k in range(2):
+        land(k)
+        got = aggregates.stream_backfill_plan(spark, base, work=os.path.join(scratch, "w"))
+    want = ingest.backfill_windows_job(spark, src)
+    assert spark_rows(got, want.columns) == spark_rows(want)
+
+
+def test_ledger_stream_restart(spark, scratch):
+    """The streams run ahead of each other; the last ledger equals one built in a single run."""
+    tables = ["bank_txns", "shared_expenses", "expense_groups", "category_rules"]
+    src, base, land_bank = _stage(spark, scratch, "bank_pages", tables, parts=2)
+    _, _, land_shared = _stage(spark, scratch, "expense_payloads", [], parts=2)
+    work = os.path.join(scratch, "work")
+    land_shared(0)
+    land_bank(0)
+    first = spark_rows(stream_ledger(spark, base, work=work))
+    land_bank(1)
+    stream_ledger(spark, base, work=work)
+    land_shared(1)
+    got = stream_ledger(spark, base, work=work)
+    want = stream_ledger(spark, src, work=os.path.join(scratch, "once"))
+    assert spark_rows(got) == spark_rows(want) != first
