@@ -198,10 +198,6 @@ BODY_METRICS = _struct(
     ("date", DateType()), ("value", DoubleType()),
 )
 
-# ---------------------------------------------------------- curated tables
-LEDGER_COLUMNS = ["owner_id", "id", "name", "date", "category", "merchant_name",
-                  "account", "amount", "is_variable", "week", "month"]
-
 STORED = {
     "bank_txns": BANK_TXNS,
     "shared_expenses": SHARED_EXPENSES,
