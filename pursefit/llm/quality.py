@@ -83,7 +83,8 @@ def counted(text: Column) -> Column:
     def counts(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([text_counts(t) for t in texts], columns=COUNTS, dtype="int64")
 
-    return counts(text)
+    # Else a filter on the struct would count each text again for itself.
+    return counts.asNondeterministic()(text)
 
 
 def binomial_at_most(k: int, n: int, p: float) -> float:

@@ -219,7 +219,7 @@ def toxicity(text: Column, chain: Chain) -> Column:
         out = pd.DataFrame(np.vstack([np.empty((0, len(CHAIN))), *found]), columns=CHAIN)
         return out.assign(is_toxic=out[OVERALL] > threshold)
 
-    return score(text)
+    return score.asNondeterministic()(text)
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
