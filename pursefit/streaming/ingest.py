@@ -50,13 +50,17 @@ class AppendNew:
         self.key_schema = StructType([schema[k] for k in source.keys])
         if stored is not None and read_parquet_or_none(
                 spark, self.known, self.key_schema) is None:
-            write_parquet(self.bucketed(stored.select(*source.keys).distinct()),
+            write_parquet(self.by_folder(stored.select(*source.keys).distinct()),
                           self.known, partition_by=[BUCKET])
 
     def bucketed(self, rows: DataFrame) -> DataFrame:
         bucket = F.pmod(F.xxhash64(*self.source.keys), F.lit(BUCKETS)).cast("int")
         return rows.withColumn(BUCKET, bucket)
 
+    def by_folder(self, rows: DataFrame) -> DataFrame:
+        """Bucketed rows gathered by folder, so that each task writes to few of them."""
+        return self.bucketed(rows).hint("rebalance", F.col(BUCKET))
+
     def stored_keys(self, batch_id: int, buckets: list[int]) -> DataFrame:
         """Keys in ``buckets`` of the table as it stood before this batch."""
         here = F.col(BUCKET).isin(buckets)
@@ -74,7 +78,7 @@ class AppendNew:
             new = new_keys_only(first.drop(BUCKET), self.stored_keys(batch_id, buckets),
                                 self.source.keys)
             rows = self.source.finish(new).select(*self.schema.names)
-            write_batch(self.bucketed(rows), self.out, batch_id, also_by=[BUCKET])
+            write_batch(self.by_folder(rows), self.out, batch_id, also_by=[BUCKET])
         finally:
             first.unpersist()
 
