@@ -1,8 +1,8 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
 Each rule scores a document (higher is worse) and rejects it from a cutoff
-on.  A cutoff is used only if an exact binomial test on labelled good
-documents shows that it rejects few of them, separately for every language.
+on.  Cutoffs are used only if exact binomial tests on labelled good documents
+show that all of them together reject few, separately for every language.
 """
 
 from __future__ import annotations
@@ -21,10 +21,12 @@ WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-# All rules together may reject this share of a language's good documents;
-# the chance that they exceed it in any language is below ERROR.
+# Of a language's good documents that the fixed rules keep, all others together may
+# reject this share; the chance that they exceed it in any language is below ERROR.
 FALSE_REJECTIONS = 0.02
 ERROR = 0.05
+# The part of ERROR held back for going on after a cutoff that failed its test.
+RETRIES = 0.1
 # Among certified cutoffs, one lost good document outweighs so many bad ones.
 GOOD_WEIGHT = 10
 
@@ -94,26 +96,52 @@ def binomial_at_most(k: int, n: int, p: float) -> float:
         + i * math.log(p) + (n - i) * math.log1p(-p)) for i in range(k + 1))
 
 
-def certified_cutoff(cutoffs: tuple[float, ...], good: np.ndarray, bad: np.ndarray,
-                     share: float, level: float) -> float | None:
-    """The best cutoff that provably rejects at most ``share`` of good documents.
+def best_cutoffs(rules: dict[str, tuple[float, ...]], good: pd.DataFrame, bad: pd.DataFrame,
+                 share: float, level: float) -> dict[str, float | None]:
+    """Each rule's best cutoff; together they provably reject at most ``share`` of good documents.
 
-    ``good[n]`` and ``bad[n]`` count labelled documents that reach n of the
-    cutoffs, which are the n strictest.  Cutoffs are tested from the most lenient on and the first
-    failure ends the search, so all that passed hold at once at ``level``.
+    ``good`` and ``bad`` tell for each rule how many of its cutoffs a labelled
+    document reaches, which are the strictest, and in ``count`` how many such
+    documents there are.  One set of cutoffs grows from the most lenient ones
+    on, and every test is of the whole set, so the rules need no shares of
+    their own.  Bad documents alone set the order.  A rule stops at its first
+    failure; the others go on at a level so much lower that the chances of
+    error add up to ``level`` at most, whichever tests fail.
     """
-    total = int(good.sum())
-    best, most = None, 0
-    for reached, cutoff in zip(range(len(cutoffs), 0, -1), cutoffs):
-        lost = int(good[reached:].sum())
+    total = int(good["count"].sum())
+    level *= 1 - RETRIES
+    steps = sorted(((reached, rule) for rule in rules for reached in {*bad[rule]} - {0}),
+                   key=lambda step: -step[0])
+    rejected = np.zeros(len(good), bool)
+    best, most, stopped = dict.fromkeys(rules), dict.fromkeys(rules, 0), set()
+    for reached, rule in steps:
+        if rule in stopped:
+            continue
+        here = (good[rule] >= reached).to_numpy()
+        lost = int(good["count"][rejected | here].sum())
         if lost > share * total or binomial_at_most(lost, total, share) > level:
-            break
-        gain = int(bad[reached:].sum()) - GOOD_WEIGHT * lost
-        if gain > most:
-            best, most = cutoff, gain
+            stopped.add(rule)
+            level *= RETRIES / sum(map(len, rules.values()))
+            continue
+        rejected |= here
+        gain = int(bad["count"][bad[rule] >= reached].sum()
+                   - GOOD_WEIGHT * good["count"][here].sum())
+        if gain > most[rule]:
+            best[rule], most[rule] = rules[rule][-reached], gain
     return best
 
 
+def languages_tested(good: np.ndarray, share: float, error: float) -> int:
+    """How many languages have to divide ``error``, given each one's number of good documents.
+
+    One with so few that no cutoff could pass takes no part of it.
+    """
+    n = 1
+    while np.count_nonzero((1 - share) ** good <= (1 - RETRIES) * error / n) > n:
+        n += 1
+    return n
+
+
 def language() -> Column:
     """The group that cutoffs are set for: a code of two or three letters.
 
@@ -130,6 +158,7 @@ def certified_cutoffs(counts: DataFrame, labels: DataFrame,
     ``counts`` has ``doc_id``, ``language`` and ``COUNTS``.  A document
     labelled both ways counts as good; null labels are passed over.
     """
+    kept = counts.where(~fails_fixed_rules(F.col("n_words"), F.col("n_repeat_words")))
     judged = (labels.where("doc_id is not null and quality is not null")
               .groupBy("doc_id").agg(F.max("quality").alias("good")))
 
@@ -138,26 +167,27 @@ def certified_cutoffs(counts: DataFrame, labels: DataFrame,
         return sum((F.col(count) >= c * F.greatest(F.col(of), F.lit(1))).cast("int")
                    for c in cutoffs)
 
-    levels = F.explode(F.array(*[
-        F.struct(F.lit(r).alias("rule"), level(r).alias("level")) for r in RULES]))
     found = settled(
-        counts.join(judged, "doc_id").select("language", "good", levels.alias("r"))
-        .groupBy("language", "good", "r.rule", "r.level").count())
-    tests = len(RULES) * max(1, found.select("language").distinct().count())
+        kept.join(judged, "doc_id").select("language", "good", *[level(r).alias(r) for r in RULES])
+        .groupBy("language", "good", *RULES).count())
+    good = found.where("good = 1").groupBy("language").agg(F.sum("count").alias("n")).toPandas()
+    tests = languages_tested(good["n"].to_numpy(float), share, error)
+    cutoffs = {rule: c for rule, (_, _, c) in RULES.items()}
 
     def certify(group: pd.DataFrame) -> pd.DataFrame:
-        row = {"language": group["language"].iloc[0]}
-        for rule, (_, _, cutoffs) in RULES.items():
-            reached = [np.bincount(part["level"], part["count"], len(cutoffs) + 1)
-                       for part in (group[(group["rule"] == rule) & (group["good"] == g)]
-                                    for g in (1, 0))]
-            row[rule] = certified_cutoff(cutoffs, *reached, share / len(RULES), error / tests)
-        return pd.DataFrame([row])
+        best = best_cutoffs(cutoffs, group[group["good"] == 1], group[group["good"] == 0],
+                            share, error / tests)
+        return pd.DataFrame([{"language": group["language"].iloc[0], **best}])
 
     return settled(found.groupBy("language").applyInPandas(
         certify, "language string, " + ", ".join(f"{r} double" for r in RULES)))
 
 
+def fails_fixed_rules(words: Column, repeated: Column) -> Column:
+    """Whether a document is very short or very repetitive."""
+    return (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
+
+
 def verdicts(counts: Column, cutoffs: Column) -> tuple[Column, Column]:
     """Whether the fixed rules fail a document, and whether all rules keep it.
 
@@ -165,9 +195,7 @@ def verdicts(counts: Column, cutoffs: Column) -> tuple[Column, Column]:
     fixed rules reject very short and very repetitive documents; the certified
     ones a document that reaches any cutoff of its language.
     """
-    words = counts["n_words"]
-    failed = (words < MIN_WORDS) | (
-        100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * words)
+    failed = fails_fixed_rules(counts["n_words"], counts["n_repeat_words"])
     kept = ~failed
     for rule, (count, of, _) in RULES.items():
         reached = counts[count] >= cutoffs[rule] * F.greatest(counts[of], F.lit(1))

@@ -7,11 +7,12 @@ import re
 from math import comb
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from pursefit.llm.quality import (
-    COUNTS, RULES, binomial_at_most, certified_cutoff, good_documents, numbered_words,
-    quality_verdicts, repeated_words, text_counts,
+    COUNTS, RULES, best_cutoffs, binomial_at_most, good_documents, languages_tested,
+    numbered_words, quality_verdicts, repeated_words, text_counts,
 )
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -50,6 +51,14 @@ def test_binomial_tail_is_exact():
         assert binomial_at_most(k, n, p) == pytest.approx(exact, rel=1e-9)
 
 
+def certified_cutoff(cutoffs, good, bad, share, level):
+    """The cutoff of a single rule; ``good[n]`` and ``bad[n]`` documents reach n cutoffs."""
+    def reached(counts):
+        frame = pd.DataFrame({"rule": range(len(counts)), "count": counts})
+        return frame[frame["count"] > 0]
+    return best_cutoffs({"rule": cutoffs}, reached(good), reached(bad), share, level)["rule"]
+
+
 def test_cutoff_needs_evidence_and_stops_at_the_first_failure():
     cutoffs = (.9, .5, .1)
     good, bad = np.array([2000, 0, 0, 0]), np.array([0, 9, 50, 5])
@@ -60,6 +69,40 @@ def test_cutoff_needs_evidence_and_stops_at_the_first_failure():
     assert certified_cutoff(cutoffs, good, bad * 0, .005, .01) is None
 
 
+def test_rules_share_one_allowance_and_one_failure_leaves_the_others():
+    rules = {"a": (.9, .5), "b": (.8, .4), "c": (.7, .3)}
+    columns = [*rules, "count"]
+    bad = pd.DataFrame([(2, 0, 0, 9), (0, 2, 0, 9), (0, 0, 1, 9)], columns=columns)
+    few = pd.DataFrame([(0, 0, 0, 230)], columns=columns)
+    assert best_cutoffs(rules, few, bad, .02, .0125) == {"a": .9, "b": .8, "c": .3}
+    many = pd.DataFrame([(0, 0, 0, 1900), (2, 0, 0, 100)], columns=columns)
+    assert best_cutoffs(rules, many, bad, .02, .0125) == {"a": None, "b": .8, "c": .3}
+    # Each loses under 2 % of the good documents, but all together would lose more.
+    each = pd.DataFrame([(0, 0, 0, 9700), (2, 0, 0, 100), (0, 2, 0, 100), (0, 0, 1, 100)],
+                        columns=columns)
+    bad["count"] = 9000
+    assert best_cutoffs(rules, each, bad, .02, .0125) == {"a": .9, "b": None, "c": None}
+
+
+def test_languages_without_enough_labels_take_no_part_of_the_error():
+    assert languages_tested(np.array([]), .02, .05) == 1
+    assert languages_tested(np.array([2000, 30, 30]), .02, .05) == 1
+    assert languages_tested(np.array([2000, 500, 500, 300, 9]), .02, .05) == 4
+
+
+def test_a_language_with_few_labels_gets_certified_rules(spark):
+    """Texts made up for the test: plain words, and words with symbols that are labelled bad."""
+    rng = random.Random(3)
+    words = [f"wort{i}" for i in range(500)]
+    docs = [(i, " ".join(w + "##" * (i % 6 == 0) for w in rng.choices(words, k=30)),
+             "de" if i < 360 else "en") for i in range(720)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 6 > 0)) for i in range(720) if i % 12],
+                                   "doc_id long, quality int")
+    kept = {r["doc_id"] for r in good_documents(docs, labels).select("doc_id").collect()}
+    assert kept == {i for i in range(720) if i % 6}
+
+
 def test_certified_rules_reject_few_good_documents(spark, tmp_path):
     """Texts made up for the test: plain words, and words with symbols that are labelled bad."""
     rng = random.Random(2)
