@@ -64,26 +64,39 @@ def argument_errors(tool: Column, arguments: Column, tools: Tools) -> Column:
 def dependency_steps(edges: DataFrame) -> DataFrame:
     """(conv_id, call_id, step): one more than the latest step that a call needs.
 
-    ``edges`` has ``conv_id``, ``call_id`` and ``needs``.  Each round closes
-    the edges to calls that wait for nothing any more.  Calls on or behind a
-    circle never close and get a null step.  A round is one join, and there are
-    as many as the longest chain of calls has links.
+    ``edges`` has ``conv_id``, ``call_id`` and ``needs``.  An edge stands for
+    the larger of ``least`` and the step of ``needs`` plus ``more``.  Each
+    round closes the edges to calls that wait for nothing any more, and leads
+    those to a call that waits for one other on to that other.  So rounds grow
+    with the logarithm of a chain; only calls that wait for several open ones
+    at every link take a round for each.  Calls on or behind a circle never
+    close and get a null step.
     """
-    edges = settled(edges.distinct().withColumn("step", F.lit(None).cast("int")))
-    step = 0
+    edges = settled(edges.distinct().select(
+        "*", F.lit(1).cast("long").alias("more"), F.lit(0).cast("long").alias("least"),
+        F.lit(None).cast("long").alias("step")))
+    is_open = F.col("step").isNull()
+    done, only, more = F.coalesce("done", F.lit(0)), F.col("only"), F.col("more")
     while True:
-        step += 1
-        waiting = edges.where("step is null")
-        blocked = waiting.select("conv_id", F.col("call_id").alias("needs"),
-                                 F.lit(True).alias("blocked")).distinct()
-        closed = settled(edges.join(blocked, ["conv_id", "needs"], "left").select(
-            "conv_id", "call_id", "needs",
-            F.coalesce("step", F.when(F.col("blocked").isNull(), step)).alias("step")))
-        moved = closed.where(F.col("step") == step).limit(1).count()
-        edges = closed
-        if not moved:
+        calls = edges.groupBy("conv_id", F.col("call_id").alias("needs")).agg(
+            F.count_if(is_open).alias("open"), F.max("step").alias("done"),
+            F.max(F.when(is_open, F.struct("needs", "more", "least"))).alias("only"))
+        closes = is_open & (F.coalesce("open", F.lit(0)) == 0)
+        leads_on = is_open & (F.col("open") == 1)
+        moved = settled(edges.join(calls, ["conv_id", "needs"], "left").select(
+            "conv_id", "call_id", F.when(leads_on, only["needs"]).otherwise(F.col("needs"))
+            .alias("needs"),
+            # Around a circle the sum would double for ever.
+            F.when(leads_on, F.least(more + only["more"], F.lit(1 << 31))).otherwise(more)
+            .alias("more"),
+            F.when(leads_on, F.greatest("least", done + more, only["least"] + more))
+            .otherwise(F.col("least")).alias("least"),
+            F.when(closes, F.greatest("least", done + more)).otherwise(F.col("step"))
+            .alias("step"), closes.alias("closed")))
+        edges = moved.drop("closed")
+        if not moved.where("closed").limit(1).count():
             return edges.groupBy("conv_id", "call_id").agg(
-                F.when(F.count("step") == F.count("*"), F.max("step")).alias("step"))
+                F.when(F.count("step") == F.count("*"), F.max("step")).cast("int").alias("step"))
 
 
 def link_tool_calls(messages: DataFrame, tools: Tools) -> DataFrame:

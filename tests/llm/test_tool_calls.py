@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import functools
 import json
+import random
 
 import pytest
 
-from pursefit.llm.tool_calls import link_tool_calls
+from pursefit.llm import tool_calls
+from pursefit.llm.tool_calls import dependency_steps, link_tool_calls
 
 TOOLS = {"add": {"a": ("number", True), "b": ("integer", False)},
          "note": {"text": ("string", True), "tags": ("array", False)}, "ping": {}}
@@ -74,3 +77,26 @@ def test_odd_messages(spark):
         (1, 0, "f"): [], (1, 1, "f"): ["repeated id"], (1, 2, None): ["no id", "no result"],
         (None, None, "lonely"): ["no call"]}
     assert linked(spark, []) == {}
+
+
+def test_steps_of_long_chains_take_few_rounds(spark, monkeypatch):
+    rng = random.Random(4)
+    needs = {(1, i): {i - 1} for i in range(1, 200)}
+    needs |= {(2, i): {rng.randrange(i) for _ in range(rng.choice([1, 1, 1, 2]))}
+              for i in range(1, 60)}
+    circle = {(3, 0): {2}, (3, 1): {0}, (3, 2): {1}, (3, 3): {2, 4}, (3, 5): {4}}
+
+    @functools.cache
+    def step(key):
+        return 1 + max(step((key[0], n)) for n in needs[key]) if key in needs else 0
+
+    expected = {key: step(key) for key in needs} | dict.fromkeys(circle) | {(3, 5): 1}
+    rounds = []
+    settled = tool_calls.settled
+    monkeypatch.setattr(tool_calls, "settled", lambda df: rounds.append(1) or settled(df))
+    edges = spark.createDataFrame(
+        [(c, str(i), str(n)) for (c, i), ns in (needs | circle).items() for n in ns],
+        "conv_id long, call_id string, needs string")
+    got = {(r["conv_id"], int(r["call_id"])): r["step"] for r in dependency_steps(edges).collect()}
+    assert got == expected
+    assert len(rounds) < 20
