@@ -23,7 +23,6 @@ from pursefit.llm.tables import corpus_table
 from pursefit.llm.words import Known, WordSplitter, spelled, vocabulary_path
 
 CACHED_WORDS = 300_000
-CACHED_LETTERS = 64
 
 
 class PrefixEncoder:
@@ -131,7 +130,7 @@ class Codec(Known):
         ids = [self.special[word]] if word in self.special else \
             self.encoder.encode(spelled(word))
         found = np.array(ids, "<u4").tobytes(), self.decode(ids)
-        return self.keep(word, found) if len(word) <= CACHED_LETTERS else found
+        return self.keep(word, found)
 
     def decode(self, ids: list[int]) -> str:
         return " ".join([self.token[i] for i in ids])

@@ -171,8 +171,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     found = ranked.join(F.broadcast(runs.alias("r")), on=[
         F.col("p.length") == F.col("r.length"),
         F.col("_rank") >= F.col("run_start"), F.col("_rank") < F.col("run_end")])
-    return found.select("p.*", (F.col("sequence") + F.col("_rank") - F.col("run_start"))
-                        .alias("sequence_id"), "offset").drop("_rank")
+    return found.select(*[f"p.{c}" for c in pieces.columns],
+                        (F.col("sequence") + F.col("_rank") - F.col("run_start"))
+                        .alias("sequence_id"), "offset")
 
 
 def packed_documents(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:

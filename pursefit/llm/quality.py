@@ -217,8 +217,10 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     labels = corpus_table(spark, base, "labels", "doc_id", "quality")
     cutoffs = certified_cutoffs(counts.select("doc_id", language(), "n.*"), labels)
     failed, kept = verdicts(F.col("n"), F.col("cut"))
+    base_counts = COUNTS[:5]
     return with_cutoffs(counts, cutoffs, "cut", "key").select(
-        "doc_id", "n.*", failed.alias("base_failed"), kept.alias("kept"))
+        "doc_id", *[f"n.{c}" for c in base_counts], failed.alias("base_failed"), kept.alias("kept"),
+        *[f"n.{c}" for c in COUNTS if c not in base_counts])
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,10 +33,16 @@ LENGTH = 100
 ANCHOR = 50
 BYTES_AT_ONCE = 1 << 20
 
+# Passages that occur in so many of every SAMPLE-th text are dealt out differently.  There are
+# at most COMMON of them; any others go the usual way, which only takes a task longer.
+SAMPLE, OFTEN, COMMON = 64, 500, 10_000
+
 # A stretch's place packs its first byte, 16 bits that tell texts of one id apart, how many
 # strings it has, and whether an earlier equal one is known already.
 START_SHIFT, TAG_SHIFT, LOST = 24, 8, 128
 
+KEY = ["doc", "tag"]
+
 # Null ids come after all others.
 LAST_ID = (1 << 63) - 1
 
@@ -105,7 +112,13 @@ def parts(text: bytes) -> Iterator[tuple[int, bytes]]:
 
 
 def text_tag(text: bytes) -> int:
-    return int.from_bytes(hashlib.blake2b(text, digest_size=2).digest())
+    """16 bits that tell texts of one id apart, as ``tag_of`` gives them."""
+    return zlib.crc32(text) & 0xFFFF
+
+
+def tag_of(text: Column) -> Column:
+    text = F.coalesce(text, F.lit("")).cast("binary")
+    return F.crc32(text).bitwiseAND(F.lit(0xFFFF))
 
 
 def known_repeats(place: np.ndarray, *keys: np.ndarray) -> np.ndarray:
@@ -138,7 +151,7 @@ def _find_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 first, count, anchor, whole = stretches(part)
                 # Anchors that agree in 48 bits by chance only cause strings to be compared.
                 found.append((np.full(len(first), doc), (first + start << START_SHIFT) + tag + count,
-                              (anchor >> _u8(16)).view("i8"), whole.astype("u4").view("i4")))
+                              (anchor >> _u8(16)).view("i8"), whole.view("i8")))
         doc, place, anchor, whole = map(np.concatenate, zip(*found))
         # Only the first of a batch's equal stretches competes with other batches, so a
         # passage in very many documents sends few rows to the task that compares it.
@@ -154,22 +167,47 @@ def _after_first(*keys: str) -> Column:
     return spot > F.first(spot).over(Window.partitionBy(*keys).orderBy("doc", "place"))
 
 
+def found_stretches(texts: DataFrame) -> DataFrame:
+    return texts.mapInPandas(_find_stretches, "doc long, place long, anchor long, whole long")
+
+
+def common_anchors(texts: DataFrame) -> DataFrame:
+    """Anchors of passages that very many texts hold in differing surroundings."""
+    some = F.pmod(F.xxhash64("doc", "text"), F.lit(SAMPLE)) == 0
+    return (found_stretches(texts.where(some)).where(F.col("place").bitwiseAND(F.lit(LOST)) == 0)
+            .groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("low"),
+                                   F.max("whole").alias("high"))
+            .where((F.col("n") >= OFTEN) & (F.col("low") != F.col("high")))
+            .orderBy(F.desc("n"), "anchor").limit(COMMON)
+            .select("anchor", F.lit(True).alias("common")))
+
+
 def repeated_stretches(texts: DataFrame) -> DataFrame:
-    """Per ``doc`` the places of stretches that repeat as a whole, and of those to look into."""
-    rows = texts.mapInPandas(_find_stretches, "doc long, place long, anchor long, whole int")
+    """Per ``doc`` and ``tag`` the places of stretches that repeat as a whole, and of those to look into."""
+    # A common anchor is known to vary, so its stretches only have to meet their equals.
+    rows = found_stretches(texts).join(F.broadcast(common_anchors(texts)), "anchor", "left").select(
+        "doc", "place", "whole", "common",
+        F.when(F.col("common"), F.xxhash64("anchor", "whole")).otherwise(F.col("anchor"))
+        .alias("anchor"))
     # All of an anchor's stretches are in one partition, sorted for both windows.
     around = Window.partitionBy("anchor")
     judged = rows.repartition("anchor").select(
         "doc", "place",
         (F.col("place").bitwiseAND(F.lit(LOST)) != 0).alias("lost"),
         _after_first("anchor", "whole").alias("later"),
-        (F.min("whole").over(around) != F.max("whole").over(around)).alias("varied"))
+        (F.col("common").isNotNull()
+         | (F.min("whole").over(around) != F.max("whole").over(around))).alias("varied"))
     whole = F.col("lost") | F.col("later")
-    return settled(judged.where(whole | F.col("varied")).groupBy("doc").agg(
+    return settled(judged.where(whole | F.col("varied")).groupBy("doc", _tag()).agg(
         F.collect_list(F.when(whole, F.col("place"))).alias("whole"),
         F.collect_list(F.when(~whole, F.col("place"))).alias("open")))
 
 
+def _tag() -> Column:
+    """The tag that a place holds."""
+    return F.shiftright("place", TAG_SHIFT).bitwiseAND(F.lit(0xFFFF)).alias("tag")
+
+
 def _open_strings(docs: pd.Series, texts: pd.Series, places: pd.Series) -> pd.Series:
     """The hash and place of every string in the stretches to look into."""
     hashed, at = [], []
@@ -200,13 +238,13 @@ def _open_strings(docs: pd.Series, texts: pd.Series, places: pd.Series) -> pd.Se
 
 
 def repeated_strings(texts: DataFrame, stretched: DataFrame) -> DataFrame:
-    """Per ``doc`` the places of single strings that start earlier too."""
+    """Per ``doc`` and ``tag`` the places of single strings that start earlier too."""
     strings = F.pandas_udf(
         _open_strings, "array<struct<string: bigint, place: bigint, lost: boolean>>")
-    rows = (texts.join(stretched.where(F.size("open") > 0).select("doc", "open"), "doc")
+    rows = (texts.join(stretched.where(F.size("open") > 0).select("doc", "tag", "open"), KEY)
             .select("doc", F.inline(strings("doc", "text", "open"))))
     judged = rows.select("doc", "place", (F.col("lost") | _after_first("string")).alias("later"))
-    return judged.where("later").groupBy("doc").agg(F.collect_list("place").alias("single"))
+    return judged.where("later").groupBy("doc", _tag()).agg(F.collect_list("place").alias("single"))
 
 
 def removed_bytes(text: bytes, whole: np.ndarray | None, single: np.ndarray | None) -> np.ndarray:
@@ -223,25 +261,25 @@ def removed_bytes(text: bytes, whole: np.ndarray | None, single: np.ndarray | No
 
 
 def keyed(docs: DataFrame, *columns: Column) -> DataFrame:
-    """``doc``, the id that texts are ordered by, and ``text``, with ``columns`` beside them."""
+    """``doc``, the id that texts are ordered by, ``tag`` and ``text``, with ``columns`` beside them."""
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc"),
-                       "text", *columns)
+                       tag_of(F.col("text")).alias("tag"), "text", *columns)
 
 
 def with_repeats(rows: DataFrame) -> DataFrame:
     """Add ``whole`` and ``single``, the places of repeated strings in each ``text``.
 
-    Takes the result of :func:`keyed`.  With ``doc`` and ``text`` alone the
-    texts are shuffled once and serve both joins.
+    Takes the result of :func:`keyed`.  Without further columns the texts are
+    shuffled once and serve both joins.
 
     Texts are ordered by ``doc_id``, nulls last.  Rows that share an id are
     judged against other ids and against earlier starts in any of them, so a
     row given twice does not lose its text.  Null texts are empty ones.
     """
-    texts = rows.select("doc", "text")
+    texts = rows.select(*KEY, "text")
     stretched = repeated_stretches(texts)
-    return (rows.join(stretched.select("doc", "whole"), "doc", "left")
-            .join(repeated_strings(texts, stretched), "doc", "left"))
+    return (rows.join(stretched.select(*KEY, "whole"), KEY, "left")
+            .join(repeated_strings(texts, stretched), KEY, "left"))
 
 
 def _removal_summary(texts: pd.Series, whole: pd.Series, single: pd.Series) -> pd.DataFrame:

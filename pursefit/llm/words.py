@@ -19,7 +19,9 @@ LETTERS = "a-zA-Z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-ɏ"
 DIGITS = "0-9\xb2\xb3\xb9\xbc-\xbe"
 SPACES = "\t-\r \x85\xa0"
 
-_PLAIN = re.compile("[\x00-ɏ]*")
+# Some capitals below U+0250 have their small letter above it.
+_PLAIN = re.compile("[%s]*" % re.escape("".join(
+    c for c in map(chr, range(0x250)) if len(c.lower()) == 1 and c.lower() <= "ɏ")))
 _WORD = re.compile(
     f"[{LETTERS}]+|'(?:[stmd]|re|ve|ll)|[{DIGITS}]|[^{SPACES}{LETTERS}{DIGITS}]+")
 
@@ -52,15 +54,19 @@ class Known(dict):
 
     The first words met are mostly the frequent ones, so a full store turns
     new ones away.  When it has turned away many times its size, the texts
-    must have changed, and it starts again.
+    must have changed, and it starts again.  Very long words are never kept.
     """
 
+    LETTERS = 64
+
     def __init__(self, limit: int) -> None:
         super().__init__()
         self.limit = limit
         self.turned_away = 0
 
     def keep(self, word: str, value):
+        if len(word) > self.LETTERS:
+            return value
         if len(self) < self.limit:
             self[word] = value
         else:

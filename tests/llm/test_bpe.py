@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pursefit.llm.bpe import codec, encoded, token_digests
+from pursefit.llm.packing import token_ids
 from pursefit.llm.words import Known, vocabulary_path
 
 LIBRARY = Tokenizer.from_file(vocabulary_path())
@@ -59,3 +60,12 @@ def test_tables(spark, tmp_path):
     both = docs.where("doc_id = 3").select(encoded(F.col("text"), vocabulary_path()).alias("e"))
     assert (both.first()["e"]["ids"], both.first()["e"]["decoded"]) == expected("É" * 900)
     assert docs.limit(0).select(encoded(F.col("text"), vocabulary_path())).count() == 0
+
+
+def test_every_character_that_takes_the_short_way():
+    own, packed = codec(vocabulary_path()), token_ids(vocabulary_path())
+    for char in map(chr, range(0x260)):
+        for text in (char, f"a{char}b", f"the{char} {char}ing"):
+            ids = expected(text)[0]
+            assert own.encode(text) == ids, repr(text)
+            assert np.frombuffer(packed.of(text), "<u4").tolist() == ids, repr(text)

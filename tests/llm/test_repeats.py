@@ -90,3 +90,23 @@ def test_long_texts_are_read_in_parts(monkeypatch):
     assert sum(int(p[1].sum()) for _, p in parts) == int(whole[1].sum())
     strings = {int(a) for _, p in parts for a in p[2]}
     assert {int(a) for a in whole[2]} <= strings
+
+
+def test_common_passages_in_differing_surroundings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(repeats, "OFTEN", 3)
+    monkeypatch.setattr(repeats, "SAMPLE", 2)
+    rng = random.Random(5)
+
+    def text(n, letters="abcdefgh "):
+        return "".join(rng.choices(letters, k=n))
+
+    lines = text(90), text(130)
+    rows = [(i, text(rng.randrange(20, 40)) + rng.choice(lines) + text(rng.randrange(20, 40)))
+            for i in range(300)] + [(None, text(30) + lines[1] + text(30)) for _ in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    assert repeats.common_anchors(repeats.keyed(docs)).count() > 0
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = repeat_removals(spark, str(tmp_path)).collect()
+    assert sorted((-1 if r[0] is None else r[0] or -1, *r[1:]) for r in got) == brute(rows)
+    kept = {r["doc_id"]: r["text"] for r in without_repeats(docs).collect()}
+    assert all(kept[i] == t for i, t in rows if i is not None and lines[0] in t)
