@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pursefit import schemas
 from pursefit.config import STARTS, HistoryStart
@@ -41,18 +42,25 @@ METRIC_CONTENT = ["owner_id", "date", "value"]
 class Source:
     """How landed payloads of one source become rows of its stored table.
 
-    ``first`` gives the first landing per key, ``finish`` the stored columns.
-    Work that only stored rows need, such as categorising, is in ``finish``,
-    which runs after known keys are dropped.
+    ``rows`` gives every landed item with its key, ``order`` tells which
+    landing of a key came first (nothing where items of one key are equal),
+    and ``finish`` gives the stored columns.  Work that only stored rows need,
+    such as categorising, is in ``finish``, which runs after known keys are
+    dropped.
     """
 
     keys: list[str]
-    first: Callable[[DataFrame], DataFrame]
+    rows: Callable[[DataFrame], DataFrame]
+    order: list[str] = field(default_factory=list)
     finish: Callable[[DataFrame], DataFrame] = field(default=lambda rows: rows)
 
+    def first_of(self, rows: DataFrame, times: str | None = None) -> DataFrame:
+        """The first landing of each key among ``rows``; ``times`` names a count of all its rows."""
+        return first_per_key(rows, self.keys, self.order, times)
+
     def increment(self, landed: DataFrame, stored: DataFrame) -> DataFrame:
         """Rows to append: first landings whose key is not stored yet."""
-        return self.finish(new_keys_only(self.first(landed), stored, self.keys))
+        return self.finish(new_keys_only(self.first_of(self.rows(landed)), stored, self.keys))
 
 
 def bank_source(rules: DataFrame, storable_only: bool = False) -> Source:
@@ -61,31 +69,27 @@ def bank_source(rules: DataFrame, storable_only: bool = False) -> Source:
     With ``storable_only`` elements that fail a check are passed over, so a
     later sound copy of the same transaction is taken instead.
     """
-    def first(pages: DataFrame) -> DataFrame:
-        elements = B.explode_elements(pages)
-        if storable_only:
-            elements = elements.where(B.is_storable())
-        return first_per_key(elements.withColumn("id", F.col("t.transaction_id")),
-                             ["owner_id", "id"], ["landed_seq", "position"])
+    def elements(pages: DataFrame) -> DataFrame:
+        found = B.explode_elements(pages).withColumn("id", F.col("t.transaction_id"))
+        return found.where(B.is_storable()) if storable_only else found
 
-    return Source(["owner_id", "id"], first, lambda rows: conform_columns(
-        B.typed_elements(rows.drop("id"), rules), schemas.BANK_COLUMNS, schemas.BANK_TXNS))
+    return Source(
+        ["owner_id", "id"], elements, ["landed_seq", "position"],
+        lambda rows: conform_columns(B.typed_elements(rows.drop("id"), rules),
+                                     schemas.BANK_COLUMNS, schemas.BANK_TXNS))
 
 
 def shared_source(groups: DataFrame, rules: DataFrame) -> Source:
     """Live landed expenses, keyed by owner and expense id."""
     return Source(
-        ["owner_id", "id"],
-        lambda payloads: first_per_key(S.live_expenses(payloads), ["owner_id", "id"],
-                                       ["landed_seq"]),
+        ["owner_id", "id"], S.live_expenses, ["landed_seq"],
         lambda rows: conform_columns(S.normalize_shared_expenses(rows, groups, rules),
                                      schemas.SHARED_COLUMNS, schemas.SHARED_EXPENSES))
 
 
 def activity_source() -> Source:
     return Source(
-        ["owner_id", "id"],
-        lambda payloads: first_per_key(payloads, ["owner_id", "id"], ["landed_seq"]),
+        ["owner_id", "id"], lambda payloads: payloads, ["landed_seq"],
         lambda rows: conform_columns(normalize_activities(rows), schemas.ACTIVITY_COLUMNS,
                                      schemas.ACTIVITIES))
 
@@ -95,39 +99,50 @@ def _dated(rows: DataFrame, dates: Column | None) -> DataFrame:
     return rows if dates is None else rows.where(dates)
 
 
-def heart_rows(payloads: DataFrame, dates: Column | None = None) -> DataFrame:
-    """Daily heart rows keyed by content id, identical landings collapsed.
+def _keyed(rows: DataFrame, content: list[str], schema: StructType) -> DataFrame:
+    return rows.withColumn("id", content_id_of(rows, content)).select(*schema.names)
+
+
+def landed_hearts(payloads: DataFrame, dates: Column | None = None) -> DataFrame:
+    """Every landed daily heart row with its content id.
 
     ``dates`` limits the rows before they are keyed; the date is part of the
-    content, so the rest get the same ids and collapse alike.
+    content, so the rest get the same ids.
     """
-    rows = _dated(normalize_heart_zones(payloads), dates)
-    rows = rows.withColumn("id", content_id_of(rows, HEART_CONTENT))
-    return rows.select(*[f.name for f in schemas.HEARTS.fields]).dropDuplicates(["owner_id", "id"])
+    return _keyed(_dated(normalize_heart_zones(payloads), dates), HEART_CONTENT, schemas.HEARTS)
 
 
-def sleep_rows(payloads: DataFrame, dates: Column | None = None) -> DataFrame:
-    rows = _dated(normalize_sleep(payloads), dates)
-    rows = rows.withColumn("id", content_id_of(rows, SLEEP_CONTENT))
-    return rows.select(*[f.name for f in schemas.SLEEPS.fields]).dropDuplicates(["owner_id", "id"])
+def landed_sleeps(payloads: DataFrame, dates: Column | None = None) -> DataFrame:
+    return _keyed(_dated(normalize_sleep(payloads), dates), SLEEP_CONTENT, schemas.SLEEPS)
 
 
-def metric_rows(payloads: DataFrame, dates: Column | None = None) -> DataFrame:
-    """Body-metric rows keyed by content id, separately per metric."""
+def landed_metrics(payloads: DataFrame, dates: Column | None = None) -> DataFrame:
     rows = _dated(normalize_metric_series(payloads), dates).where(F.col("metric").isNotNull())
-    rows = rows.withColumn("id", content_id_of(rows, METRIC_CONTENT))
-    return (rows.select(*[f.name for f in schemas.BODY_METRICS.fields])
-            .dropDuplicates(["owner_id", "metric", "id"]))
+    return _keyed(rows, METRIC_CONTENT, schemas.BODY_METRICS)
 
 
 # Landed wearable tables, their stored schema, and how rows get there.
 WEARABLES = {
-    "heart_payloads": (schemas.HEARTS, Source(["owner_id", "id"], heart_rows)),
-    "sleep_payloads": (schemas.SLEEPS, Source(["owner_id", "id"], sleep_rows)),
-    "metric_payloads": (schemas.BODY_METRICS, Source(["owner_id", "metric", "id"], metric_rows)),
+    "heart_payloads": (schemas.HEARTS, Source(["owner_id", "id"], landed_hearts)),
+    "sleep_payloads": (schemas.SLEEPS, Source(["owner_id", "id"], landed_sleeps)),
+    "metric_payloads": (schemas.BODY_METRICS, Source(["owner_id", "metric", "id"], landed_metrics)),
 }
 
 
+def heart_rows(payloads: DataFrame, dates: Column | None = None) -> DataFrame:
+    """Daily heart rows keyed by content id, identical landings collapsed."""
+    return landed_hearts(payloads, dates).dropDuplicates(["owner_id", "id"])
+
+
+def sleep_rows(payloads: DataFrame, dates: Column | None = None) -> DataFrame:
+    return landed_sleeps(payloads, dates).dropDuplicates(["owner_id", "id"])
+
+
+def metric_rows(payloads: DataFrame, dates: Column | None = None) -> DataFrame:
+    """Body-metric rows keyed by content id, separately per metric."""
+    return landed_metrics(payloads, dates).dropDuplicates(["owner_id", "metric", "id"])
+
+
 def sleep_content_ids(payloads: DataFrame) -> DataFrame:
     """Content id of every landed sleep log."""
     rows = normalize_sleep(payloads)

@@ -12,18 +12,15 @@ from pyspark.sql.types import (
 
 from pursefit import schemas
 from pursefit.functions.units import minutes_to_hours
-from pursefit.operators.merge import first_per_key, new_keys_only
-from pursefit.plans.ingest import landed_days, request_windows
+from pursefit.plans.ingest import Source, landed_days, request_windows
 from pursefit.session import run_folder
 from pursefit.sources.bank import explode_elements
 from pursefit.sources.tables import table_path
 from pursefit.sources.wearables import (
     normalize_heart_zones, normalize_metric_series, normalize_sleep,
 )
-from pursefit.streaming.ingest import landed_stream
-from pursefit.streaming.storage import (
-    BATCH, compact, read_batches, read_current, write_batch,
-)
+from pursefit.streaming.ingest import each_new_row, landed_stream
+from pursefit.streaming.storage import compact, read_current, write_batch
 
 # Batches between snapshots of a change log.
 COMPACT_EVERY = 8
@@ -39,10 +36,6 @@ DAILY = StructType([
     StructField("inflow", schemas.MONEY), StructField("transactions", LongType()),
 ])
 
-COUNTED = StructType([
-    StructField("owner_id", LongType()), StructField("id", StringType()),
-])
-
 
 def readings(heart: DataFrame, sleep: DataFrame, metrics: DataFrame) -> DataFrame:
     """Non-null vital readings of landed payloads (streaming or not)."""
@@ -99,27 +92,23 @@ def stream_daily_spend(spark: SparkSession, base: str, work: str | None = None,
                        files_per_batch: int | None = None) -> DataFrame:
     """Daily money in and out per owner and account from landed bank pages.
 
-    Each (owner, id) counts once, by its first landing: a batch keeps the
-    first element per key, drops keys counted by earlier batches and records
-    the new ones.  The batch's daily deltas are added to the running totals
-    of the days it touches, and the updated totals are written to a change
-    log whose newest row per day is the current table.
+    Each (owner, id) counts once, by its first landing.  A batch's daily
+    deltas are added to the running totals of the days it touches, and the
+    updated totals are written to a change log whose newest row per day is
+    the current table.
     """
     work = work or run_folder(spark, "stream-daily-spend")
-    counted_path, changes = f"{work}/counted", f"{work}/changes"
-    snaps = f"{work}/snapshots"
+    changes, snaps = f"{work}/changes", f"{work}/snapshots"
     keys = ["owner_id", "account", "date"]
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        el = explode_elements(batch).select(
+    def elements(pages: DataFrame) -> DataFrame:
+        return explode_elements(pages).select(
             "owner_id", F.col("t.transaction_id").alias("id"), "landed_seq", "position",
             "account", F.try_to_date(F.col("t.date"), "yyyy-MM-dd").alias("date"),
             F.col("t.amount").alias("amount"))
-        first = first_per_key(el, ["owner_id", "id"], ["landed_seq", "position"])
-        seen = read_batches(spark, counted_path, COUNTED, before=batch_id).drop(BATCH)
-        new = new_keys_only(first, seen, ["owner_id", "id"]).persist()
-        write_batch(new.select("owner_id", "id"), counted_path, batch_id)
-        delta = daily_totals(new.where(F.col("date").isNotNull()))
+
+    def step(new: DataFrame, batch_id: int) -> None:
+        delta = daily_totals(new.where(F.col("date").isNotNull())).persist()
         # Totals as of the previous batch, for the days this batch touches.
         earlier = read_current(spark, changes, DAILY, keys, snaps, upto=batch_id - 1)
         touched = earlier.join(delta.select(*keys), keys, "left_semi")
@@ -128,16 +117,14 @@ def stream_daily_spend(spark: SparkSession, base: str, work: str | None = None,
                         F.sum("inflow").cast("decimal(18,2)").alias("inflow"),
                         F.sum("transactions").cast("long").alias("transactions")))
         write_batch(updated, changes, batch_id)
-        new.unpersist()
+        delta.unpersist()
         if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
             compact(spark, changes, DAILY, keys, snaps)
 
     stream = landed_stream(spark, table_path(base, "bank_pages"), schemas.BANK_PAGES,
                            files_per_batch)
-    query = (stream.writeStream.foreachBatch(step)
-             .option("checkpointLocation", f"{work}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    each_new_row(stream, Source(["owner_id", "id"], elements, ["landed_seq", "position"]),
+                 f"{work}/checkpoint", step)
     return read_current(spark, changes, DAILY, keys, snaps)
 
 

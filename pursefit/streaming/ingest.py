@@ -4,22 +4,19 @@ wearable payloads into their stored tables."""
 from __future__ import annotations
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from pursefit import schemas
-from pursefit.operators.merge import new_keys_only
 from pursefit.plans.ingest import (
     WEARABLES, Source, activity_source, bank_source, shared_source,
 )
 from pursefit.session import run_folder
-from pursefit.sources.tables import read_table, table_path, write_parquet
-from pursefit.streaming.storage import (
-    read_batches, read_parquet_or_none, stream_location, write_batch,
-)
+from pursefit.sources.tables import read_table, table_path
+from pursefit.streaming.storage import read_batches, stream_location, write_batch
 
 
 def landed_stream(spark: SparkSession, location: str, schema: StructType,
@@ -31,75 +28,67 @@ def landed_stream(spark: SparkSession, location: str, schema: StructType,
     return reader.parquet(stream_location(location))
 
 
-BUCKET = "key_bucket"
-BUCKETS = 64
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class AppendNew:
-    """Micro-batch function: append the rows of a batch whose key is not stored yet.
+def null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
+    return [left[k].eqNullSafe(right[k]) for k in keys]
 
-    The keys of the stored table are written once, when the stream starts, in
-    folders by a hash of the key, and appended rows are kept in the same way.
-    A batch reads only the folders that its own keys fall in.
-    """
 
-    def __init__(self, spark: SparkSession, stored: DataFrame | None, work: str,
-                 schema: StructType, source: Source):
-        self.spark, self.source, self.schema = spark, source, schema
-        self.out, self.known = f"{work}/appended", f"{work}/stored-keys"
-        self.key_schema = StructType([schema[k] for k in source.keys])
-        if stored is not None and read_parquet_or_none(
-                spark, self.known, self.key_schema) is None:
-            write_parquet(self.by_folder(stored.select(*source.keys).distinct()),
-                          self.known, partition_by=[BUCKET])
-
-    def bucketed(self, rows: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(*self.source.keys), F.lit(BUCKETS)).cast("int")
-        return rows.withColumn(BUCKET, bucket)
-
-    def by_folder(self, rows: DataFrame) -> DataFrame:
-        """Bucketed rows gathered by folder, so that each task writes to few of them."""
-        return self.bucketed(rows).hint("rebalance", F.col(BUCKET))
-
-    def stored_keys(self, batch_id: int, buckets: list[int]) -> DataFrame:
-        """Keys in ``buckets`` of the table as it stood before this batch."""
-        here = F.col(BUCKET).isin(buckets)
-        keyed = StructType([*self.key_schema, StructField(BUCKET, IntegerType())])
-        rows = read_batches(self.spark, self.out, keyed, before=batch_id)
-        known = read_parquet_or_none(self.spark, self.known, keyed)
-        rows = rows.where(here).select(*self.source.keys)
-        return rows if known is None else rows.unionByName(
-            known.where(here).select(*self.source.keys))
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        first = self.bucketed(self.source.first(batch)).persist()
+def each_new_row(landed: DataFrame, source: Source, checkpoint: str,
+                 use: Callable[[DataFrame, int], None], stored: DataFrame | None = None) -> None:
+    """Call ``use`` with the rows of each micro-batch whose key was never seen before.
+
+    The state store counts how often each key has come, the keys of the
+    ``stored`` stream included, which is read in the first batch.  A key is
+    new if all of that happened in this very batch.  So a batch looks up its
+    own keys and nothing else, however much is stored, and one that is
+    replayed after a failure starts from the counts before it.
+
+    Takes in everything landed so far, then stops.
+    """
+    keys = source.keys
+    seen = source.rows(landed).select(*keys)
+    if stored is not None:
+        seen = seen.unionByName(stored.select(*keys))
+    counts = seen.groupBy(*keys).agg(F.count("*").alias("times"))
+    both = landed.select(F.struct("*").alias("landed")).unionByName(
+        counts.select(F.struct("*").alias("seen")), allowMissingColumns=True)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         try:
-            buckets = [r[0] for r in first.select(BUCKET).distinct().collect()]
-            new = new_keys_only(first.drop(BUCKET), self.stored_keys(batch_id, buckets),
-                                self.source.keys)
-            rows = self.source.finish(new).select(*self.schema.names)
-            write_batch(self.by_folder(rows), self.out, batch_id, also_by=[BUCKET])
+            rows = source.rows(batch.where("landed is not null").select("landed.*"))
+            times = batch.where("seen is not null").select("seen.*")
+            first = source.first_of(rows, times="times")
+            new = first.join(times, null_safe(first, times, [*keys, "times"]), "left_semi")
+            use(new.drop("times"), batch_id)
         finally:
-            first.unpersist()
-
+            batch.unpersist()
 
-def run_available(stream: DataFrame, fn, checkpoint: str) -> None:
-    """Process everything landed so far, then stop."""
-    query = (stream.writeStream.foreachBatch(fn)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    spark = landed.sparkSession
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        (both.writeStream.outputMode("update").foreachBatch(step)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+         .awaitTermination())
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
-def _append_job(spark: SparkSession, base: str, landed: str, stored_name: str | None,
+def _append_job(spark: SparkSession, base: str, landed: str, stored: str | None,
                 schema: StructType, source: Source, work: str,
                 files_per_batch: int | None) -> DataFrame:
-    stored = read_table(spark, base, stored_name) if stored_name else None
-    fn = AppendNew(spark, stored, work, schema, source)
-    stream = landed_stream(spark, table_path(base, landed), schemas.ALL_TABLES[landed],
-                           files_per_batch)
-    run_available(stream, fn, f"{work}/checkpoint")
-    return read_batches(spark, fn.out, schema).select(*schema.names)
+    """Append the new rows of each batch below ``work``; returns all rows appended."""
+    out = f"{work}/appended"
+    each_new_row(
+        landed_stream(spark, table_path(base, landed), schemas.ALL_TABLES[landed], files_per_batch),
+        source, f"{work}/checkpoint",
+        lambda rows, batch_id: write_batch(source.finish(rows).select(*schema.names), out, batch_id),
+        stored and landed_stream(spark, table_path(base, stored), schemas.ALL_TABLES[stored]))
+    return read_batches(spark, out, schema).select(*schema.names)
 
 
 def _schema_of(columns: Sequence[str], table: StructType) -> StructType:

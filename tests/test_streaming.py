@@ -88,19 +88,22 @@ def test_wearable_stream_restart(spark, scratch):
     assert spark_rows(got, want.columns) == spark_rows(want)
 
 
-def test_a_batch_reads_only_folders_its_keys_fall_in(spark, scratch):
-    stored = spark.range(500).select(F.lit(1).cast("long").alias("owner_id"), "id")
+def test_keys_that_are_stored_or_came_before_never_count_as_new(spark, scratch):
     schema = StructType([StructField("owner_id", LongType()), StructField("id", LongType())])
-    job = stream_ingest.AppendNew(spark, stored, scratch, schema,
-                                  ingest.Source(["owner_id", "id"], lambda rows: rows))
-    keys = job.bucketed(stored.where("id = 7"))
-    bucket = keys.first()[stream_ingest.BUCKET]
-    files = job.stored_keys(0, [bucket]).inputFiles()
-    plan = job.stored_keys(0, [bucket])._jdf.queryExecution().executedPlan().toString()
-    assert files and "PartitionFilters: [isnotnull(key_bucket" in plan.replace("\n", "") or \
-        "PartitionFilters: [(key_bucket" in plan
-    job(stored.where("id < 3").unionByName(stored.select("owner_id", (F.col("id") + 500).alias("id"))), 0)
-    assert spark.read.parquet(job.out).count() == 500
+    base, rows = os.path.join(scratch, "t"), spark.range(500).select(
+        F.when(F.col("id") > 9, F.lit(1)).cast("long").alias("owner_id"), "id")
+    rows.coalesce(1).write.parquet(f"{base}/stored")
+    source, found = ingest.Source(["owner_id", "id"], lambda landed: landed), {}
+    for first, last in ((490, 510), (505, 520), (0, 10), (515, 530)):
+        landed = spark.range(first, last).select(F.lit(1).cast("long").alias("owner_id"), "id")
+        landed.unionByName(landed).coalesce(1).write.mode("append").parquet(f"{base}/landed")
+
+        stream_ingest.each_new_row(
+            stream_ingest.landed_stream(spark, f"{base}/landed", schema), source, f"{scratch}/c",
+            lambda new, batch_id: found.update({batch_id: [r["id"] for r in new.collect()]}),
+            stream_ingest.landed_stream(spark, f"{base}/stored", schema))
+    assert {b: sorted(ids) for b, ids in found.items()} == {
+        0: [*range(500, 510)], 1: [*range(510, 520)], 2: [*range(10)], 3: [*range(520, 530)]}
 
 
 def test_daily_spend_stream_restart_counts_each_id_once(spark, scratch):
