@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pursefit import schemas
+from pursefit.config import RECONCILE, ReconcileParams
 from pursefit.operators.merge import last_per_key, new_keys_only
-from pursefit.plans.refresh import BANK_STORED, append_new, stored_table
+from pursefit.plans.ingest import bank_source
+from pursefit.plans.ledger import build_ledger
+from pursefit.plans.refresh import BANK_STORED, DELETED, SHARED_STORED
 from pursefit.session import run_folder
 from pursefit.sources import bank as B
+from pursefit.sources.published import Published
 from pursefit.sources.shared import normalize_shared_expenses
-from pursefit.sources.tables import conform_columns, read_table, write_parquet
+from pursefit.sources.tables import conform, conform_columns, read_table
 
 
 def backfill_outcomes(pages: DataFrame, stored: DataFrame) -> DataFrame:
@@ -40,28 +47,43 @@ def backfill_outcomes(pages: DataFrame, stored: DataFrame) -> DataFrame:
             .withColumn("outcome", outcome).drop("first", "held"))
 
 
-def load_bank_backfill(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Load older bank history and account for every element received.
+def backfill(tables: Published, base: str) -> DataFrame:
+    """Add sound older bank history to ``tables``, and broken elements whole to a quarantine.
 
-    Sound new transactions are appended below ``out``, broken ones go whole to
-    a quarantine table there, and loading the same pages again adds nothing.
+    Returns every element received with its outcome.
     """
-    out = out or run_folder(spark, "backfill")
-    appended, quarantine = f"{out}/bank_txns_appended", f"{out}/bank_quarantine"
-    stored = stored_table(spark, read_table(spark, base, "bank_txns"), appended, BANK_STORED)
-    # Kept before the append, which changes the table that it was worked out from.
-    found = backfill_outcomes(read_table(spark, base, "bank_backfill_pages"), stored).checkpoint()
-    new = B.typed_elements(found.where("outcome = 'stored'"),
-                           read_table(spark, base, "category_rules"))
-    append_new(spark, new, appended, BANK_STORED)
+    source = functools.partial(read_table, tables.spark, base)
+    stored = tables.read("bank_txns", BANK_STORED, source("bank_txns"))
+    found = backfill_outcomes(source("bank_backfill_pages"), stored).checkpoint()
+    tables.append("bank_txns", B.typed_elements(found.where("outcome = 'stored'"),
+                                                source("category_rules")), BANK_STORED)
     broken = found.where("outcome = 'quarantined'").drop("outcome")
-    held = stored_table(spark, spark.createDataFrame([], broken.schema), quarantine, broken.schema)
-    append_new(spark, new_keys_only(broken, held, ["landed_seq", "position"]).checkpoint(),
-               quarantine, broken.schema)
+    held = tables.read("backfill_quarantine", broken.schema)
+    tables.append("backfill_quarantine",
+                  new_keys_only(broken, held, ["landed_seq", "position"]), broken.schema)
     return found.select("landed_seq", "position", "owner_id", "transaction_id", "reasons",
                         "outcome")
 
 
+def load_bank_backfill(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Load older bank history and account for every element received.
+
+    The corrected table is published below ``out``, where a refresh takes it
+    up; loading the same pages again adds nothing.
+    """
+    tables = Published(spark, out or run_folder(spark, "backfill"))
+    found = backfill(tables, base)
+    tables.publish()
+    return found
+
+
+def latest_payloads(payloads: DataFrame, updates: DataFrame) -> DataFrame:
+    """The last landing of every shared expense; all of ``updates`` landed after ``payloads``."""
+    landed = payloads.withColumn("_later", F.lit(0)).unionByName(
+        updates.withColumn("_later", F.lit(1)))
+    return last_per_key(landed, ["owner_id", "id"], ["_later", "landed_seq"]).drop("_later")
+
+
 def synced_expenses(stored: DataFrame, payloads: DataFrame, updates: DataFrame,
                     groups: DataFrame, rules: DataFrame) -> DataFrame:
     """The shared-expense table after the source's edits and deletions.
@@ -70,19 +92,60 @@ def synced_expenses(stored: DataFrame, payloads: DataFrame, updates: DataFrame,
     removes them if it is deleted.  Expenses without a payload stay as they are.
     """
     key = ["owner_id", "id"]
-    landed = payloads.withColumn("_later", F.lit(0)).unionByName(
-        updates.withColumn("_later", F.lit(1)))
-    latest = last_per_key(landed, key, ["_later", "landed_seq"]).drop("_later")
+    latest = latest_payloads(payloads, updates)
     rows = conform_columns(normalize_shared_expenses(latest, groups, rules),
                            schemas.SHARED_COLUMNS, schemas.SHARED_EXPENSES)
-    return stored.select(*schemas.SHARED_COLUMNS).join(landed.select(*key), key, "left_anti") \
+    return stored.select(*schemas.SHARED_COLUMNS).join(latest.select(*key), key, "left_anti") \
         .select(*schemas.SHARED_COLUMNS).unionByName(rows)
 
 
+def sync(tables: Published, base: str) -> DataFrame:
+    """Bring the shared expenses of ``tables`` in line with their source; returns them."""
+    source = functools.partial(read_table, tables.spark, base)
+    payloads, updates = source("expense_payloads"), source("expense_updates")
+    stored = tables.read("shared_expenses", SHARED_STORED, source("shared_expenses"))
+    tables.replace("shared_expenses_deleted", conform(
+        latest_payloads(payloads, updates).where("deleted_at is not null"), DELETED))
+    return tables.replace("shared_expenses", synced_expenses(
+        stored, payloads, updates, source("expense_groups"), source("category_rules")))
+
+
 def sync_shared_expenses(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Write the synced shared-expense table and return it."""
-    path = f"{out or run_folder(spark, 'sync')}/shared_expenses"
-    write_parquet(synced_expenses(*[read_table(spark, base, t) for t in (
-        "shared_expenses", "expense_payloads", "expense_updates", "expense_groups",
-        "category_rules")]), path)
-    return spark.read.parquet(path)
+    """Publish the synced shared-expense table below ``out`` and return it."""
+    tables = Published(spark, out or run_folder(spark, "sync"))
+    synced = sync(tables, base)
+    tables.publish()
+    return synced
+
+
+def restated_spend(spark: SparkSession, base: str, out: str | None = None,
+                   start: dt.date = dt.date(2021, 3, 15), end: dt.date = dt.date(2023, 7, 5),
+                   p: ReconcileParams = RECONCILE) -> DataFrame:
+    """Monthly spend before and after every landed correction, and the change.
+
+    Older bank history, new bank pages without their broken elements, and the
+    source's edits of shared expenses go into the stored tables, which are
+    published together below ``out``.  Another run there finds nothing to
+    correct, so every change is 0.
+    """
+    tables = Published(spark, out or run_folder(spark, "restated"))
+    source = functools.partial(read_table, spark, base)
+
+    def spend(name: str) -> DataFrame:
+        led = build_ledger(tables.read("bank_txns", BANK_STORED, source("bank_txns")),
+                           tables.read("shared_expenses", SHARED_STORED, source("shared_expenses")),
+                           start, end, p)
+        return led.groupBy("owner_id", "month", "category").agg(F.sum("amount").alias(name))
+
+    reported = spend("reported")
+    backfill(tables, base)
+    bank = tables.read("bank_txns", BANK_STORED, source("bank_txns"))
+    tables.append("bank_txns", bank_source(source("category_rules"), storable_only=True).increment(
+        source("bank_pages"), bank), BANK_STORED)
+    sync(tables, base)
+    tables.publish()
+    both = reported.unionByName(spend("corrected"), allowMissingColumns=True)
+    amounts = [F.coalesce(F.sum(c), F.lit(0)).cast(schemas.MONEY).alias(c)
+               for c in ("reported", "corrected")]
+    return (both.groupBy("owner_id", "month", "category").agg(*amounts)
+            .withColumn("change", (F.col("corrected") - F.col("reported")).cast(schemas.MONEY)))

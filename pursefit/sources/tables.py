@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -45,6 +46,17 @@ def read_table(spark: SparkSession, base: str, name: str,
     return reader.parquet(table_path(base, name))
 
 
+def read_parquet_or_none(spark: SparkSession, path: str,
+                        schema: StructType) -> DataFrame | None:
+    """Scan ``path`` with ``schema``; None when nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Scan a headed CSV written by :func:`write_csv`, typed by ``schema``.
 

@@ -4,27 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from pursefit.operators.merge import last_per_key
+from pursefit.sources.tables import read_parquet_or_none
 
 BATCH = "batch_id"
 
 
-def read_parquet_or_none(spark: SparkSession, path: str,
-                        schema: StructType) -> DataFrame | None:
-    """Scan ``path`` with ``schema``; None when nothing was written there yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
 def stream_location(path: str) -> str:
     """A file-stream location for a landed table: a glob matching exactly
     ``path``, which works whether the table is one file or a landing folder

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pursefit.plans import corrections
+from pursefit.sources.published import Published
 from pursefit.sources.tables import read_table
 from tests.conftest import data_root
 from tests.helpers import spark_rows
@@ -15,14 +16,19 @@ def test_backfill_replay_appends_nothing(spark, scratch):
     first = corrections.load_bank_backfill(spark, base, scratch).groupBy("outcome").count()
     first = {r["outcome"]: r["count"] for r in first.collect()}
     assert first["stored"] > 0 and first["quarantined"] > 0
-    folders = [os.path.join(scratch, t) for t in ("bank_txns_appended", "bank_quarantine")]
-    before = [spark_rows(spark.read.parquet(f).select("owner_id")) for f in folders]
+
+    def owners():
+        tables = Published(spark, scratch).tables
+        return [spark_rows(spark.read.parquet(*tables[t].paths).select("owner_id"))
+                for t in ("bank_txns", "backfill_quarantine")]
+
+    before = owners()
     assert [sum(b.values()) for b in before] == [first["stored"], first["quarantined"]]
     again = corrections.load_bank_backfill(spark, base, scratch).groupBy("outcome").count()
     again = {r["outcome"]: r["count"] for r in again.collect()}
     assert "stored" not in again
     assert again["duplicate"] == first["duplicate"] + first["stored"]
-    assert [spark_rows(spark.read.parquet(f).select("owner_id")) for f in folders] == before
+    assert owners() == before
 
 
 def test_syncing_twice_changes_nothing(spark):
@@ -31,3 +37,9 @@ def test_syncing_twice_changes_nothing(spark):
     rest = [read_table(spark, base, t) for t in names]
     once = corrections.synced_expenses(read_table(spark, base, "shared_expenses"), *rest)
     assert spark_rows(corrections.synced_expenses(once, *rest)) == spark_rows(once)
+
+
+def test_restating_twice_changes_nothing(spark, scratch):
+    base = os.path.join(data_root(), "sf0.01")
+    assert corrections.restated_spend(spark, base, scratch).where("change != 0").count() > 0
+    assert corrections.restated_spend(spark, base, scratch).where("change != 0").count() == 0

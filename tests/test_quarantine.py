@@ -10,6 +10,7 @@ from pursefit import schemas
 from pursefit.plans import refresh
 from pursefit.plans.ingest import bank_source
 from pursefit.sources.bank import bank_page_violations
+from pursefit.sources.published import Published
 from pursefit.sources.tables import read_table, table_path
 from pursefit.streaming import aggregates
 from tests.conftest import data_root
@@ -62,12 +63,12 @@ def test_refresh_keeps_broken_elements_out_of_the_stored_table(spark, scratch):
     spark.createDataFrame(PAGES, schemas.BANK_PAGES).write.parquet(table_path(base, "bank_pages"))
     out = os.path.join(scratch, "stored")
     rows = {r.table_name: r.rows for r in refresh.refresh_all(spark, base, out).collect()}
-    assert (rows["bank_txns_appended"], rows["bank_quarantine"]) == (2, 5)
-    held = spark.read.parquet(f"{out}/bank_quarantine")
+    assert (rows["bank_txns"], rows["bank_quarantine"]) == (2, 5)
+    held = spark.read.parquet(*Published(spark, out).tables["bank_quarantine"].paths)
     assert {(r.landed_seq, r.position) for r in held.collect()} == {
         (1, 0), (1, 1), (1, 2), (1, 4), (2, 2)}
     again = {r.table_name: r.rows for r in refresh.refresh_all(spark, base, out).collect()}
-    assert (again["bank_txns_appended"], again["bank_quarantine"]) == (0, 0)
+    assert (again["bank_txns"], again["bank_quarantine"]) == (0, 0)
 
 
 def test_daily_spend_counts_a_null_id_once_however_batches_fall(spark, scratch):
