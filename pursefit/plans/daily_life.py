@@ -6,9 +6,10 @@ import datetime as dt
 import functools
 import itertools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pursefit.config import SEASON, SkiSeason
 from pursefit.functions.text import title_case
 from pursefit.operators.merge import last_per_key
 from pursefit.plans import fitness
@@ -70,3 +71,34 @@ def habit_correlations(spark: SparkSession, base: str) -> DataFrame:
                  F.when(moves, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation)))
                  .alias("correlation"))
             .where("days >= 2"))
+
+
+def ski_trips(days: DataFrame, rest_days: int = 1) -> DataFrame:
+    """Ski days joined to trips; at most ``rest_days`` days lie between two of a trip."""
+    by_day = Window.partitionBy("owner_id").orderBy("date")
+    opens = F.datediff("date", F.lag("date").over(by_day)) > rest_days + 1
+    return (days.withColumn("opens", F.coalesce(opens, F.lit(True)).cast("int"))
+            .withColumn("trip", F.sum("opens").over(by_day))
+            .groupBy("owner_id", "trip").agg(
+                F.min("date").alias("first_day"), F.max("date").alias("last_day"),
+                F.count("*").alias("ski_days"), F.sum("elevation").alias("elevation"),
+                F.max("max_speed").alias("max_speed")).drop("trip"))
+
+
+def ski_trip_costs(spark: SparkSession, base: str, season: SkiSeason = SEASON) -> DataFrame:
+    """What each ski trip gave, and the variable spending on its days.
+
+    Spending is summed per day first and met by the few days of each trip, so
+    the ledger is neither multiplied nor searched for date ranges.
+    """
+    trips = ski_trips(fitness.ski_season_daily(spark, base, season))
+    led = build_ledger(read_table(spark, base, "bank_txns"),
+                       read_table(spark, base, "shared_expenses"), season.start, season.end)
+    daily = led.where("is_variable").groupBy("owner_id", "date").agg(F.sum("amount").alias("spend"))
+    spent = (trips.select("owner_id", "first_day",
+                          F.explode(F.sequence("first_day", "last_day")).alias("date"))
+             .join(daily, ["owner_id", "date"])
+             .groupBy("owner_id", "first_day").agg(F.sum("spend").alias("spend")))
+    spend = F.coalesce("spend", F.lit(0)).cast("decimal(18,2)")
+    return (trips.join(spent, ["owner_id", "first_day"], "left").withColumn("spend", spend)
+            .withColumn("spend_per_ski_day", F.col("spend").cast("double") / F.col("ski_days")))

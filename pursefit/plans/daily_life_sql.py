@@ -1,6 +1,8 @@
 """Plain SQL statements of the daily log and its correlations, for checking (DuckDB)."""
 
-from pursefit.plans.fitness_sql import BODY_METRICS_DAILY_SQL, SLEEP_NIGHTLY_SQL
+from pursefit.plans.fitness_sql import (
+    BODY_METRICS_DAILY_SQL, SKI_SEASON_DAILY_SQL, SLEEP_NIGHTLY_SQL,
+)
 from pursefit.plans.ledger_sql import with_ledger
 from pursefit.sources.payloads_sql import HEART_ELEMENTS
 
@@ -54,3 +56,23 @@ SELECT x.owner_id, x.label AS measure_a, y.label AS measure_b, count(*) AS days,
 FROM m x JOIN m y ON x.owner_id = y.owner_id AND x.date = y.date AND x.label < y.label
 WHERE x.v IS NOT NULL AND y.v IS NOT NULL
 GROUP BY ALL HAVING count(*) >= 2"""
+
+SKI_TRIP_COSTS_SQL = f"""
+WITH days AS ({SKI_SEASON_DAILY_SQL}),
+led AS (SELECT * FROM ({with_ledger(start="2022-11-01")} SELECT * FROM led)),
+opened AS (
+  SELECT *, coalesce(date - lag(date) OVER (PARTITION BY owner_id ORDER BY date), 9) > 2 AS opens
+  FROM days
+),
+numbered AS (
+  SELECT *, count(*) FILTER (opens) OVER (PARTITION BY owner_id ORDER BY date) AS trip FROM opened
+),
+trips AS (
+  SELECT owner_id, min(date) AS first_day, max(date) AS last_day, count(*) AS ski_days,
+         sum(elevation) AS elevation, max(max_speed) AS max_speed
+  FROM numbered GROUP BY owner_id, trip
+)
+SELECT *, CAST(spend AS DOUBLE) / ski_days AS spend_per_ski_day
+FROM (SELECT t.*, CAST(coalesce((SELECT sum(amount) FROM led l WHERE l.owner_id = t.owner_id
+        AND is_variable AND l.date BETWEEN first_day AND last_day), 0) AS DECIMAL(18,2)) AS spend
+      FROM trips t)"""

@@ -1,5 +1,7 @@
 """Plain SQL statements of the finance jobs, for checking them (DuckDB)."""
 
+from pursefit.plans.corrections_sql import LATEST
+
 GROUP_BALANCES_SQL = """
 SELECT owner_id, group_id, max(group_name) AS group_name,
        CAST(coalesce(sum(net_balance), 0) AS DECIMAL(18,2)) AS balance,
@@ -23,3 +25,25 @@ SELECT owner_id, account, CAST(date_trunc('month', date) AS DATE) AS month,
             - coalesce(-sum(amount) FILTER (WHERE amount < 0), 0) AS DECIMAL(18,2)) AS net,
        count(*) AS rows
 FROM bank_txns GROUP BY ALL"""
+
+GROUP_SETTLE_UP_SQL = f"""{LATEST},
+u AS (
+  SELECT owner_id, group_id, unnest(users) AS u FROM latest
+  WHERE deleted_at IS NULL AND group_id <> 0
+),
+b AS (
+  SELECT owner_id, group_id, u.id AS user_id,
+         sum(coalesce(TRY_CAST(u.net_balance AS DECIMAL(18,2)), 0)) AS balance
+  FROM u WHERE u.id IS NOT NULL GROUP BY ALL
+),
+laid AS (
+  SELECT *, sum(abs(balance)) OVER (PARTITION BY owner_id, group_id, balance < 0
+            ORDER BY abs(balance) DESC, user_id ROWS UNBOUNDED PRECEDING) AS stop
+  FROM b WHERE balance <> 0
+)
+SELECT d.owner_id, d.group_id, d.user_id AS payer_id, c.user_id AS payee_id,
+       CAST(least(d.stop, c.stop) - greatest(d.stop + d.balance, c.stop - c.balance) AS DECIMAL(18,2))
+         AS amount
+FROM laid d JOIN laid c ON d.owner_id = c.owner_id AND d.group_id = c.group_id
+WHERE d.balance < 0 AND c.balance > 0
+  AND least(d.stop, c.stop) > greatest(d.stop + d.balance, c.stop - c.balance)"""

@@ -174,6 +174,23 @@ def late_rows(increment: DataFrame, stored: DataFrame) -> DataFrame:
                     F.datediff("watermark", "date").alias("days_late")))
 
 
+def resume_dates(late: DataFrame, stored: DataFrame, share: float = 0.95,
+                 start: dt.date = STARTS.bank, accuracy: int = 10_000) -> DataFrame:
+    """Per owner and account, the day a fetch must start from to catch ``share`` of late rows.
+
+    How late rows arrive is summed up per account name over all owners by a
+    mergeable quantile sketch, whose rank is off by one in ``accuracy`` at most.
+    """
+    lags = late.groupBy("account").agg(
+        F.percentile_approx("days_late", share, accuracy).alias("lag_days"))
+    return (stored.groupBy("owner_id", "account").agg(F.max("date").alias("latest_date"))
+            .join(lags, "account", "left")
+            .withColumn("lag_days", F.coalesce("lag_days", F.lit(0)))
+            .select("owner_id", "account", "latest_date", "lag_days",
+                    F.greatest(F.date_sub("latest_date", F.col("lag_days")), F.lit(start))
+                    .alias("resume_from")))
+
+
 def conflicting_ids(stored: DataFrame) -> DataFrame:
     """Stored (owner, id) pairs carrying more than one version of the row."""
     version = ["name", "date", "category", "merchant_name", "account", "amount"]
@@ -284,6 +301,10 @@ def late_bank_rows(spark: SparkSession, base: str) -> DataFrame:
     return late_rows(ingest_bank_pages(spark, base), read_table(spark, base, "bank_txns"))
 
 
+def bank_resume_dates(spark: SparkSession, base: str) -> DataFrame:
+    return resume_dates(late_bank_rows(spark, base), read_table(spark, base, "bank_txns"))
+
+
 def conflicting_bank_ids(spark: SparkSession, base: str) -> DataFrame:
     return conflicting_ids(read_table(spark, base, "bank_txns"))
 

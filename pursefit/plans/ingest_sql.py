@@ -144,3 +144,12 @@ w AS (
 SELECT owner_id, resource, window_start,
        least(window_start + 100, DATE '2024-01-31') AS window_end
 FROM w"""
+
+BANK_RESUME_DATES_SQL = f"""
+WITH lags AS (
+  SELECT account, quantile_disc(days_late, 0.95) AS lag FROM ({LATE_BANK_ROWS_SQL}) GROUP BY account
+),
+latest AS (SELECT owner_id, account, max(date) AS latest_date FROM bank_txns GROUP BY ALL)
+SELECT owner_id, account, latest_date, coalesce(lag, 0) AS lag_days,
+       greatest(latest_date - CAST(coalesce(lag, 0) AS INTEGER), DATE '2022-03-16') AS resume_from
+FROM latest LEFT JOIN lags USING (account)"""

@@ -91,3 +91,28 @@ def learned_fill(bank: DataFrame, held_out: Column | None = None) -> DataFrame:
 
 def learned_category_fill(spark: SparkSession, base: str) -> DataFrame:
     return learned_fill(read_table(spark, base, "bank_txns"))
+
+
+def resolved_merchants(bank: DataFrame, held_out: Column | None = None) -> DataFrame:
+    """Rows that are held out or have no merchant name, with the one their payee stands for.
+
+    A payee is told by its folded name.  It stands for the merchant that most
+    of its rows with a merchant name have; payees whose rows do not agree,
+    such as insurers, stand for none.
+    """
+    held_out = held_out if held_out is not None else F.col("id").rlike(r"\d$")
+    # Upper case first, since some small letters have a longer capital form.
+    payee = normalized_name(F.upper("name"))
+    rows = bank.withColumn("held_out", F.coalesce(held_out, F.lit(False))).withColumn("payee", payee)
+    counts = (rows.where(~F.col("held_out") & F.col("merchant_name").isNotNull() & (F.col("payee") != ""))
+              .groupBy("payee", "merchant_name").agg(F.count("*").alias("n")))
+    best = F.min(F.struct((-F.col("n")).alias("fewer"), "merchant_name"))
+    known = (counts.groupBy("payee").agg(best.alias("best"), F.sum("n").alias("all"))
+             .where(-2 * F.col("best.fewer") > F.col("all"))
+             .select("payee", F.col("best.merchant_name").alias("resolved")))
+    return (rows.where(F.col("held_out") | F.col("merchant_name").isNull()).join(known, "payee", "left")
+            .select("owner_id", "id", "name", "held_out", "merchant_name", "resolved"))
+
+
+def resolve_merchants(spark: SparkSession, base: str) -> DataFrame:
+    return resolved_merchants(read_table(spark, base, "bank_txns"))

@@ -8,7 +8,7 @@ identified by the page's ``landed_seq`` and the element's position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pursefit.functions.dates import iso_date
@@ -99,7 +99,54 @@ def page_completeness(pages: DataFrame) -> DataFrame:
         (F.col("fetched") >= F.col("_last.total_transactions")).alias("complete"))
 
 
+def page_coverage(pages: DataFrame) -> DataFrame:
+    """Each request's offsets as runs that are wholly received or wholly missing.
+
+    ``pages`` may hold several feeds, told apart by ``source_table``.  Pages
+    become intervals; sorted by start, one begins a new run where it leaves a
+    gap to all intervals before it.  No offset is ever listed on its own.
+    """
+    request = ["source_table", "owner_id", "account", "request_id"]
+    n = F.coalesce(F.size("transactions"), F.lit(0))
+    newest = F.max(F.struct("page_offset", "landed_seq", "total_transactions"))
+    # Just before offset 0 every request has a mark, so that a gap can follow it.
+    totals = pages.groupBy(*request).agg(newest["total_transactions"].alias("total"))
+    marks = totals.select(*request, F.lit(-1).cast("long").alias("first"),
+                          F.lit(-1).cast("long").alias("last"))
+    landed = (pages.where(n > 0).select(
+        *request, F.greatest("page_offset", F.lit(0)).alias("first"),
+        (F.col("page_offset") + n - 1).alias("last")).where("last >= first").distinct())
+    of_request = Window.partitionBy(*request)
+    in_order = of_request.orderBy("first", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = (landed.unionByName(marks)
+            .withColumn("opens", F.coalesce(F.col("first") > reached + 1, F.lit(True)).cast("int"))
+            .withColumn("run", F.sum("opens").over(
+                in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .groupBy(*request, "run").agg(F.min("first").alias("first"), F.max("last").alias("last")))
+    after = F.coalesce(F.lead("first").over(of_request.orderBy("first")), F.col("total"))
+    end = F.col("total") - 1
+
+    def run(first: Column, last: Column, received: bool) -> Column:
+        return F.struct(first.alias("from_offset"), F.least(last, end).alias("to_offset"),
+                        F.lit(received).alias("received"))
+
+    return (runs.join(totals, request).withColumn("after", after)
+            .select(*request, F.inline(F.array(
+                run(F.greatest("first", F.lit(0)), F.col("last"), True),
+                run(F.col("last") + 1, F.col("after") - 1, False))))
+            .where("to_offset >= from_offset")
+            .withColumn("transactions", F.col("to_offset") - F.col("from_offset") + 1))
+
+
 # ------------------------------------------------------------------ jobs
+def bank_page_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Which transactions of each landed bank request arrived and which are missing."""
+    feeds = [read_table(spark, base, name).withColumn("source_table", F.lit(name))
+             for name in ("bank_pages", "bank_backfill_pages")]
+    return page_coverage(feeds[0].unionByName(feeds[1]))
+
+
 def _pages(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "bank_pages")
 

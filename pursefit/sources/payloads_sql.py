@@ -250,3 +250,33 @@ SELECT r.category, r.field, r.value, coalesce(l.d, 0) AS landed_decided,
 FROM rule r
 LEFT JOIN c l ON l.landed AND (l.category, l.field, l.value) = (r.category, r.field, r.value)
 LEFT JOIN c s ON NOT s.landed AND (s.category, s.field, s.value) = (r.category, r.field, r.value)"""
+
+# Every expected offset on its own line, and whether any page holds it.
+BANK_PAGE_COVERAGE_SQL = """
+WITH pages AS (
+  SELECT 'bank_pages' AS source_table, * FROM bank_pages UNION ALL BY NAME
+  SELECT 'bank_backfill_pages' AS source_table, * FROM bank_backfill_pages
+),
+req AS (
+  SELECT source_table, owner_id, account, request_id,
+         arg_max(total_transactions, (page_offset, landed_seq)) AS total
+  FROM pages GROUP BY ALL
+),
+want AS (SELECT * EXCLUDE (total), unnest(range(0, total)) AS o FROM req),
+have AS (
+  SELECT DISTINCT source_table, owner_id, account, request_id,
+         unnest(range(page_offset, page_offset + len(transactions))) AS o
+  FROM pages
+),
+marked AS (
+  SELECT want.*, have.o IS NOT NULL AS received
+  FROM want LEFT JOIN have USING (source_table, owner_id, account, request_id, o)
+),
+runs AS (
+  SELECT *, o - row_number() OVER (PARTITION BY source_table, owner_id, account, request_id, received
+                                   ORDER BY o) AS run
+  FROM marked
+)
+SELECT source_table, owner_id, account, request_id, min(o) AS from_offset, max(o) AS to_offset,
+       received, count(*) AS transactions
+FROM runs GROUP BY source_table, owner_id, account, request_id, received, run"""

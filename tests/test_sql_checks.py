@@ -7,8 +7,8 @@ import os
 import pytest
 
 from pursefit.plans import (
-    corrections, corrections_sql, daily_life, daily_life_sql, finance, finance_sql, fitness, fitness_sql, ingest, ingest_sql, ledger, ledger_sql,
-    review, review_sql, rules,
+    corrections, corrections_sql, daily_life, daily_life_sql, finance, finance_sql, fitness,
+    fitness_sql, ingest, ingest_sql, ledger, ledger_sql, review, review_sql, rules,
 )
 from pursefit.sources import activities, bank, payloads_sql, shared, wearables
 from tests.conftest import data_root
@@ -23,6 +23,11 @@ CASES = {
     "load_bank_backfill": (corrections.load_bank_backfill, corrections_sql.LOAD_BANK_BACKFILL_SQL),
     "sync_shared_expenses": (corrections.sync_shared_expenses,
                              corrections_sql.SYNC_SHARED_EXPENSES_SQL),
+    "restated_spend": (corrections.restated_spend, corrections_sql.RESTATED_SPEND_SQL),
+    "bank_page_coverage": (bank.bank_page_coverage, payloads_sql.BANK_PAGE_COVERAGE_SQL),
+    "bank_resume_dates": (ingest.bank_resume_dates, ingest_sql.BANK_RESUME_DATES_SQL),
+    "group_settle_up": (finance.group_settle_up, finance_sql.GROUP_SETTLE_UP_SQL),
+    "ski_trip_costs": (daily_life.ski_trip_costs, daily_life_sql.SKI_TRIP_COSTS_SQL),
     "match_settlements": (ledger.match_settlements, ledger_sql.MATCH_SETTLEMENTS_SQL),
     "net_wallet_inflows": (ledger.net_wallet_inflows, ledger_sql.NET_WALLET_INFLOWS_SQL),
     "apply_group_shares": (ledger.apply_group_shares, ledger_sql.APPLY_GROUP_SHARES_SQL),
