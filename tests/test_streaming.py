@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from pursefit.config import WINDOW
 from pursefit.operators.merge import first_per_key
 from pursefit.plans import ingest
+from pursefit.plans.ledger import build_ledger
 from pursefit.sources.bank import explode_elements
 from pursefit.sources.tables import read_table, table_path
 from pursefit.streaming import aggregates, ingest as stream_ingest
@@ -179,3 +181,21 @@ def test_ledger_stream_restart(spark, scratch):
     got = stream_ledger(spark, base, work=work)
     want = stream_ledger(spark, src, work=os.path.join(scratch, "once"))
     assert spark_rows(got) == spark_rows(want) != first
+
+    # One more expense, which a friend paid, changes its owner's days around it and no other.
+    one = (read_table(spark, src, "expense_payloads").where("deleted_at is null and group_id != 0")
+           .orderBy("landed_seq").limit(1).withColumn("id", F.lit(-5).cast("long"))
+           .withColumn("date", F.lit("2023-06-01T10:00:00Z")))
+    owner = one.first()["owner_id"]
+    one.coalesce(1).write.mode("append").parquet(table_path(base, "expense_payloads"))
+    got = stream_ledger(spark, base, work=work)
+    changes = spark.read.parquet(f"{work}/ledger-{WINDOW.start}-{WINDOW.as_of}/changes")
+    renewed = changes.where(F.col("batch_id") == 3).select("owner_id", "date").collect()
+    assert {r["owner_id"] for r in renewed} == {owner} and len(renewed) <= 36
+    rebuilt = build_ledger(
+        read_table(spark, base, "bank_txns").unionByName(spark.read.parquet(f"{work}/bank/appended")
+                                                         .drop("batch_id")),
+        read_table(spark, base, "shared_expenses").unionByName(
+            spark.read.parquet(f"{work}/shared/appended").drop("batch_id")),
+        WINDOW.start, WINDOW.as_of)
+    assert spark_rows(got, rebuilt.columns) == spark_rows(rebuilt)
