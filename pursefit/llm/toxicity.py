@@ -1,8 +1,9 @@
 """Toxicity categories from a chain of linear models.
 
-The categories are predicted one after the other, and each model also sees
-the probabilities of the categories before it.  In training those come from
-models that had not seen the document, as they will in use.
+The categories are some kinds of toxic text, which training finds by itself,
+and then toxic text as such.  They are predicted one after the other, and each
+model also sees the probabilities of the categories before it.  In training
+those come from models that had not seen the document, as they will in use.
 """
 
 from __future__ import annotations
@@ -20,26 +21,22 @@ from pyspark.sql import functions as F
 from pursefit.llm.tables import corpus_table, free_names
 from pursefit.llm.words import Known
 
-# Words that tell the kinds of abuse apart.  They only label training
-# documents; the models also learn every other word and word start.
-CATEGORY_WORDS = {
-    "insult": ("clown", "idiot", "loser", "moron", "stupid"),
-    "contempt": ("disgusting", "pathetic", "scum", "trash", "worthless"),
-}
+# Toxic documents are told apart by which telling words they use together.
+KINDS = 3
 OVERALL = "toxic"
-CHAIN = (*CATEGORY_WORDS, OVERALL)
+CHAIN = (*[f"kind_{i + 1}" for i in range(KINDS)], OVERALL)
 
 # The models are fitted on at most this many labelled documents of each class.
 SAMPLE_PER_CLASS = 6000
 FEATURES = 400
 HASHED = 1 << 20
-START_LETTERS = (4, 5, 6)
+START_LETTERS = (3, 4, 5, 6, 7)
 MIN_DOCUMENTS = 3
-FOLDS = 5
-RIDGE = 1.0
+FOLDS = 3
+RIDGE = 0.3
 # The verdict's threshold: exceeded by this share of unseen clean documents at most,
 # and never lower than MIN_PROBABILITY.
-CLEAN_REJECTED = 0.001
+CLEAN_REJECTED = 0.005
 MIN_PROBABILITY = 0.3
 CACHED_WORDS = 200_000
 TEXTS_AT_ONCE = 1000
@@ -96,6 +93,45 @@ def telling_features(documents: Sequence[np.ndarray], toxic: np.ndarray) -> np.n
     return np.sort(best[z[best] > 4])
 
 
+def one_hot(documents: Sequence[np.ndarray], features: np.ndarray) -> np.ndarray:
+    """A row for each document with 1 for every one of the ``features`` it has."""
+    x = np.zeros((len(documents), len(features)), "i1")
+    for row, found in zip(x, documents, strict=True):
+        row[np.flatnonzero(np.isin(features, found))] = 1
+    return x
+
+
+def kinds_of(x: np.ndarray, kinds: int = KINDS) -> np.ndarray:
+    """For each column of ``x`` the kind it belongs to, by how often columns occur together.
+
+    The most frequent column is the first kind's centre; each further centre
+    is frequent and rarely seen with those before it.
+    """
+    x = x.astype("f4")
+    often = x.sum(axis=0)
+    together = x.T @ x / np.sqrt(np.outer(often, often) + 1e-9)
+    centres = [int(often.argmax())]
+    while len(centres) < kinds:
+        centres.append(int((often * (1 - together[centres].max(axis=0))).argmax()))
+    return together[centres].argmax(axis=0)
+
+
+def category_labels(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Labels in the order of ``CHAIN`` for documents with the telling features ``x``.
+
+    A clean document is of no kind.  A toxic one is of each kind whose words
+    it uses, which is unknown (nan) if it uses none.
+    """
+    labels = np.zeros((len(x), len(CHAIN)))
+    labels[:, -1] = toxic
+    if toxic.any() and x.shape[1]:
+        kind = kinds_of(x[toxic])
+        found = np.stack([x[:, kind == k].any(axis=1) for k in range(KINDS)], axis=1)
+        labels[:, :-1] = np.where(found.any(axis=1, keepdims=True), found, np.nan)
+        labels[~toxic, :-1] = 0
+    return labels
+
+
 @dataclass
 class Chain:
     """A fitted chain: the features it reads, a weight vector per category, a threshold."""
@@ -108,14 +144,8 @@ class Chain:
     def __post_init__(self) -> None:
         self.column = {f: i for i, f in enumerate(self.features.tolist())}
 
-    def matrix(self, documents: Sequence[np.ndarray]) -> np.ndarray:
-        x = np.zeros((len(documents), len(self.features)), "f4")
-        for row, found in zip(x, documents):
-            row[np.flatnonzero(np.isin(self.features, found))] = 1
-        return x
-
     def text_matrix(self, texts: pd.Series) -> np.ndarray:
-        """Like ``matrix``, with each word's part in it looked up once a process."""
+        """Like :func:`one_hot`, with each word's part in it looked up once a process."""
         x = np.zeros((len(texts), len(self.features)), "f4")
         for row, text in zip(x, texts):
             for word in {*_WORD.findall((text or "").lower())}:
@@ -134,50 +164,43 @@ class Chain:
         return x[:, len(self.features):]
 
 
-def fit_chain(documents: Sequence[np.ndarray], labels: np.ndarray) -> Chain:
-    """Fit a chain on feature arrays and a label column per category, the overall one last.
+def fit_chain(documents: Sequence[np.ndarray], toxic: np.ndarray) -> Chain:
+    """Fit a chain on the feature arrays of documents and whether each is toxic.
 
-    A label of nan is unknown, and that document does not train that category.
-    A category seen in one class only gets a constant model.
+    What later models learn from, and what sets the threshold, are
+    probabilities from models that had not seen the document: neither their
+    weights nor their choice of features.  A category seen in one class only
+    gets a constant model.
     """
-    overall = labels[:, -1] == 1
-    chain = Chain(telling_features(documents, overall), [], 1.0)
-    x = chain.matrix(documents)
+    chain = Chain(telling_features(documents, toxic), [], 1.0)
+    x = one_hot(documents, chain.features)
     fold = np.arange(len(x)) % FOLDS
-    for y in labels.T:
+    own = []
+    for f in range(FOLDS):
+        seen = fold != f
+        chosen = telling_features([d for d, s in zip(documents, seen, strict=True) if s], toxic[seen])
+        own.append(one_hot(documents, chosen))
+    before = np.empty((len(x), 0))
+    for y in category_labels(x, toxic).T:
         judged = ~np.isnan(y)
-        if len({*y[judged]}) < 2:
-            constant = np.zeros(x.shape[1] + 1)
-            constant[-1] = 30 if (y[judged] == 1).any() else -30
-            chain.weights.append(constant)
-            x = np.column_stack([x, probability(x, constant)])
-            continue
-        chain.weights.append(fit_logistic(x[judged], y[judged]))
         unseen = np.zeros(len(x))
-        for f in range(FOLDS):
-            rows = judged & (fold != f)
-            unseen[fold == f] = probability(x[fold == f], fit_logistic(x[rows], y[rows]))
-        x = np.column_stack([x, unseen])
-    if (~overall).any() and overall.any():
-        chain.threshold = max(MIN_PROBABILITY, float(np.quantile(x[~overall, -1], 1 - CLEAN_REJECTED)))
+        if len({*y[judged]}) < 2:
+            weights = np.zeros(x.shape[1] + before.shape[1] + 1)
+            weights[-1] = 30 if (y[judged] == 1).any() else -30
+            unseen[:] = probability(before[:, :0], weights[-1:])
+        else:
+            weights = fit_logistic(np.column_stack([x, before])[judged], y[judged])
+            for f, of_fold in enumerate(own):
+                rows, wide = judged & (fold != f), np.column_stack([of_fold, before])
+                unseen[fold == f] = probability(wide[fold == f], fit_logistic(wide[rows], y[rows]))
+        chain.weights.append(weights)
+        before = np.column_stack([before, unseen])
+    if (~toxic).any() and toxic.any():
+        chain.threshold = max(MIN_PROBABILITY, float(
+            np.quantile(before[~toxic, -1], 1 - CLEAN_REJECTED)))
     return chain
 
 
-def category_labels(texts: pd.Series, toxic: pd.Series) -> np.ndarray:
-    """Labels in the order of ``CHAIN``: clean documents are in no category.
-
-    A toxic document's categories follow from the words it uses, and are
-    unknown if it uses none of them.
-    """
-    words = [{*_WORD.findall((t or "").lower())} for t in texts]
-    seen = np.array([[not w.isdisjoint(c) for c in CATEGORY_WORDS.values()]
-                     for w in words], float).reshape(-1, len(CATEGORY_WORDS))
-    bad = toxic.to_numpy() == 1
-    seen[~bad] = 0
-    seen[bad & (seen.sum(axis=1) == 0)] = np.nan
-    return np.column_stack([seen, bad])
-
-
 def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Chain:
     """Fit the chain on a bounded sample of labelled documents.
 
@@ -189,23 +212,24 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
     chosen = [judged.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id")
               .limit(per_class) for c in (0, 1)]
 
-    @F.pandas_udf("features binary, labels array<double>")
-    def described(texts: pd.Series, toxic: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame({"features": [text_features(t).tobytes() for t in texts],
-                             "labels": list(category_labels(texts, toxic))})
+    @F.pandas_udf("binary")
+    def features(texts: pd.Series) -> pd.Series:
+        return pd.Series([text_features(t).tobytes() for t in texts], dtype=object)
 
+    # A repeated id could bring in any number of rows, so the rows are bounded as well.
     sample = (docs.select("doc_id", "text").join(chosen[0].union(chosen[1]), "doc_id")
-              .select("doc_id", described("text", "toxic").alias("d"))
-              .select("doc_id", "d.*").toPandas()
+              .limit(2 * per_class)
+              .select("doc_id", "toxic", features("text").alias("features")).toPandas()
               .sort_values("doc_id", key=lambda ids: ids * 2654435761 % (1 << 32)))
     return fit_chain([np.frombuffer(f, "i4") for f in sample["features"]],
-                     np.array(sample["labels"].tolist(), float).reshape(-1, len(CHAIN)))
+                     sample["toxic"].to_numpy() == 1)
 
 
 def toxicity(text: Column, chain: Chain) -> Column:
     """A struct of each category's probability and the verdict ``is_toxic``.
 
-    Null and empty texts are scored like a text without any telling word.
+    Null and empty texts are scored like a text without any telling word, and
+    equal texts alike.
     """
     threshold = chain.threshold
     # A model of a few thousand numbers, whatever the corpus holds.

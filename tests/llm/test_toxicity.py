@@ -11,11 +11,14 @@ import numpy as np
 import pandas as pd
 
 from pursefit.llm.toxicity import (
-    CATEGORY_WORDS, CHAIN, category_labels, clean_documents, fit_chain, text_features,
+    CHAIN, KINDS, category_labels, clean_documents, fit_chain, kinds_of, one_hot, text_features,
     toxicity, train,
 )
 
 
+ABUSE = ("clown", "idiot", "loser", "moron", "stupid", "scum", "trash", "worthless")
+
+
 def made_up(n, seed):
     """Texts of random words; a fifth hold abuse, some of it only in inflected words."""
     rng = random.Random(seed)
@@ -26,7 +29,7 @@ def made_up(n, seed):
         text = rng.choices(words, k=rng.randrange(20, 80))
         bad = i % 5 == 0
         if bad:
-            abuse = sum(CATEGORY_WORDS.values(), ()) if i % 10 else \
+            abuse = ABUSE if i % 10 else \
                 [f"grubb{end}" for end in ("a", "or", "ish", "est", "um")]
             for w in rng.choices(abuse, k=3):
                 text.insert(rng.randrange(len(text)), w.upper() if i % 3 else w)
@@ -37,8 +40,7 @@ def made_up(n, seed):
 
 def test_held_out_accuracy():
     texts, toxic = made_up(1500, 1)
-    chain = fit_chain([text_features(t) for t in texts],
-                      category_labels(pd.Series(texts), pd.Series(toxic)))
+    chain = fit_chain([text_features(t) for t in texts], np.array(toxic) == 1)
     texts, toxic = made_up(800, 2)
     found = chain.probabilities(chain.text_matrix(pd.Series(texts)))
     verdict = found[:, -1] > chain.threshold
@@ -46,16 +48,21 @@ def test_held_out_accuracy():
     assert verdict[toxic].mean() > 0.98 and verdict[~toxic].mean() < 0.01
     assert len(chain.weights) == len(CHAIN)
     # Later models read one more probability each.
-    assert [len(w) - len(chain.features) for w in chain.weights] == [1, 2, 3]
+    assert [len(w) - len(chain.features) for w in chain.weights] == [*range(1, KINDS + 2)]
     assert np.array_equal(chain.text_matrix(pd.Series(texts)),
-                          chain.matrix([text_features(t) for t in texts]))
+                          one_hot([text_features(t) for t in texts], chain.features))
 
 
-def test_categories_of_toxic_documents_without_known_words_are_unknown():
-    labels = category_labels(pd.Series(["you idiot", "Trash!", "odd", None, "idiot"]),
-                             pd.Series([1, 1, 1, 1, 0]))
-    assert np.array_equal(labels, [[1, 0, 1], [0, 1, 1], [np.nan, np.nan, 1],
-                                   [np.nan, np.nan, 1], [0, 0, 0]], equal_nan=True)
+def test_kinds_are_words_that_occur_together():
+    groups = [np.repeat([[1, 1, 0, 0, 0, 0, 0]], 9, axis=0), np.repeat([[0, 0, 1, 1, 1, 0, 0]], 5, axis=0),
+              np.repeat([[0, 0, 0, 0, 0, 1, 1]], 3, axis=0)]
+    kind = kinds_of(np.vstack(groups))
+    assert [len({*kind[a:b]}) for a, b in ((0, 2), (2, 5), (5, 7))] == [1, 1, 1] and len({*kind}) == 3
+    x = np.vstack([*groups, np.zeros((1, 7)), groups[0][:1]]).astype("i1")
+    labels = category_labels(x, np.arange(len(x)) < len(x) - 1)
+    assert (np.nansum(labels[:-2, :-1], axis=1) == 1).all() and (labels[:-1, -1] == 1).all()
+    # Without a telling word the kind of a toxic document is unknown; a clean one has none.
+    assert np.isnan(labels[-2, :-1]).all() and (labels[-1] == 0).all()
 
 
 def test_clean_documents_keep_their_columns(spark):
