@@ -225,8 +225,10 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the quality rules keep, with their own columns."""
-    counts = settled(docs.select("doc_id", language(), counted(F.col("text")).alias("n"))
-                     .select("doc_id", "language", "n.*"))
+    # Cutoffs only need the counts of labelled documents.
+    labelled = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
+    counts = labelled.select("doc_id", language(), counted(F.col("text")).alias("n")).select(
+        "doc_id", "language", "n.*")
     n, cut, key = free_names(docs, 3)
     judged = with_cutoffs(docs.withColumn(n, counted(F.col("text"))),
                           certified_cutoffs(counts, labels), cut, key)

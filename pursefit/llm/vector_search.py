@@ -5,6 +5,9 @@ gives lists of equal size.  Every vector goes to its nearest list and, near a
 border, to a few more.  A query finds its nearest list centres by walking a
 graph of centres held in memory, keeps those within a distance ratio of the
 nearest, and scores every vector of the lists kept in double precision.
+
+How wide a border is and how large the ratio are chosen together on sampled
+queries, so that the fewest vectors are scored for the recall wanted.
 """
 
 from __future__ import annotations
@@ -27,11 +30,11 @@ LIST_ROWS = 1000
 MAX_LISTS = 1024
 GRAPH_LINKS = 16
 MAX_COPIES = 3
-BORDER_RATIO = 1.1
-# The distance ratio is set so that lists within it hold this share of the
-# true neighbours of sampled queries.
+# A vector also goes to lists at most so many times as far as its nearest.
+BORDER_RATIOS = (1.001, 1.01, 1.1)
+# The lists searched hold this share of the true neighbours of sampled queries.
 SAMPLE_QUERIES = 300
-SAMPLE_RECALL = 0.98
+SAMPLE_RECALL = 0.94
 # A list is scored in cells of at most so many vectors by so many queries.
 CELL_VECTORS = 20_000
 CELL_QUERIES = 2000
@@ -62,6 +65,9 @@ class ListIndex:
     links: np.ndarray
     norm: float
     ratio: float = np.inf
+    border: float = BORDER_RATIOS[0]
+    # The vectors scored for a query, as a share of all, on sampled queries.
+    scored: float = 1.0
 
     def lifted(self, vectors: np.ndarray) -> np.ndarray:
         """Vectors with one more component that gives all of them the greatest norm.
@@ -117,7 +123,7 @@ class ListIndex:
         return found
 
     def vector_lists(self, vectors: np.ndarray) -> list[np.ndarray]:
-        return self.lists(self.lifted(vectors), MAX_COPIES, BORDER_RATIO)
+        return self.lists(self.lifted(vectors), MAX_COPIES, self.border)
 
     def query_lists(self, queries: np.ndarray) -> list[np.ndarray]:
         return self.lists(self.directed(queries), len(self.centres), self.ratio)
@@ -146,13 +152,18 @@ def fit_index(sample: np.ndarray, norm: float, rows: int, neighbours: int) -> Li
     products = queries @ sample.T
     products[np.arange(len(queries)), np.arange(len(queries))] = -np.inf
     true = np.argsort(-products, axis=1)[:, :neighbours]
-    copies = index.vector_lists(sample)
-    points = index.directed(queries)
-    needed = []
-    for point, own in zip(points, true):
-        far = np.linalg.norm(index.centres - point, axis=1)
-        needed += [far[copies[i]].min() / max(far.min(), 1e-12) for i in own]
-    index.ratio = float(np.quantile(needed, SAMPLE_RECALL)) if needed else np.inf
+    far = np.stack([np.linalg.norm(index.centres - p, axis=1) for p in index.directed(queries)])
+    far /= np.maximum(far.min(axis=1, keepdims=True), 1e-12)
+    choices = []
+    for border in BORDER_RATIOS:
+        index.border = border
+        copies = index.vector_lists(sample)
+        needed = [row[copies[i]].min() for row, own in zip(far, true, strict=True) for i in own]
+        ratio = float(np.quantile(needed, SAMPLE_RECALL)) if needed else np.inf
+        size = np.bincount(np.concatenate(copies), minlength=len(index.centres))
+        choices.append(((far <= ratio) @ size / len(sample), border, ratio))
+    index.scored, index.border, index.ratio = min(
+        (float(share.mean()), border, ratio) for share, border, ratio in choices)
     return index
 
 
@@ -233,20 +244,18 @@ def nearest_vectors(vectors: DataFrame, is_query: Column,
             for query, row, low in zip(wanted["query"], products, floor):
                 best = np.flatnonzero(row >= low)
                 best = best[np.lexsort((least[best], -row[best]))][:k]
-                found.append((query, [{"far": -row[i], "ids": candidates["ids"].iat[i]}
-                                      for i in best]))
-        return pd.DataFrame(found, columns=["query", "best"])
+                found += [(query, -row[i], candidates["ids"].iat[i]) for i in best]
+        return pd.DataFrame(found, columns=["query", "far", "ids"])
 
     scored = (_cells(listed, sizes, "embedding", "part", "turn").groupBy(*cell)
               .cogroup(_cells(asked, sizes, "query", "turn", "part").groupBy(*cell))
-              .applyInPandas(score, "query array<float>, "
-                                    "best array<struct<far: double, ids: array<bigint>>>"))
-    # A vector can come from as many lists as it has copies.
-    merged = scored.groupBy("query").agg(F.slice(
-        F.array_sort(F.flatten(F.collect_list("best"))), 1, MAX_COPIES * (neighbours + 1))
-        .alias("best"))
+              .applyInPandas(score, "query array<float>, far double, ids array<bigint>"))
+    # A vector can come from as many lists as it has copies.  Every task drops what cannot
+    # be among the best before the shuffle.
+    nearest = Window.partitionBy("query").orderBy("far", "ids")
+    merged = (scored.withColumn("place", F.row_number().over(nearest))
+              .where(F.col("place") <= MAX_COPIES * (neighbours + 1)))
     pairs = (queries.join(merged, "query")
-             .select("query_id", F.inline("best"))
              .select("query_id", (-F.col("far")).alias("score"), F.explode("ids").alias("vec_id"))
              .where("vec_id != query_id")
              .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
