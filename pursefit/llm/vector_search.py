@@ -244,18 +244,20 @@ def nearest_vectors(vectors: DataFrame, is_query: Column,
             for query, row, low in zip(wanted["query"], products, floor):
                 best = np.flatnonzero(row >= low)
                 best = best[np.lexsort((least[best], -row[best]))][:k]
-                found += [(query, -row[i], candidates["ids"].iat[i]) for i in best]
-        return pd.DataFrame(found, columns=["query", "far", "ids"])
+                found.append((query, [{"far": -row[i], "ids": candidates["ids"].iat[i]}
+                                      for i in best]))
+        return pd.DataFrame(found, columns=["query", "best"])
 
     scored = (_cells(listed, sizes, "embedding", "part", "turn").groupBy(*cell)
               .cogroup(_cells(asked, sizes, "query", "turn", "part").groupBy(*cell))
-              .applyInPandas(score, "query array<float>, far double, ids array<bigint>"))
-    # A vector can come from as many lists as it has copies.  Every task drops what cannot
-    # be among the best before the shuffle.
-    nearest = Window.partitionBy("query").orderBy("far", "ids")
-    merged = (scored.withColumn("place", F.row_number().over(nearest))
-              .where(F.col("place") <= MAX_COPIES * (neighbours + 1)))
+              .applyInPandas(score, "query array<float>, "
+                                    "best array<struct<far: double, ids: array<bigint>>>"))
+    # A vector can come from as many lists as it has copies.
+    merged = scored.groupBy("query").agg(F.slice(
+        F.array_sort(F.flatten(F.collect_list("best"))), 1, MAX_COPIES * (neighbours + 1))
+        .alias("best"))
     pairs = (queries.join(merged, "query")
+             .select("query_id", F.inline("best"))
              .select("query_id", (-F.col("far")).alias("score"), F.explode("ids").alias("vec_id"))
              .where("vec_id != query_id")
              .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
