@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import math
 import re
 from typing import NamedTuple
 
@@ -33,6 +34,9 @@ class Block(NamedTuple):
     text: str
     path: tuple[str, ...]   # tags above, and "." with each word of their class, id and role
     linked: int             # how many characters stand in links
+    left: int               # elements closed since the block before
+    entered: int            # elements opened since then
+    headed: bool            # the element that the last top heading stands in is open
 
 
 def element_names(tag: str, attributes: str) -> tuple[str, ...]:
@@ -55,19 +59,28 @@ def page_blocks(page: str | None) -> list[Block]:
     parts: list[str] = []
     linked = at = 0
     in_link = False
+    depth_before = shared = 0   # of the last block, and what of it is still open
+    headed_from = math.inf      # depth of what the last top heading stands in
 
     def close_block() -> None:
-        nonlocal linked
+        nonlocal linked, depth_before, shared
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, tuple(n for names in open_tags for n in names), linked))
+            blocks.append(Block(text, tuple(n for names in open_tags for n in names), linked,
+                                depth_before - shared, len(open_tags) - shared,
+                                len(open_tags) >= headed_from))
+            depth_before = shared = len(open_tags)
         parts.clear()
         linked = 0
 
     def close(tags: set[str], within: set[str]) -> None:
+        nonlocal shared, headed_from
         for depth in range(len(open_tags) - 1, -1, -1):
             if open_tags[depth][0] in tags:
                 del open_tags[depth:]
+                shared = min(shared, depth)
+                if depth < headed_from:
+                    headed_from = math.inf
                 return
             if open_tags[depth][0] in within:
                 return
@@ -92,6 +105,8 @@ def page_blocks(page: str | None) -> list[Block]:
             elif tag not in VOID:
                 close({"p"}, {"table", "td", "button"})
                 close(*ENDS.get(tag, (set(), set())))
+                if tag == "h1":
+                    headed_from = len(open_tags)
                 open_tags.append(element_names(tag, m[4]))
     parts.append(page[at:])
     close_block()

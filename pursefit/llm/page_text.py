@@ -1,9 +1,10 @@
 """Main text of web pages, chosen block by block with the whole page in view.
 
 A bidirectional LSTM reads a page's text blocks in order, each as the sum of
-vectors for the tags above it and for its hashed words, and says for every
-block whether it is main text.  Reading both ways lets a block's verdict
-depend on all that comes before and after it.
+vectors for the tags above it and for its hashed words, with how many elements
+end and start around it and whether the top heading's element holds it, and says for every block whether it is main text.
+Reading both ways lets a block's verdict depend on all that comes before and
+after it, so a container needs no telling name.
 """
 
 from __future__ import annotations
@@ -22,15 +23,15 @@ from pursefit.llm.made_pages import PageMaker
 from pursefit.llm.tables import corpus_table
 from pursefit.llm.words import Known
 
-NAME_VECTORS = 4096
-WORD_VECTORS = 1024
-SHAPE = 4
+NAME_VECTORS = 8192
+WORD_VECTORS = 16384
+SHAPE = 9
 INPUT = 24
-HIDDEN = 16
-TRAINING_PAGES = 2500
+HIDDEN = 24
+TRAINING_PAGES = 4000
 ROUNDS = 5
-PAGES_A_STEP = 16
-RATE = 0.02
+PAGES_A_STEP = 8
+RATE = 0.01
 BLOCKS_AT_ONCE = 20_000
 CACHED = 300_000
 
@@ -71,8 +72,13 @@ class Pages:
         self.words = [[WORDS[w] for w in _WORD.findall(b.text.lower())] or [0] for b in blocks]
         size = np.array([len(b.text) for b in blocks])
         linked = np.array([b.linked for b in blocks])
+        # The borders to the block before and to the one after.
+        borders = np.minimum([(b.left, b.entered) for b in blocks], 6) / 3
+        after = np.vstack([borders[1:], [[2, 2]]])
+        after[np.cumsum(self.sizes) - 1] = 2
         self.shape = np.column_stack([
-            np.log1p(size) / 5, np.minimum(linked / size, 1), size > 80, np.ones(len(blocks))])
+            np.log1p(size) / 5, np.minimum(linked / size, 1), size > 80, np.ones(len(blocks)),
+            borders, after, [b.headed for b in blocks]])
         self.page = np.repeat(np.arange(len(pages)), self.sizes)
         self.time = np.arange(len(blocks)) - np.repeat(
             np.cumsum(self.sizes) - self.sizes, self.sizes)
@@ -165,18 +171,22 @@ class BlockLabeller:
             into = into + of_blocks @ w[f"in{way}"].T
         into = into * (1 - x ** 2)
         slopes["shape"] = (p.shape.T @ into).astype("f4")
+        met = {}
         for table, rows in (("names", p.names), ("words", p.words)):
             sizes = [len(r) for r in rows]
             part = into / np.array(sizes, "f4")[:, None] if table == "words" else into
-            slopes[table] = np.zeros_like(w[table])
-            np.add.at(slopes[table], np.concatenate(rows), np.repeat(part, sizes, axis=0))
+            met[table], at = np.unique(np.concatenate(rows), return_inverse=True)
+            slopes[table] = np.zeros((len(met[table]), INPUT), "f4")
+            np.add.at(slopes[table], at, np.repeat(part, sizes, axis=0))
         self.steps += 1
         for k, slope in slopes.items():
+            # Of the vectors only those that these pages hold are moved.
+            rows = met.get(k, slice(None))
             mean, square = self.moments[k]
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope ** 2 - square)
-            w[k] -= rate * (mean / (1 - 0.9 ** self.steps)) / (
-                np.sqrt(square / (1 - 0.99 ** self.steps)) + 1e-6)
+            mean[rows] += 0.1 * (slope - mean[rows])
+            square[rows] += 0.01 * (slope ** 2 - square[rows])
+            w[k][rows] -= rate * (mean[rows] / (1 - 0.9 ** self.steps)) / (
+                np.sqrt(square[rows] / (1 - 0.99 ** self.steps)) + 1e-6)
 
     def main_blocks(self, pages: list[list[Block]]) -> list[list[Block]]:
         """The blocks of each page that are main text.
@@ -232,7 +242,11 @@ def main_text(page: Column, labeller: BlockLabeller) -> Column:
 
 
 def page_texts(spark: SparkSession, base: str) -> DataFrame:
-    """Every page's main text and its length in code points."""
+    """Every page's main text and its length in code points.
+
+    A null or empty page, and one without an article, has the empty text;
+    repeated rows are each answered, and rows keep null ids.
+    """
     pages = corpus_table(spark, base, "pages", "page_id", "url", "html")
     return (pages.select("page_id", "url", main_text(F.col("html"), trained_labeller())
                          .alias("text"))

@@ -65,8 +65,17 @@ def test_learning_follows_the_gradient():
     assert checked == 4 * len(before)
 
 
-def test_held_out_pages():
-    maker = PageMaker(1234)
+def test_borders_and_heading():
+    blocks = page_blocks("<div><nav>a</nav></div><div><h1>b</h1><p>c<div><p>d</div></div><p>e")
+    assert [(b.text, b.left, b.entered, b.headed) for b in blocks] == [
+        ("a", 0, 2, False), ("b", 2, 2, True), ("c", 1, 1, True), ("d", 1, 2, True),
+        ("e", 3, 1, False)]
+
+
+@pytest.mark.parametrize(("invented", "allowed"), [(0.0, 6), (1.0, 16)])
+def test_held_out_pages(invented, allowed):
+    """Also right where no container has a name that training could have shown."""
+    maker = PageMaker(1234, invented)
     made = [maker.page() for _ in range(200)]
     pages = [page_blocks(page) for page, _ in made]
     wrong = 0
@@ -74,7 +83,18 @@ def test_held_out_pages():
             pages, trained_labeller().main_blocks(pages), made, strict=True):
         wanted = {" ".join(m.split()) for m in main}
         wrong += [b for b in blocks if b.text in wanted] != found
-    assert wrong <= 6
+    assert wrong <= allowed
+
+
+def test_structure_decides_where_names_are_unknown():
+    page = ('<div class="zork"><a href="/">Home</a> <a href="/b">News</a></div><div id="quux">'
+            "<h1>A title</h1><p>First words of the piece.</p><p>Second part of it.</p></div>"
+            '<div id="wibble"><h3>2 comments</h3><div class="dsq"><p>I liked this a lot.</p></div>'
+            '<div class="dsq"><p>Me too.</p></div></div><div class="flurb"><p>We use cookies to make'
+            ' this site better.</p></div><div class="pie"><p>© 2020 Somebody.</p></div>')
+    found, = trained_labeller().main_blocks([page_blocks(page)])
+    assert [b.text for b in found] == [
+        "A title", "First words of the piece.", "Second part of it."]
 
 
 def test_pages_of_a_table(spark, tmp_path):
