@@ -1,67 +1,133 @@
-"""Greedy one-to-one matching of weighted pairs, in parallel rounds."""
+"""Nearest values of the days around a date, and one-to-one matching by nearness.
+
+Neighbours are found in sorted order, so candidate pairs are never built.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rounds between lineage cuts of the accepted pairs.
 CUT_EVERY = 16
 
 
-def greedy_matching(pairs: DataFrame, left: str, right: str, cost: Sequence[str]) -> DataFrame:
-    """The pairs that a greedy visit in order of ``cost``, right id and left id accepts.
+def nearest_in_days(wanted: DataFrame, offered: DataFrame, days: tuple[int, int],
+                    tolerance: Decimal) -> DataFrame:
+    """Per row of ``wanted`` the nearest value that ``offered`` has around its date.
+
+    ``wanted`` has distinct (owner_id, date, amount); ``offered`` has owner_id,
+    date, value and id, and a row of it counts if it is dated ``days[0]`` to
+    ``days[1]`` days before the wanted date.  Adds ``best``, a struct of gap,
+    place, id, value and like: the least gap, then the day nearest to
+    ``days[0]`` (``place`` days from it), then the least id.  Rows without an
+    offer within ``tolerance`` are left out.
+
+    ``offered`` may number its kinds of rows in ``like``; that of ``best`` is
+    null where several kinds are equally near.
+
+    Of one owner, day and value only the least id can win.  Each wanted amount
+    then looks at one neighbour below and one above it per day, which a running
+    window finds in sorted order, so no pairs are built.
+    """
+    like = F.col("like") if "like" in offered.columns else F.lit(None).cast("long")
+    offers = (offered.groupBy("owner_id", F.col("date").alias("day"), "value")
+              .agg(F.min("id").alias("id"),
+                   F.when(F.min(like) == F.max(like), F.min(like)).alias("like"))
+              .select("owner_id", "day", "value", F.struct("id", "value", "like").alias("offer"),
+                      F.lit(None).cast("int").alias("place"), F.lit(None).cast("int").alias("lag")))
+    asks = (wanted.select("owner_id", "date", F.col("amount").alias("value"),
+                          F.posexplode(F.sequence(*map(F.lit, days))).alias("place", "lag"))
+            .select("owner_id", F.date_sub("date", F.col("lag")).alias("day"), "value",
+                    F.lit(None).cast(offers.schema["offer"].dataType).alias("offer"),
+                    "place", "lag"))
+    day = Window.partitionBy("owner_id", "day")
+    to_here = (Window.unboundedPreceding, Window.currentRow)
+    near = F.array(F.last("offer", True).over(day.orderBy("value").rangeBetween(*to_here)),
+                   F.last("offer", True).over(day.orderBy(F.desc("value")).rangeBetween(*to_here)))
+    below, above = F.col("near")[0]["value"], F.col("near")[1]["value"]
+    between = (below < above) & (F.col("value") - below == above - F.col("value"))
+    gaps = F.transform("near", lambda o: F.when(
+        F.abs(o["value"] - F.col("value")) <= F.lit(tolerance),
+        F.struct(F.abs(o["value"] - F.col("value")).alias("gap"), F.col("place").alias("place"),
+                 o["id"].alias("id"), o["value"].alias("value"),
+                 F.when(F.coalesce(~between, F.lit(True)), o["like"]).alias("like"))))
+    return (offers.unionByName(asks).withColumn("near", near).where("lag is not null")
+            .select("owner_id", F.date_add("day", F.col("lag")).alias("date"),
+                    F.col("value").alias("amount"), F.array_min(gaps).alias("best"))
+            .where("best is not null")
+            .groupBy("owner_id", "date", "amount").agg(F.min("best").alias("best")))
+
+
+def _with_kinds(rows: DataFrame) -> DataFrame:
+    """Distinct rows with ``like``, equal for ids that stand for the same date and
+    value; an id that stands for several is alone."""
+    contents = F.count("*").over(Window.partitionBy("owner_id", "id"))
+    return (rows.select("owner_id", "id", "date", "value").where("id is not null").distinct()
+            .withColumn("like", F.when(contents > 1, F.xxhash64("id"))
+                        .otherwise(F.xxhash64("date", "value"))))
+
+
+def _with_choice(rows: DataFrame, offered: DataFrame, days: tuple[int, int],
+                 tolerance: Decimal) -> DataFrame:
+    """The rows that still have a partner, with the best one of their id and the
+    id's rank among those alike."""
+    values = ["owner_id", "date", "value"]
+    best = nearest_in_days(rows.select("owner_id", "date", F.col("value").alias("amount"))
+                           .distinct(), offered, days, tolerance)
+    return (rows.join(best.withColumnRenamed("amount", "value"), values)
+            .withColumn("best", F.min("best").over(Window.partitionBy("owner_id", "id")))
+            .withColumn("rank", F.dense_rank().over(
+                Window.partitionBy("owner_id", "like").orderBy("id"))))
+
+
+def nearest_matching(left: DataFrame, right: DataFrame, days: tuple[int, int],
+                     tolerance: Decimal) -> DataFrame:
+    """One-to-one pairs of rows whose values differ by at most ``tolerance`` and
+    whose right date is ``days[0]`` to ``days[1]`` days before the left one.
 
-    The sequential rule accepts a pair when neither of its ends is taken.  A
-    round here accepts every pair that is the first one left for both of its
-    ends, which are pairs that the sequential rule accepts too; the pairs of
-    taken ends then go.
+    The result is that of visiting all such pairs by gap, days, right id and
+    left id, and accepting a pair when neither of its ids is taken.  Both
+    tables have owner_id, id, date and value; the result has owner_id, left_id,
+    right_id, gap and days.
 
-    Ends that are alike (equal ``<side>_like``) have equal pairs and would wait
-    for each other.  Where a group of them and a group on the other side are
-    each other's only cheapest choice, the sequential rule takes them in order
-    of their ids, and a round does so at once.  ``pairs`` has ``owner_id`` and
-    for each side ``<side>_id`` and ``<side>_like``.
+    In each round every id left finds its nearest partner.  Two ids that choose
+    each other are a pair that the visit accepts too, since it meets no other
+    pair of theirs before.  Ids that are alike would wait for each other; where
+    all of one kind and all of another are each other's only nearest choice, the
+    visit takes them in order of their ids, and a round does so at once.
     """
-    sides = {left: right, right: left}
-    price = F.struct(*cost)
-    first = F.struct(*cost, f"{right}_id", f"{left}_id")
-    remaining = pairs.checkpoint()
+    first, last = days
+    sides = [_with_kinds(left).checkpoint(), _with_kinds(right).checkpoint()]
     accepted = None
     rounds = 0
     while True:
-        judged = remaining
-        for side, other in sides.items():
-            like = F.col(f"{other}_like")
-            choice = remaining.groupBy("owner_id", f"{side}_id").agg(
-                F.min(first).alias(f"{side}_first"), F.min(price).alias(f"{side}_price"),
-                # The least and, by its complement, the greatest like of the cheapest pairs.
-                F.min(F.struct(*cost, like.alias("x")))["x"].alias(f"{side}_low"),
-                F.bitwise_not(F.min(F.struct(*cost, F.bitwise_not(like).alias("x")))["x"])
-                .alias(f"{side}_high"))
-            judged = judged.join(choice, ["owner_id", f"{side}_id"])
-
-        def settled(side: str) -> Column:
-            return (price == F.col(f"{side}_price")) & (F.col(f"{side}_low") == F.col(f"{side}_high"))
-
-        both_first = (first == F.col(f"{left}_first")) & (first == F.col(f"{right}_first"))
-        groups = Window.partitionBy("owner_id", f"{left}_like", f"{right}_like", "in_groups")
-        places = [F.dense_rank().over(groups.orderBy(f"{side}_id")) for side in sides]
-        chosen = (judged.select(*pairs.columns, both_first.alias("both_first"),
-                                (settled(left) & settled(right)).alias("in_groups"))
-                  .where("both_first or in_groups")
-                  .withColumn("in_step", F.col("in_groups") & (places[0] == places[1]))
-                  .where("both_first or in_step").select(*pairs.columns).checkpoint())
-        # As long as pairs remain, the first of all is the first for both of its ends.
+        # Seen from the right, the partner is the later one.
+        spans = (first, last), (-first, -last)
+        ours, theirs = (
+            _with_choice(side, other, span, tolerance).checkpoint()
+            for side, other, span in zip(sides, reversed(sides), spans))
+        a, b = ours.alias("a"), theirs.alias("b")
+        same_owner = F.col("a.owner_id") == F.col("b.owner_id")
+        each_other = same_owner & (F.col("a.best.id") == F.col("b.id")) & (
+            F.col("b.best.id") == F.col("a.id"))
+        kinds = same_owner & (F.col("a.best.like") == F.col("b.like")) & (
+            F.col("b.best.like") == F.col("a.like")) & (F.col("a.rank") == F.col("b.rank"))
+        pairs = [a.join(b, match).select(
+            "a.owner_id", F.col("a.id").alias("left_id"), F.col("b.id").alias("right_id"),
+            "a.best.gap", (F.col("a.best.place") + first).alias("days"))
+            for match in (each_other, kinds)]
+        chosen = pairs[0].unionByName(pairs[1]).distinct().checkpoint()
+        # As long as partners remain, the nearest two of all choose each other.
         if chosen.isEmpty():
             return chosen if accepted is None else accepted
         accepted = chosen if accepted is None else accepted.unionByName(chosen)
         rounds += 1
         if rounds % CUT_EVERY == 0:
             accepted = accepted.checkpoint()
-        for side in sides:
-            keys = ["owner_id", f"{side}_id"]
-            remaining = remaining.join(chosen.select(*keys), keys, "left_anti")
-        remaining = remaining.select(*pairs.columns).checkpoint()
+        sides = [
+            side.select("owner_id", "id", "date", "value", "like").join(
+                chosen.select("owner_id", F.col(taken).alias("id")), ["owner_id", "id"], "left_anti")
+            for side, taken in ((ours, "left_id"), (theirs, "right_id"))]

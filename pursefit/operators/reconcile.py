@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pursefit.config import RECONCILE, ReconcileParams
 from pursefit.functions.text import starts_with_folded
 from pursefit.operators.band_join import Band, band_join, bucket_of, buckets_covering
-from pursefit.operators.matching import greedy_matching
+from pursefit.operators.matching import nearest_in_days, nearest_matching
 from pursefit.operators.merge import collapse_copies, expand_copies
 
 BANK_COLS = ["owner_id", "id", "name", "date", "category", "merchant_name",
@@ -89,49 +89,6 @@ def _repayments_received(shared: DataFrame) -> DataFrame:
                     F.col("date").alias("s_date"), F.col("net_balance").alias("s_net")))
 
 
-def _inflow_band(p: ReconcileParams) -> list[Band]:
-    lo, hi = p.inflow_lag
-    return [Band("date", "s_date", lo, hi, "date"),
-            Band("amount", "s_net", -p.inflow_tolerance, p.inflow_tolerance, "money")]
-
-
-def nearest_in_days(wanted: DataFrame, offered: DataFrame, days: tuple[int, int],
-                    tolerance) -> DataFrame:
-    """Per row of ``wanted`` the nearest value that ``offered`` has around its date.
-
-    ``wanted`` has distinct (owner_id, date, amount); ``offered`` has owner_id,
-    date, value and id, and a row of it counts if it is dated ``days[0]`` to
-    ``days[1]`` days before the wanted date.  Adds ``best``, a struct of gap,
-    days, id and value: the least gap, then the fewest days, then the least id.
-    Rows without an offer within ``tolerance`` are left out.
-
-    Of one owner, day and value only the least id can win.  Each wanted amount
-    then looks at one neighbour below and one above it per day, which a running
-    window finds in sorted order, so no pairs are built.
-    """
-    offers = (offered.groupBy("owner_id", F.col("date").alias("day"), "value")
-              .agg(F.min("id").alias("id"))
-              .select("owner_id", "day", "value", F.struct("id", "value").alias("offer"),
-                      F.lit(None).cast("int").alias("lag")))
-    asks = (wanted.select("owner_id", "date", F.col("amount").alias("value"),
-                          F.explode(F.sequence(*map(F.lit, days))).alias("lag"))
-            .select("owner_id", F.date_sub("date", F.col("lag")).alias("day"), "value",
-                    F.lit(None).cast(offers.schema["offer"].dataType).alias("offer"), "lag"))
-    day = Window.partitionBy("owner_id", "day")
-    to_here = (Window.unboundedPreceding, Window.currentRow)
-    near = F.array(F.last("offer", True).over(day.orderBy("value").rangeBetween(*to_here)),
-                   F.last("offer", True).over(day.orderBy(F.desc("value")).rangeBetween(*to_here)))
-    gaps = F.transform(near, lambda o: F.when(
-        F.abs(o["value"] - F.col("value")) <= F.lit(tolerance),
-        F.struct(F.abs(o["value"] - F.col("value")).alias("gap"), F.col("lag").alias("days"),
-                 o["id"].alias("id"), o["value"].alias("value"))))
-    return (offers.unionByName(asks).withColumn("near", gaps).where("lag is not null")
-            .select("owner_id", F.date_add("day", F.col("lag")).alias("date"),
-                    F.col("value").alias("amount"), F.array_min("near").alias("best"))
-            .where("best is not null")
-            .groupBy("owner_id", "date", "amount").agg(F.min("best").alias("best")))
-
-
 def _is_inflow(p: ReconcileParams) -> Column:
     return _flag(_peer(p) & (F.col("amount") < 0))
 
@@ -365,34 +322,16 @@ def unmatched_repayments(bank: DataFrame, shared: DataFrame,
 
 
 # ------------------------------------------------- one-to-one settlement
-def _alike(unit: str, *content: str) -> Column:
-    """One number for rows of equal content; an id that occurs with several is alone."""
-    contents = F.count("*").over(Window.partitionBy("owner_id", unit))
-    return F.xxhash64(*content, F.when(contents > 1, F.col(unit)))
-
-
-def inflow_candidate_pairs(bank: DataFrame, shared: DataFrame,
-                           p: ReconcileParams = RECONCILE) -> DataFrame:
-    """Distinct (bank id, repayment id) candidate pairs of the netting rule,
-    with their amount gap and lag, and numbers that tell which inflows and
-    which repayments are alike."""
-    inflows = (drop_settlements(bank, shared, p).where(_is_inflow(p))
-               .select("owner_id", F.col("id").alias("bank_id"), "date", "amount").distinct()
-               .withColumn("bank_like", _alike("bank_id", "date", "amount")))
-    repaid = (_repayments_received(shared).distinct().withColumnRenamed("s_owner", "owner_id")
-              .withColumn("shared_like", _alike("s_id", "s_date", "s_net"))
-              .withColumnRenamed("owner_id", "s_owner"))
-    pairs = band_join(inflows, repaid, on=[("owner_id", "s_owner")], bands=_inflow_band(p))
-    return pairs.select(
-        "owner_id", "bank_id", F.col("s_id").alias("shared_id"),
-        F.abs(F.col("s_net") - F.col("amount")).cast("decimal(18,2)").alias("gap"),
-        F.datediff("date", "s_date").alias("lag_days"), "bank_like", "shared_like").distinct()
-
-
 def settle_one_to_one(bank: DataFrame, shared: DataFrame,
                       p: ReconcileParams = RECONCILE) -> DataFrame:
-    """One-to-one assignment of peer inflows to friend repayments, visiting
-    candidate pairs by gap, lag, shared id and bank id."""
-    pairs = inflow_candidate_pairs(bank, shared, p)
-    return greedy_matching(pairs, "bank", "shared", ["gap", "lag_days"]).select(
-        "owner_id", "bank_id", "shared_id", "gap", "lag_days")
+    """One-to-one assignment of peer inflows to friend repayments, as if visiting
+    candidate pairs by gap, lag, shared id and bank id.
+
+    Rows repeated in full count once; rows with a null id take no part.
+    """
+    inflows = (drop_settlements(bank, shared, p).where(_is_inflow(p))
+               .select("owner_id", "id", "date", F.col("amount").alias("value")))
+    repaid = _repayments_received(shared).toDF("owner_id", "id", "date", "value")
+    return nearest_matching(inflows, repaid, p.inflow_lag, p.inflow_tolerance).select(
+        "owner_id", F.col("left_id").alias("bank_id"), F.col("right_id").alias("shared_id"),
+        F.col("gap").cast("decimal(18,2)").alias("gap"), F.col("days").alias("lag_days"))

@@ -9,14 +9,15 @@ import os
 import random
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pursefit.config import RECONCILE
 from pursefit.functions.ids import content_id_of
 from pursefit.operators.band_join import Band, band_join
-from pursefit.operators.matching import greedy_matching
-from pursefit.operators.reconcile import settle_one_to_one
+from pursefit.operators.matching import nearest_matching
+from pursefit.operators.reconcile import drop_settlements, settle_one_to_one
 from pursefit.plans import finance, learned
 from pursefit.plans.ingest import SLEEP_CONTENT
 from pursefit.sources.tables import read_table
@@ -77,26 +78,41 @@ def _sequential_greedy(edges):
     return sorted(out)
 
 
-def test_parallel_greedy_equals_sequential(spark):
-    rng = random.Random(11)
-    for trial in range(3):
-        edges = set()
-        for _ in range(250):
-            owner = rng.choice([1, 2])
-            edges.add((owner, f"b{rng.randint(0, 40)}", rng.randint(0, 40),
-                       D(rng.randint(0, 30)), rng.randint(0, 5)))
-        # one edge per (owner, left, right): keep the first drawn weight
-        uniq = {}
-        for e in edges:
-            uniq.setdefault(e[:3], e)
-        edges = list(uniq.values())
-        df = spark.createDataFrame(edges, "owner_id long, bank_id string, shared_id long, "
-                                          "gap decimal(18,2), lag_days int") \
-            .withColumns({"bank_like": F.xxhash64("bank_id"), "shared_like": F.xxhash64("shared_id")})
-        got = greedy_matching(df, "bank", "shared", ["gap", "lag_days"])
-        got = sorted(tuple(r) for r in got.select("owner_id", "bank_id", "shared_id", "gap",
-                                                  "lag_days").collect())
-        assert got == _sequential_greedy(edges)
+def _pairs_within(left, right, days, tolerance):
+    """Every (owner, left id, right id, gap, days) that may be matched."""
+    return {(owner, lid, rid, abs(lv - rv), (ld - rd).days)
+            for owner, lid, ld, lv in left for other, rid, rd, rv in right
+            if owner == other and None not in (lid, ld, lv, rid, rd, rv)
+            and abs(lv - rv) <= tolerance and days[0] <= (ld - rd).days <= days[1]}
+
+
+@pytest.mark.parametrize(("seed", "days", "values"), [(11, (0, 20), 12), (12, (-2, 3), 40),
+                                                       (13, (0, 4), 3)])
+def test_nearest_matching_equals_sequential(spark, seed, days, values):
+    """With ties, copies, ids of several contents, repeated rows and nulls."""
+    rng = random.Random(seed)
+
+    def drawn(ids):
+        rows = [(rng.choice([1, 1, 2]), rng.choice(ids),
+                 dt.date(2023, 5, 1) + dt.timedelta(rng.randint(0, 12)),
+                 D(rng.randint(-values, 0))) for _ in range(70)]
+        copies = [(1, i, dt.date(2023, 5, 5), D(-2)) for i in ids[-9:-1]]
+        return [*rows, *rows[:5], *copies, (1, ids[0], None, D(-1)),
+                (1, ids[1], dt.date(2023, 5, 2), None), (2, None, dt.date(2023, 5, 2), D(-1))]
+
+    left, right = drawn([f"b{i:03}" for i in range(90)]), drawn(list(range(90)))
+    schema = "owner_id long, id {}, date date, value decimal(18,2)"
+    got = nearest_matching(spark.createDataFrame(left, schema.format("string")),
+                           spark.createDataFrame(right, schema.format("long")), days, D(5))
+    want = _sequential_greedy(_pairs_within(left, right, days, D(5)))
+    assert want and sorted(map(tuple, got.collect())) == want
+
+
+def test_nearest_matching_of_empty_tables(spark):
+    rows = spark.createDataFrame([(1, 1, dt.date(2023, 5, 2), D(-1))],
+                                 "owner_id long, id long, date date, value decimal(18,2)")
+    assert nearest_matching(rows, rows.limit(0), (0, 3), D(5)).isEmpty()
+    assert nearest_matching(rows.limit(0), rows, (0, 3), D(5)).isEmpty()
 
 
 def test_tied_copies_are_settled_in_few_rounds(spark, monkeypatch):
@@ -185,10 +201,17 @@ def test_learned_fill_held_out_accuracy(spark):
         assert accuracy >= 0.85, (folder, accuracy)
 
 
-def test_settle_one_to_one_equals_sequential_on_tables(spark):
-    from pursefit.operators import reconcile
-    base = os.path.join(data_root(), "odd")
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_settle_one_to_one_equals_sequential_on_tables(spark, folder):
+    base = os.path.join(data_root(), folder)
     bank, shared = read_table(spark, base, "bank_txns"), read_table(spark, base, "shared_expenses")
-    edges = [tuple(r)[:5] for r in reconcile.inflow_candidate_pairs(bank, shared).collect()]
-    got = reconcile.settle_one_to_one(bank, shared)
-    assert sorted(tuple(r) for r in got.collect()) == _sequential_greedy(edges)
+    p = RECONCILE
+    inflows = drop_settlements(bank, shared, p).where(
+        (F.col("account") == p.wallet_account) & (F.col("name") == p.peer_name)
+        & (F.col("amount") < 0)).select("owner_id", "id", "date", "amount")
+    repaid = shared.where("is_payment and net_balance < 0").select(
+        "owner_id", "id", "date", "net_balance")
+    edges = _pairs_within(*(set(map(tuple, t.collect())) for t in (inflows, repaid)),
+                          p.inflow_lag, p.inflow_tolerance)
+    got = settle_one_to_one(bank, shared)
+    assert sorted(map(tuple, got.collect())) == _sequential_greedy(edges)
