@@ -178,7 +178,11 @@ def encoded_digests(text: Column, vocabulary: str) -> Column:
 
 
 def token_digests(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:
-    """Token count and digests of ids and decoded text for every document."""
+    """Token count and digests of ids and decoded text for every document.
+
+    A null text is an empty one, without tokens; rows that repeat an id are
+    each answered.
+    """
     docs = corpus_table(spark, base, "documents", "doc_id", "text")
     digests = encoded_digests(F.col("text"), vocabulary_path(vocabulary))
     return docs.select("doc_id", digests.alias("d")).select("doc_id", "d.*")

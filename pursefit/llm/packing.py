@@ -177,6 +177,10 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:
-    """Every document's pieces with the training sequence and offset each is packed at."""
+    """Every document's pieces with the training sequence and offset each is packed at.
+
+    A null or empty text is a piece of the separator alone; rows that repeat an
+    id are packed each.
+    """
     docs = corpus_table(spark, base, "documents", "doc_id", "text")
     return pack(token_pieces(docs, vocabulary_path(vocabulary)))

@@ -211,7 +211,11 @@ def with_cutoffs(docs: DataFrame, cutoffs: DataFrame, name: str, key: str) -> Da
 
 
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
-    """Every document's text counts and whether the quality rules keep it."""
+    """Every document's text counts and whether the quality rules keep it.
+
+    A null text has no words and is not kept, like an empty one.  Rows that
+    repeat an id are each judged by their own text.
+    """
     docs = corpus_table(spark, base, "documents", "doc_id", "lang", "text")
     counts = settled(docs.select("doc_id", "lang", counted(F.col("text")).alias("n")))
     labels = corpus_table(spark, base, "labels", "doc_id", "quality")
@@ -224,7 +228,11 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the quality rules keep, with their own columns."""
+    """The rows of ``docs`` that the quality rules keep, with their own columns.
+
+    Null and empty texts are too short to be kept; null languages share their cutoffs
+    with all unknown ones.
+    """
     # Cutoffs only need the counts of labelled documents.
     labelled = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
     counts = labelled.select("doc_id", language(), counted(F.col("text")).alias("n")).select(

@@ -301,7 +301,10 @@ def _kept_text(texts: pd.Series, whole: pd.Series, single: pd.Series) -> pd.Seri
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text``; all rows and columns stay."""
+    """``docs`` with repeated passages cut out of ``text``; all rows and columns stay.
+
+    Null texts stay null.
+    """
     own = F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("own")
     cut = with_repeats(keyed(docs, own)).withColumn(
         "kept", F.pandas_udf(_kept_text, "string")("text", "whole", "single"))

@@ -247,14 +247,21 @@ def toxicity(text: Column, chain: Chain) -> Column:
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
-    """Every document's category probabilities and whether it counts as toxic."""
+    """Every document's category probabilities and whether it counts as toxic.
+
+    Null texts are scored like empty ones, and rows that repeat an id each by
+    their own text.
+    """
     docs = corpus_table(spark, base, "documents", "doc_id", "text")
     chain = train(docs, corpus_table(spark, base, "labels", "doc_id", "toxic"))
     return docs.select("doc_id", toxicity(F.col("text"), chain).alias("t")).select("doc_id", "t.*")
 
 
 def clean_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that do not count as toxic, with their own columns."""
+    """The rows of ``docs`` that do not count as toxic, with their own columns.
+
+    Null ids and repeated rows are judged by their text like any other.
+    """
     found, = free_names(docs, 1)
     scored = docs.withColumn(found, toxicity(F.col("text"), train(docs, labels)))
     return scored.where(~F.col(found)["is_toxic"]).select(*docs.columns)
