@@ -50,7 +50,8 @@ def run(spark: SparkSession, base: str) -> DataFrame:
     """All stages over the documents below ``base``; each one's result is kept as Parquet.
 
     The results lie in a new folder below the shared checkpoint folder, so a
-    stage is neither repeated nor lost with the executors that ran it.
+    stage is neither repeated nor lost with the executors that ran it.  Null
+    and empty texts go in the first stage; of rows given twice one stays.
     """
     ensure_checkpoint_dir(spark)
     folder = run_folder(spark, "corpus")
