@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pursefit.config import RECONCILE
 from pursefit.functions.ids import content_id_of
+from pursefit.operators import matching
 from pursefit.operators.band_join import Band, band_join
 from pursefit.operators.matching import nearest_matching
 from pursefit.operators.reconcile import drop_settlements, settle_one_to_one
@@ -108,6 +109,40 @@ def test_nearest_matching_equals_sequential(spark, seed, days, values):
     assert want and sorted(map(tuple, got.collect())) == want
 
 
+@pytest.mark.parametrize(("seed", "size"), [(21, 30), (22, 8)])
+def test_ranges_of_a_large_owner_match_as_a_whole(spark, monkeypatch, seed, size):
+    monkeypatch.setattr(matching, "RANGE_ROWS", size)
+    rng = random.Random(seed)
+
+    def drawn(ids):
+        return [(rng.choice([1, 1, 1, 2]), rng.choice(ids),
+                 dt.date(2023, 5, 1) + dt.timedelta(rng.randint(0, 12)),
+                 D(rng.randint(-9000, 0)) / 100) for _ in range(150)]
+
+    left, right = drawn([f"b{i:03}" for i in range(400)]), drawn(list(range(400)))
+    schema = "owner_id long, id {}, date date, value decimal(18,2)"
+    got = nearest_matching(spark.createDataFrame(left, schema.format("string")),
+                           spark.createDataFrame(right, schema.format("long")), (0, 6), D(5))
+    want = _sequential_greedy(_pairs_within(left, right, (0, 6), D(5)))
+    assert want and sorted(map(tuple, got.collect())) == want
+
+
+def test_a_long_chain_of_competing_rows_takes_few_jobs(spark, monkeypatch):
+    """Every row is nearest to the next one, which is nearer to the one after it."""
+    day, value, rows = dt.date(2023, 5, 2), 0, ([], [])
+    for i in range(80):
+        rows[i % 2].append((1, i, day, D(value) / 100))
+        value += 200 - i
+    left, right = (spark.createDataFrame(r, "owner_id long, id long, date date, value decimal(18,2)")
+                   for r in rows)
+    cuts, frame = [], type(left)
+    cut = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a: cuts.append(1) or cut(df, *a))
+    got = nearest_matching(left, right, (0, 3), D(5)).collect()
+    assert sorted(map(tuple, got)) == _sequential_greedy(_pairs_within(*rows, (0, 3), D(5)))
+    assert len(cuts) <= 8
+
+
 def test_nearest_matching_of_empty_tables(spark):
     rows = spark.createDataFrame([(1, 1, dt.date(2023, 5, 2), D(-1))],
                                  "owner_id long, id long, date date, value decimal(18,2)")
