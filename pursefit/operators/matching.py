@@ -27,7 +27,8 @@ def nearest_in_days(wanted: DataFrame, offered: DataFrame, days: tuple[int, int]
     ``days[1]`` days before the wanted date.  Adds ``best``, a struct of gap,
     place, id and value: the least gap, then the day nearest to
     ``days[0]`` (``place`` days from it), then the least id.  Rows without an
-    offer within ``tolerance`` are left out.
+    offer within ``tolerance`` are left out.  A column ``ids`` of ``wanted``,
+    never null, comes back as it is.
 
     Of one owner, day and value only the least id can win.  Each wanted amount
     then looks at one neighbour below and one above it per day, which a running
@@ -37,11 +38,14 @@ def nearest_in_days(wanted: DataFrame, offered: DataFrame, days: tuple[int, int]
               .agg(F.min("id").alias("id"))
               .select("owner_id", "day", "value", F.struct("id", "value").alias("offer"),
                       F.lit(None).cast("int").alias("place"), F.lit(None).cast("int").alias("lag")))
-    asks = (wanted.select("owner_id", "date", F.col("amount").alias("value"),
+    kept = [c for c in wanted.columns if c == "ids"]
+    asks = (wanted.select("owner_id", "date", F.col("amount").alias("value"), *kept,
                           F.posexplode(F.sequence(*map(F.lit, days))).alias("place", "lag"))
             .select("owner_id", F.date_sub("date", F.col("lag")).alias("day"), "value",
                     F.lit(None).cast(offers.schema["offer"].dataType).alias("offer"),
-                    "place", "lag"))
+                    "place", "lag",
+                    # One of the days brings them back.
+                    *[F.when(F.col("place") == 0, F.col(c)).alias(c) for c in kept]))
     day = Window.partitionBy("owner_id", "day")
     to_here = (Window.unboundedPreceding, Window.currentRow)
     near = F.array(F.last("offer", True).over(day.orderBy("value").rangeBetween(*to_here)),
@@ -50,11 +54,14 @@ def nearest_in_days(wanted: DataFrame, offered: DataFrame, days: tuple[int, int]
         F.abs(o["value"] - F.col("value")) <= F.lit(tolerance),
         F.struct(F.abs(o["value"] - F.col("value")).alias("gap"), F.col("place").alias("place"),
                  o["id"].alias("id"), o["value"].alias("value"))))
-    return (offers.unionByName(asks).withColumn("near", near).where("lag is not null")
+    has_kept = [F.col(c).isNotNull() for c in kept] or [F.lit(False)]
+    return (offers.unionByName(asks, allowMissingColumns=True).withColumn("near", near).where("lag is not null")
             .select("owner_id", F.date_add("day", F.col("lag")).alias("date"),
-                    F.col("value").alias("amount"), F.array_min(gaps).alias("best"))
-            .where("best is not null")
-            .groupBy("owner_id", "date", "amount").agg(F.min("best").alias("best")))
+                    F.col("value").alias("amount"), F.array_min(gaps).alias("best"), *kept)
+            .where(F.col("best").isNotNull() | has_kept[0])
+            .groupBy("owner_id", "date", "amount")
+            .agg(F.min("best").alias("best"), *[F.max(c).alias(c) for c in kept])
+            .where("best is not null"))
 
 
 def _in_cents(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ Three matching steps, all per owner and all band joins on date and amount:
 
 ``lag`` is always the bank date minus the shared date in days.  Every step
 is a join that leaves rows it does not concern as they are, so each bank row
-takes one way through all of them.
+takes one way through all of them.  The first two find a bank row by its id,
+so one shuffle of the bank table serves both.
 """
 
 from __future__ import annotations
@@ -64,9 +65,16 @@ def match_settlements(bank: DataFrame, shared: DataFrame,
         F.datediff("bank_date", "shared_date").alias("lag_days"))
 
 
+def _same_id(owner: str, name: str) -> Column:
+    """The bank row that ``owner`` and ``name`` stand for; a null id is an id like any other."""
+    return (F.col("owner_id") == F.col(owner)) & F.col("id").eqNullSafe(F.col(name))
+
+
 def drop_ids(bank: DataFrame, ids: DataFrame) -> DataFrame:
-    """Bank rows whose (owner_id, id) is not in ``ids``."""
-    return bank.join(ids.select("owner_id", "id"), ["owner_id", "id"], "left_anti")
+    """Bank rows whose (owner_id, id) is not in ``ids``; those with a null id stay."""
+    gone = ids.where("id is not null").select(
+        F.col("owner_id").alias("_gone_owner"), F.col("id").alias("_gone_id"))
+    return bank.join(gone, _same_id("_gone_owner", "_gone_id"), "left_anti")
 
 
 def drop_settlements(bank: DataFrame, shared: DataFrame,
@@ -95,8 +103,10 @@ def _is_inflow(p: ReconcileParams) -> Column:
 
 def carried_repayments(bank: DataFrame, shared: DataFrame,
                        p: ReconcileParams = RECONCILE) -> DataFrame:
-    """For each (owner, date, amount) of an incoming peer payment the repayment it carried."""
-    inflows = bank.where(_is_inflow(p)).select("owner_id", "date", "amount").distinct()
+    """For each (owner, date, amount) of an incoming peer payment the repayment it carried,
+    and the bank ids that have it."""
+    inflows = bank.where(_is_inflow(p)).groupBy("owner_id", "date", "amount").agg(
+        F.collect_set(F.struct("id")).alias("ids"))
     repaid = _repayments_received(shared).select(
         F.col("s_owner").alias("owner_id"), F.col("s_date").alias("date"),
         F.col("s_net").alias("value"), F.col("s_id").alias("id"))
@@ -117,14 +127,15 @@ def net_inflows(rows: DataFrame, shared: DataFrame, p: ReconcileParams = RECONCI
     source = rows if inflows_of is None else inflows_of
     carried = carried_repayments(source, shared, p).select(
         F.col("owner_id").alias("c_owner"), F.col("date").alias("c_date"),
-        F.col("amount").alias("c_amount"), "best")
-    same = ((F.col("owner_id") == F.col("c_owner")) & (F.col("date") == F.col("c_date"))
-            & (F.col("amount") == F.col("c_amount")) & _is_inflow(p))
+        F.col("amount").alias("c_amount"), "best", F.inline("ids").alias("c_id"))
+    # Differences, not equalities, so that rows already dealt out by id stay where they are.
+    same = (_same_id("c_owner", "c_id") & (F.datediff("date", "c_date") == 0)
+            & (F.col("amount") - F.col("c_amount") == 0) & _is_inflow(p))
     net = F.coalesce(F.col("amount") - F.col("best.value"), F.col("amount"), F.lit(0))
     return (rows.join(carried, same, "left")
             .withColumn("amount", net.cast("decimal(18,2)"))
             .withColumn("matched_shared_id", F.col("best.id"))
-            .drop("c_owner", "c_date", "c_amount", "best"))
+            .drop("c_owner", "c_date", "c_amount", "c_id", "best"))
 
 
 def net_wallet_inflows(bank: DataFrame, shared: DataFrame,
@@ -142,9 +153,12 @@ def _classes(p: ReconcileParams) -> list[dict]:
     marketplace prefix.  The general (same category) branch applies to every
     class.  Each class joins with the envelope of its branches' lag and
     amount bands; only the general-only class can key on the category.
+    Classes that no name can have are left out.
     """
+    prefix = p.marketplace_prefix.lower()
+    both = p.rent_name[:len(prefix)].lower() == prefix
     out = []
-    for cls in range(4):
+    for cls in (0, 2, 3) if both else (0, 1, 2):
         branches = [(p.general_lag, p.general_tolerance)]
         if cls & 1:
             branches.append((p.rent_lag, p.rent_tolerance))

@@ -60,6 +60,28 @@ def test_audit_nets_inflows_once(spark):
         "Window [last(" in line and "DESC" in line for line in plan.split("\n")) == 1
 
 
+def _shuffles_of_first_table(df) -> int:
+    """How often the plan deals out the rows of the table on the left of all joins."""
+    node, found = df._jdf.queryExecution().executedPlan().initialPlan(), 0
+    while not node.children().isEmpty():
+        found += "Exchange" in node.nodeName()
+        node = node.children().head()
+    return found
+
+
+@pytest.fixture()
+def large_tables(spark):
+    """Plans as for tables too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield os.path.join(data_root(), "sf0.01")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_group_shares_deal_out_bank_rows_twice(spark, large_tables):
+    assert _shuffles_of_first_table(ledger.apply_group_shares(spark, large_tables)) == 2
+
+
 def test_vitals_window_is_applied_before_rows_are_keyed(spark):
     plan = fitness.vitals(spark, os.path.join(data_root(), "sf0.01"))._jdf.queryExecution() \
         .optimizedPlan().toString().split("\n")
