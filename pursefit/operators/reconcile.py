@@ -28,12 +28,20 @@ from pursefit.operators.merge import collapse_copies, expand_copies
 
 BANK_COLS = ["owner_id", "id", "name", "date", "category", "merchant_name",
              "account", "amount"]
+# Columns that deal out bank rows to the group expenses they may match, beside the owner.
+BUCKET = ["_cls", "_dk", "_ak", "_ck"]
 
 
 def _peer(p: ReconcileParams) -> Column:
     return (F.col("account") == p.wallet_account) & (F.col("name") == p.peer_name)
 
 
+def is_named(p: ReconcileParams) -> Column:
+    """Whether a step treats the row by its name."""
+    return F.col("name").isin(p.peer_name, p.rent_name) | starts_with_folded(
+        F.col("name"), p.marketplace_prefix)
+
+
 def _flag(c: Column) -> Column:
     """A predicate with null read as false."""
     return F.coalesce(c, F.lit(False))
@@ -90,6 +98,16 @@ def drop_settlements(bank: DataFrame, shared: DataFrame,
     return drop_ids(bank, pairs.select("owner_id", F.col("bank_id").alias("id")))
 
 
+def mark_settlements(bank: DataFrame, settle_bank: DataFrame, shared: DataFrame,
+                     p: ReconcileParams = RECONCILE) -> DataFrame:
+    """Adds ``_settled``, true where :func:`drop_settlements` drops the row and null elsewhere."""
+    settled = (match_settlements(settle_bank, shared, p).where("bank_id is not null")
+               .select(F.col("owner_id").alias("_gone_owner"), F.col("bank_id").alias("_gone_id"))
+               .distinct().withColumn("_settled", F.lit(True)))
+    return (bank.join(settled, _same_id("_gone_owner", "_gone_id"), "left")
+            .drop("_gone_owner", "_gone_id"))
+
+
 # --------------------------------------------------------- inflow netting
 def _repayments_received(shared: DataFrame) -> DataFrame:
     return (shared.where(F.col("is_payment") & (F.col("net_balance") < 0))
@@ -191,8 +209,8 @@ def _group_expenses(shared: DataFrame, p: ReconcileParams) -> DataFrame:
                     share.alias("e_share"), F.col("category").alias("e_cat")))
 
 
-def _share_pairs(rows: DataFrame, shared: DataFrame, p: ReconcileParams) -> DataFrame:
-    """Left band join of bank rows with group expenses.
+def _with_buckets(rows: DataFrame, p: ReconcileParams) -> DataFrame:
+    """Adds the ``BUCKET`` columns.
 
     Rows with a null name or the peer name have no class and match nothing,
     but keep bucket keys of their own, so they spread like the others.
@@ -205,10 +223,24 @@ def _share_pairs(rows: DataFrame, shared: DataFrame, p: ReconcileParams) -> Data
     rows = rows.withColumn("_cls", cls)
     day = F.unix_date("date").cast("long")
     cents = (F.col("amount") * 100).cast("long")
-    rows = (rows
+    return (rows
             .withColumn("_dk", bucket_of(day, _by_class(classes, "dw")))
             .withColumn("_ak", bucket_of(cents, _by_class(classes, "aw")))
             .withColumn("_ck", F.when(F.col("_cls") == 0, F.col("category")).otherwise(F.lit(""))))
+
+
+def _distinct_in_buckets(rows: DataFrame, p: ReconcileParams) -> DataFrame:
+    """Distinct bank rows with ``_copies``, for :func:`_share_pairs`.
+
+    Copies share a bucket, so the shuffle that the join needs also brings them
+    together, and rows of the join grouped by ``BUCKET`` too need no other.
+    """
+    return collapse_copies(_with_buckets(rows, p).repartition("owner_id", *BUCKET))
+
+
+def _share_pairs(rows: DataFrame, shared: DataFrame, p: ReconcileParams) -> DataFrame:
+    """Left band join of bank rows in buckets with group expenses."""
+    classes = _classes(p)
     exp = _group_expenses(shared, p)
     spec = F.array(*[F.struct(F.lit(c["cls"]).alias("cls"), F.lit(c["lo"]).alias("lo"),
                               F.lit(c["hi"]).alias("hi"), F.lit(c["dw"]).alias("dw"),
@@ -237,8 +269,7 @@ def _share_pairs(rows: DataFrame, shared: DataFrame, p: ReconcileParams) -> Data
     cond = ((rows["owner_id"] == exp["e_owner"]) & (rows["_cls"] == exp["_ecls"])
             & (rows["_ck"] == exp["_eck"]) & (rows["_dk"] == exp["_edk"])
             & (rows["_ak"] == exp["_eak"]) & exact)
-    return rows.join(exp, cond, "left").drop("_cls", "_dk", "_ak", "_ck", "_ecls",
-                                            "_eck", "_edk", "_eak")
+    return rows.join(exp, cond, "left").drop("_ecls", "_eck", "_edk", "_eak")
 
 
 def matched_expenses(rows: DataFrame, shared: DataFrame,
@@ -252,15 +283,16 @@ def matched_expenses(rows: DataFrame, shared: DataFrame,
     """
     rows = rows.select(*BANK_COLS)
     if p.group_matches == "all":
-        return _share_pairs(rows, shared, p).select(*BANK_COLS, F.when(
+        return _share_pairs(_with_buckets(rows, p), shared, p).select(*BANK_COLS, F.when(
             F.col("e_id").isNotNull(), F.struct("e_id", "e_share", "e_cat")).alias("expense"))
     if p.group_matches == "best":
-        pairs = _share_pairs(collapse_copies(rows), shared, p)
+        pairs = _share_pairs(_distinct_in_buckets(rows, p), shared, p)
         rank = F.when(F.col("e_id").isNotNull(), F.struct(
             F.abs(F.col("e_paid") - F.col("amount")).alias("gap"),
             F.abs(F.datediff("date", "e_date")).alias("lag"), "e_id", "e_share", "e_cat"))
         return expand_copies(
-            pairs.groupBy(*BANK_COLS, "_copies").agg(F.min(rank).alias("expense")))
+            pairs.groupBy(*BUCKET, *BANK_COLS, "_copies").agg(F.min(rank).alias("expense"))
+            .drop(*BUCKET))
     raise ValueError(f"group_matches must be 'all' or 'best', not {p.group_matches!r}")
 
 
@@ -288,11 +320,11 @@ def apply_group_shares(rows: DataFrame, shared: DataFrame,
 
 def group_share_totals(rows: DataFrame, shared: DataFrame,
                        p: ReconcileParams = RECONCILE) -> DataFrame:
-    """Each distinct row with ``_matches``, its number of group expenses, and ``_shares``,
-    the sum of the owner's shares of them."""
-    pairs = _share_pairs(rows, shared, p)
-    return pairs.groupBy(*rows.columns).agg(F.count("e_id").alias("_matches"),
-                                            F.sum("e_share").alias("_shares"))
+    """Each distinct row with ``_copies``, ``_matches``, its number of group expenses,
+    and ``_shares``, the sum of the owner's shares of them."""
+    pairs = _share_pairs(_distinct_in_buckets(rows, p), shared, p)
+    return pairs.groupBy(*BUCKET, *rows.columns, "_copies").agg(
+        F.count("e_id").alias("_matches"), F.sum("e_share").alias("_shares")).drop(*BUCKET)
 
 
 # ----------------------------------------------------- follow-up reports

@@ -54,6 +54,17 @@ def exclude_names(rows: DataFrame, p: ReconcileParams = RECONCILE) -> DataFrame:
     return rows.where(~_excluded(p))
 
 
+def telling_names(bank: DataFrame, p: ReconcileParams = RECONCILE) -> DataFrame:
+    """Bank rows with only those names and accounts that a ledger step asks for.
+
+    Reports that show neither move far less text this way.
+    """
+    kept = R.is_named(p) | _excluded(p) | F.col("name").isNull()
+    return bank.withColumns({
+        "name": F.when(kept, F.col("name")).otherwise(""),
+        "account": F.when(F.col("account") == p.wallet_account, F.col("account"))})
+
+
 def is_variable(p: ReconcileParams = RECONCILE) -> Column:
     """False for fixed categories, true for any other, null included."""
     return ~F.coalesce(F.col("category").isin(*p.fixed_categories), F.lit(False))
@@ -172,12 +183,11 @@ def audit_parts(bank: DataFrame, shared: DataFrame, start: dt.date, end: dt.date
     whether its id is settled, its netted amount, and how many group expenses
     it matches and their shares.  One sum per owner then gives all stages.
     """
-    settled = (R.match_settlements(bank, shared, p)
-               .select("owner_id", F.col("bank_id").alias("id")).distinct()
-               .withColumn("_settled", F.lit(True)))
-    rows = R.collapse_copies(bank.select(*R.BANK_COLS)).withColumn("_input", F.col("amount"))
-    netted = R.net_inflows(rows.join(settled, ["owner_id", "id"], "left"), shared, p,
-                           inflows_of=bank)
+    telling = telling_names(bank, p).select(
+        "owner_id", "id", "date", "category", "amount", "name", "account")
+    rows = R.mark_settlements(telling, bank, shared, p).withColumn("_input", F.col("amount"))
+    netted = R.net_inflows(rows, shared, p, inflows_of=bank).drop(
+        "id", "account", "matched_shared_id")
     shares = R.group_share_totals(netted, shared, p)
     kept, here = ~_excluded(p), _in_window(start, end)
     alive = F.col("_settled").isNull()

@@ -78,6 +78,13 @@ def large_tables(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_audit_deals_out_bank_rows_twice(spark, large_tables):
+    bank, shared = ledger._inputs(spark, large_tables)
+    parts = ledger.audit_parts(bank, shared, ledger.WINDOW.start, ledger.WINDOW.as_of)
+    # The third shuffle is that of the sums per owner.
+    assert _shuffles_of_first_table(parts) == 3
+
+
 def test_group_shares_deal_out_bank_rows_twice(spark, large_tables):
     assert _shuffles_of_first_table(ledger.apply_group_shares(spark, large_tables)) == 2
 
