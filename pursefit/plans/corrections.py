@@ -12,7 +12,7 @@ from pursefit import schemas
 from pursefit.config import RECONCILE, ReconcileParams
 from pursefit.operators.merge import last_per_key, new_keys_only
 from pursefit.plans.ingest import bank_source
-from pursefit.plans.ledger import build_ledger
+from pursefit.plans.ledger import build_ledger, telling_names
 from pursefit.plans.refresh import BANK_STORED, DELETED, SHARED_STORED
 from pursefit.session import run_folder
 from pursefit.sources import bank as B
@@ -95,7 +95,8 @@ def synced_expenses(stored: DataFrame, payloads: DataFrame, updates: DataFrame,
     latest = latest_payloads(payloads, updates)
     rows = conform_columns(normalize_shared_expenses(latest, groups, rules),
                            schemas.SHARED_COLUMNS, schemas.SHARED_EXPENSES)
-    return stored.select(*schemas.SHARED_COLUMNS).join(latest.select(*key), key, "left_anti") \
+    landed = payloads.select(*key).unionByName(updates.select(*key))
+    return stored.select(*schemas.SHARED_COLUMNS).join(landed, key, "left_anti") \
         .select(*schemas.SHARED_COLUMNS).unionByName(rows)
 
 
@@ -104,8 +105,9 @@ def sync(tables: Published, base: str) -> DataFrame:
     source = functools.partial(read_table, tables.spark, base)
     payloads, updates = source("expense_payloads"), source("expense_updates")
     stored = tables.read("shared_expenses", SHARED_STORED, source("shared_expenses"))
+    marks = [t.select("owner_id", "id", "landed_seq", "deleted_at") for t in (payloads, updates)]
     tables.replace("shared_expenses_deleted", conform(
-        latest_payloads(payloads, updates).where("deleted_at is not null"), DELETED))
+        latest_payloads(*marks).where("deleted_at is not null"), DELETED))
     return tables.replace("shared_expenses", synced_expenses(
         stored, payloads, updates, source("expense_groups"), source("category_rules")))
 
@@ -132,7 +134,8 @@ def restated_spend(spark: SparkSession, base: str, out: str | None = None,
     source = functools.partial(read_table, spark, base)
 
     def spend(name: str) -> DataFrame:
-        led = build_ledger(tables.read("bank_txns", BANK_STORED, source("bank_txns")),
+        bank = tables.read("bank_txns", BANK_STORED, source("bank_txns"))
+        led = build_ledger(telling_names(bank, p),
                            tables.read("shared_expenses", SHARED_STORED, source("shared_expenses")),
                            start, end, p)
         return led.groupBy("owner_id", "month", "category").agg(F.sum("amount").alias(name))

@@ -8,8 +8,9 @@ import os
 
 import pytest
 
-from pursefit.plans import fitness, ledger
+from pursefit.plans import corrections, fitness, ledger
 from pursefit.sources import bank
+from pursefit.sources.published import Published
 from tests.conftest import data_root
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
@@ -89,6 +90,16 @@ def test_group_shares_deal_out_bank_rows_twice(spark, large_tables):
     assert _shuffles_of_first_table(ledger.apply_group_shares(spark, large_tables)) == 2
 
 
+def test_deletions_are_found_without_whole_payloads(spark, monkeypatch, scratch):
+    written = {}
+    monkeypatch.setattr(Published, "replace", lambda _, name, rows: written.setdefault(name, rows))
+    corrections.sync(Published(spark, scratch), os.path.join(data_root(), "sf0.01"))
+    read = [line.split("struct<")[1].count(",") + 1 for line in
+            _plan(written["shared_expenses_deleted"]).split("\n") if "ReadSchema" in line]
+    # Owner, id, place and mark of deletion.
+    assert read == [4, 4]
+
+
 def test_vitals_window_is_applied_before_rows_are_keyed(spark):
     plan = fitness.vitals(spark, os.path.join(data_root(), "sf0.01"))._jdf.queryExecution() \
         .optimizedPlan().toString().split("\n")
